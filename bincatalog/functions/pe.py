@@ -145,18 +145,19 @@ def _sections(b: Column, n: Column, start: Column, declared: Column) -> Column:
     return _let(body, k=count, s=_slice(b, start, count * SECTION_HEADER_SIZE))
 
 
+def _chunk_marks(hex_text: Column, width: int) -> Column:
+    """``,c1,c2,...,`` where each ``ci`` is one aligned ``width``-byte chunk of hex text."""
+    return F.concat(F.lit(","), F.regexp_replace(hex_text, f"(.{{{2 * width}}})", "$1,"))
+
+
 def _import_count(b: Column, n: Column, off: Column) -> Column:
+    """Descriptors before the first all-zero one, found with native string search."""
+
     def body(x: Column) -> Column:
-        s, k = x["s"], x["k"]
-        zero_at = F.array_position(
-            F.transform(
-                F.sequence(F.lit(0).cast("long"), k - 1),
-                lambda i: F.substring(s, (i * IMPORT_DESCRIPTOR_SIZE + 1).cast("int"), F.lit(IMPORT_DESCRIPTOR_SIZE))
-                == _bin(bytes(IMPORT_DESCRIPTOR_SIZE)),
-            ),
-            True,
-        )
-        counted = F.when(zero_at > 0, zero_at - 1).otherwise(k)
+        k = x["k"]
+        marks = _chunk_marks(F.hex(x["s"]), IMPORT_DESCRIPTOR_SIZE)
+        at = F.locate("," + "0" * (2 * IMPORT_DESCRIPTOR_SIZE) + ",", marks)
+        counted = F.when(at > 0, F.floor((at - 1) / (2 * IMPORT_DESCRIPTOR_SIZE + 1))).otherwise(k)
         return F.when(k > 0, counted).otherwise(F.lit(0))
 
     def with_offset(x: Column) -> Column:
@@ -170,18 +171,20 @@ def _import_count(b: Column, n: Column, off: Column) -> Column:
 def _export_count(b: Column, n: Column, eo: Column, secs: Column) -> Column:
     def count(x: Column) -> Column:
         slots, ords, nf, nn = x["s"], x["o"], x["nf"], x["nn"]
-
-        def live(i: Column) -> Column:
-            return F.substring(slots, (i * 4 + 1).cast("int"), F.lit(4)) != _bin(bytes(4))
-
-        nonzero = F.filter(F.sequence(F.lit(0).cast("long"), nf - 1), live)
+        # Zero slots, counted natively: keep only the aligned all-zero words.
+        zero_words = F.length(F.regexp_replace(F.hex(slots), "(00000000)|.{8}", "$1")) / 8
+        nonzero = (nf - zero_words).cast("long")
         ordinals = F.transform(
             F.sequence(F.lit(0).cast("long"), nn - 1),
             lambda j: _le_hex(F.hex(F.substring(ords, (j * 2 + 1).cast("int"), F.lit(2))), 2),
         )
-        named = F.size(F.filter(ordinals, lambda o: (o < nf) & live(o)))
-        with_names = named + F.size(F.array_except(nonzero, ordinals))
-        return F.when(nf <= 0, F.lit(0)).when(nn > 0, with_names).otherwise(F.size(nonzero))
+        named = F.filter(
+            ordinals,
+            lambda o: (o < nf) & (F.substring(slots, (o * 4 + 1).cast("int"), F.lit(4)) != _bin(bytes(4))),
+        )
+        # names on live slots + live slots that no name points at
+        with_names = nonzero + F.size(named) - F.size(F.array_distinct(named))
+        return F.when(nf <= 0, F.lit(0)).when(nn > 0, with_names).otherwise(nonzero)
 
     def tables(x: Column) -> Column:
         ao, oo, slots_n, names_n = x["ao"], x["oo"], x["nf"], x["nn"]
@@ -236,10 +239,15 @@ def pe_info(content: Column, tables: bool = True) -> Column:
                 return F.struct(imp.cast("int").alias("imports"), exp.cast("int").alias("exports"))
 
             counts = F.when(valid, _let(with_sections, secs=secs))
-            fields += [
-                F.coalesce(counts["imports"], F.lit(0)).alias("imports"),
-                F.coalesce(counts["exports"], F.lit(0)).alias("exports"),
-            ]
+
+            def with_counts(c: Column) -> Column:
+                return F.struct(
+                    *fields,
+                    F.coalesce(c["cnt"]["imports"], F.lit(0)).alias("imports"),
+                    F.coalesce(c["cnt"]["exports"], F.lit(0)).alias("exports"),
+                )
+
+            return _let(with_counts, cnt=counts)
         return F.struct(*fields)
 
     def with_offset(x: Column) -> Column:
@@ -310,6 +318,15 @@ def pe_file_type(content: Column) -> Column:
     return file_type_of_characteristics(pe_info(content, tables=False)["characteristics"])
 
 
+def pe_counts(content: Column) -> Column:
+    """The full decode: ``pe_info`` fields plus ``imports`` and ``exports`` (0 unless valid).
+
+    Kept apart from the header fields so that filters on labels never pay
+    for walking the tables.
+    """
+    return pe_info(content, tables=True)
+
+
 def pe_import_count(content: Column) -> Column:
     """Imported modules of a valid PE; 0 when invalid, absent or unmappable."""
     return pe_info(content)["imports"]

@@ -13,47 +13,57 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bincatalog.functions.pe import architecture_of_machine, file_type_of_characteristics, pe_info
+from bincatalog.functions.pe import architecture_of_machine, file_type_of_characteristics, pe_counts, pe_info
 from bincatalog.schema import METADATA_COLUMNS, METADATA_SCHEMA
 
 CORRUPT_METRIC = "corrupt_files"
 
 
-def metadata_columns(
-    path: Column, content: Column, headers_only: bool = False, info: Column | None = None
-) -> list[Column]:
-    """The six metadata columns for one (path, content) pair.
+def metadata_columns(header: Column, counts: Column | None, path: Column) -> list[Column]:
+    """The six metadata columns from a decoded header struct and (optionally) table counts.
 
-    ``headers_only`` reproduces a headers-only parse: type, architecture and
-    size as usual but imports and exports reported as 0, and the tables are
-    never walked.
+    ``counts`` None reproduces a headers-only parse: type, architecture and
+    size as usual, imports and exports reported as 0.
     """
-    if info is None:
-        info = pe_info(content, tables=not headers_only)
-    valid = info["valid"]
+    valid = header["valid"]
     zero = F.lit(0).cast("int")
+    imports = zero if counts is None else F.coalesce(counts["imports"], zero)
+    exports = zero if counts is None else F.coalesce(counts["exports"], zero)
     return [
         path.alias("file_path"),
-        F.when(valid, file_type_of_characteristics(info["characteristics"])).alias("file_type"),
-        F.when(valid, architecture_of_machine(info["machine"])).alias("architecture"),
-        F.when(valid, info["size"]).otherwise(F.lit(0)).cast("long").alias("size"),
-        (zero if headers_only else F.when(valid, info["imports"]).otherwise(zero)).cast("int").alias("imports"),
-        (zero if headers_only else F.when(valid, info["exports"]).otherwise(zero)).cast("int").alias("exports"),
+        F.when(valid, file_type_of_characteristics(header["characteristics"])).alias("file_type"),
+        F.when(valid, architecture_of_machine(header["machine"])).alias("architecture"),
+        F.when(valid, header["size"]).otherwise(F.lit(0)).cast("long").alias("size"),
+        imports.cast("int").alias("imports"),
+        exports.cast("int").alias("exports"),
     ]
 
 
 def with_metadata(
     files: DataFrame, keep: list[str] | None = None, headers_only: bool = False, path_col: str = "path"
 ) -> DataFrame:
-    """``files`` (with ``path`` and ``content``) to the six columns, plus the ``keep`` columns."""
+    """``files`` (with ``path`` and ``content``) to the six columns, plus the ``keep`` columns and
+    a ``_corrupt`` flag.
+
+    Decoding is staged: the cheap header struct first, then the table counts
+    only for valid files.  A later filter on the labels or on ``_corrupt`` is
+    pushed below the table walk, so filtered-out files never pay for it.
+    """
     keep = list(keep or [])
-    decoded = files.select(*keep, F.col(path_col).alias("_path"), pe_info(F.col("content"), not headers_only).alias("_pe"))
-    info = F.col("_pe")
-    return decoded.select(
-        *keep,
-        *metadata_columns(F.col("_path"), F.lit(None), headers_only, info=info),
-        (~info["valid"]).alias("_corrupt"),
+    carry = [c for c in keep if c != "content"]
+    header = files.select(
+        *carry, F.col(path_col).alias("_path"), "content", pe_info(F.col("content"), tables=False).alias("_hdr")
     )
+    if headers_only:
+        counted = header.select(*carry, "_path", "content", "_hdr", F.lit(None).alias("_cnt"))
+    else:
+        counts = F.when(F.col("_hdr.valid"), pe_counts(F.col("content")))
+        counted = header.select(*carry, "_path", "content", "_hdr", counts.alias("_cnt"))
+    hdr = F.col("_hdr")
+    out = [*metadata_columns(hdr, None if headers_only else F.col("_cnt"), F.col("_path")), (~hdr["valid"]).alias("_corrupt")]
+    if "content" in keep:
+        out.append(F.col("content"))
+    return counted.select(*carry, *out)
 
 
 def extract_metadata(files: DataFrame, headers_only: bool = False, observation: Observation | None = None) -> DataFrame:
