@@ -66,3 +66,75 @@ def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     records.quarantine_invalid_records(supplied).write.mode("errorifexists").parquet(quarantine)
     records.conform_catalog_schema(supplied).write.mode("errorifexists").parquet(accepted)
     return spark.read.parquet(quarantine)
+
+
+# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+CATALOG_SUMMARY_BY_TYPE_ARCH_SQL = """
+SELECT file_type, architecture, count(*) AS rows, count(DISTINCT file_path) AS paths,
+       sum(CAST(size AS BIGINT)) AS total_size, sum(CAST(imports AS BIGINT)) AS sum_imports,
+       sum(CAST(exports AS BIGINT)) AS sum_exports
+FROM file_catalog GROUP BY file_type, architecture
+"""
+
+CATALOG_LABEL_AUDIT_SQL = """
+SELECT id, file_path, file_type, architecture,
+       (file_type IS NOT NULL AND file_type NOT IN ('DLL', 'EXE')) AS bad_type,
+       (architecture IS NOT NULL AND architecture NOT IN ('x64', 'x32')) AS bad_arch
+FROM file_catalog
+WHERE (file_type IS NOT NULL AND file_type NOT IN ('DLL', 'EXE'))
+   OR (architecture IS NOT NULL AND architecture NOT IN ('x64', 'x32'))
+"""
+
+CATALOG_DUPLICATE_PATHS_SQL = """
+SELECT file_path, count(*) AS copies, min(id) AS first_id, max(id) AS last_id,
+       count(DISTINCT (size, file_type, architecture, imports, exports)) = 1 AS same_values
+FROM file_catalog GROUP BY file_path HAVING count(*) >= 2
+"""
+
+CATALOG_ORPHANS_SQL = """
+SELECT id, file_path, created_at FROM file_catalog c
+WHERE NOT EXISTS (SELECT 1 FROM binary_files b WHERE b.path = c.file_path)
+"""
+
+MODIFIED_SINCE_CATALOGUED_SQL = """
+SELECT c.id, c.file_path, c.created_at, b.modificationTime
+FROM file_catalog c JOIN binary_files b ON b.path = c.file_path
+WHERE c.created_at IS NOT NULL AND c.created_at < (b.modificationTime AT TIME ZONE 'UTC')
+"""
+
+CATALOG_GROWTH_BY_MONTH_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS rows,
+         count(DISTINCT file_path) AS distinct_paths
+  FROM file_catalog GROUP BY 1
+)
+SELECT month, rows, distinct_paths,
+       sum(rows) OVER (ORDER BY month NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_rows
+FROM m
+"""
+
+CATALOG_AS_OF_SQL = """
+SELECT * FROM file_catalog
+WHERE created_at IS NULL OR created_at <= TIMESTAMP '2026-06-30 23:59:59'
+"""
+
+LOOKUP_CATALOGUED_FILES_SQL = """
+WITH probes AS (SELECT DISTINCT file_path FROM manual_records WHERE file_path IS NOT NULL),
+per_path AS (SELECT file_path, count(*) AS rows, max(id) AS last_id FROM file_catalog GROUP BY file_path)
+SELECT p.file_path, q.file_path IS NOT NULL AS catalogued, coalesce(q.rows, 0) AS rows, q.last_id
+FROM probes p LEFT JOIN per_path q ON q.file_path = p.file_path
+"""
+
+CONFORM_CATALOG_SCHEMA_SQL = """
+SELECT file_path, CAST(size AS INTEGER) AS size, file_type, architecture, imports, exports, created_at
+FROM manual_records
+WHERE file_path IS NOT NULL AND size IS NOT NULL AND size BETWEEN -2147483648 AND 2147483647
+"""
+
+QUARANTINE_INVALID_RECORDS_SQL = """
+SELECT file_path, size,
+       CASE WHEN file_path IS NULL THEN 'null_path' WHEN size IS NULL THEN 'null_size'
+            ELSE 'size_out_of_range' END AS reason
+FROM manual_records
+WHERE file_path IS NULL OR size IS NULL OR size NOT BETWEEN -2147483648 AND 2147483647
+"""

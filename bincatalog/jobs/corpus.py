@@ -61,3 +61,81 @@ def extension_type_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_files_by_header_profile(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.cluster_files_by_header_profile(tables.objects(spark, folder))
+
+
+# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+_SCANNABLE = """
+WITH cfg AS (SELECT DISTINCT bucket, directory FROM scan_dirs),
+listed AS (
+  SELECT c.directory AS source_dir, b.path, b.length, b.content,
+         substr(b.path, length(c.bucket) + length(c.directory) + 3) AS rest
+  FROM binary_files b JOIN cfg c ON starts_with(b.path, c.bucket || '/' || c.directory || '/')
+),
+scannable AS (
+  SELECT * FROM listed
+  WHERE strpos(rest, '/') = 0 AND NOT starts_with(rest, '_') AND NOT starts_with(rest, '.') AND length > 0
+)
+"""
+
+CONTENT_DUPLICATE_GROUPS_SQL = """
+SELECT sha256(content) AS sha256, count(*) AS copies, max(octet_length(content)) AS length,
+       min(path) AS first_path,
+       count(DISTINCT split_part(regexp_replace(path, '^[^:/]+://[^/]*/', ''), '/', 1)) AS directories
+FROM binary_files WHERE content IS NOT NULL AND octet_length(content) > 0
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LARGEST_FILES_PER_DIRECTORY_SQL = _SCANNABLE + """
+SELECT source_dir, CAST(rank AS INTEGER) AS rank, path, length FROM (
+  SELECT source_dir, path, length,
+         row_number() OVER (PARTITION BY source_dir ORDER BY length DESC, path) AS rank
+  FROM scannable) t
+WHERE rank <= 10
+"""
+
+VALIDATE_SCAN_CONFIG_SQL = _SCANNABLE + """
+, files AS (SELECT source_dir, count(*) AS files FROM scannable GROUP BY source_dir)
+SELECT position, directory, coalesce(f.files, 0) AS files,
+       CASE WHEN row_number() OVER (PARTITION BY directory ORDER BY position) > 1 THEN 'duplicate'
+            WHEN coalesce(f.files, 0) = 0 THEN 'no_files' ELSE 'ok' END AS status
+FROM scan_dirs s LEFT JOIN files f ON f.source_dir = s.directory
+"""
+
+UNSCANNED_OBJECTS_SQL = """
+WITH root AS (SELECT min(bucket) AS bucket FROM scan_dirs),
+parts AS (
+  SELECT b.path, b.length, substr(b.path, length(r.bucket) + 2) AS rel FROM binary_files b, root r
+),
+split AS (
+  SELECT path, length, split_part(rel, '/', 1) AS directory,
+         CASE WHEN strpos(rel, '/') > 0 THEN substr(rel, strpos(rel, '/') + 1) END AS rest,
+         regexp_extract(path, '[^/]*$') AS name
+  FROM parts
+),
+reasons AS (
+  SELECT path, directory,
+         CASE WHEN directory NOT IN (SELECT directory FROM scan_dirs) OR rest IS NULL THEN 'unconfigured'
+              WHEN strpos(rest, '/') > 0 THEN 'nested'
+              WHEN starts_with(name, '_') OR starts_with(name, '.') THEN 'hidden'
+              WHEN length = 0 THEN 'empty' END AS reason
+  FROM split
+)
+SELECT path, directory, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+BACKLOG_PER_DIRECTORY_SQL = _SCANNABLE + """
+, dirs AS (SELECT DISTINCT directory AS source_dir FROM scan_dirs),
+q AS (SELECT 100 // count(*) AS q FROM dirs),
+per AS (
+  SELECT source_dir, count(*) AS files,
+         count(*) FILTER (WHERE path IN (SELECT file_path FROM file_catalog)) AS catalogued
+  FROM scannable GROUP BY source_dir
+)
+SELECT d.source_dir, coalesce(files, 0) AS files, coalesce(catalogued, 0) AS catalogued,
+       coalesce(files, 0) - coalesce(catalogued, 0) AS pending,
+       CASE WHEN coalesce(files, 0) - coalesce(catalogued, 0) = 0 THEN 0
+            WHEN (SELECT q FROM q) = 0 THEN NULL
+            ELSE CAST(ceil((coalesce(files, 0) - coalesce(catalogued, 0)) / (SELECT q FROM q)) AS BIGINT) END
+         AS runs_needed
+FROM dirs d LEFT JOIN per p ON p.source_dir = d.source_dir
+"""

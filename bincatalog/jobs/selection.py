@@ -79,3 +79,59 @@ def select_new_files(spark: SparkSession, folder: str, max_files: int = 500) ->
     return ingest.select_new_files(
         inventory(spark, folder), scan_targets(spark, folder), ParquetSnapshotCatalog(spark, folder), max_files
     )
+
+
+# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+SCANNABLE_OBJECTS_SQL = """
+WITH cfg AS (SELECT DISTINCT bucket, directory FROM scan_dirs),
+listed AS (
+  SELECT c.directory AS source_dir, b.path, b.modificationTime, b.length,
+         substr(b.path, length(c.bucket) + length(c.directory) + 3) AS rest
+  FROM binary_files b JOIN cfg c ON starts_with(b.path, c.bucket || '/' || c.directory || '/')
+)
+SELECT source_dir, path, modificationTime, length FROM listed
+WHERE strpos(rest, '/') = 0 AND NOT starts_with(rest, '_') AND NOT starts_with(rest, '.') AND length > 0
+"""
+
+SCAN_BINARY_FILES_SQL = """
+SELECT path, modificationTime, length, content FROM binary_files
+WHERE starts_with(path, (SELECT min(bucket) FROM scan_dirs) || '/incoming/')
+  AND strpos(substr(path, length((SELECT min(bucket) FROM scan_dirs)) + 11), '/') = 0
+  AND NOT starts_with(substr(path, length((SELECT min(bucket) FROM scan_dirs)) + 11), '_')
+  AND NOT starts_with(substr(path, length((SELECT min(bucket) FROM scan_dirs)) + 11), '.')
+  AND length > 0
+"""
+
+SCAN_DIRECTORIES_SQL = SCANNABLE_OBJECTS_SQL
+
+UNION_DIRECTORIES_SQL = f"""
+WITH s AS ({SCANNABLE_OBJECTS_SQL})
+SELECT source_dir, path, length FROM s WHERE source_dir = 'drivers'
+UNION ALL SELECT source_dir, path, length FROM s WHERE source_dir = '7'
+UNION ALL SELECT source_dir, path, length FROM s WHERE source_dir = 'drivers'
+"""
+
+CATALOG_PATHS_SQL = "SELECT file_path FROM file_catalog"
+
+SKIP_PROCESSED_FILES_SQL = f"""
+WITH s AS ({SCANNABLE_OBJECTS_SQL})
+SELECT source_dir, path, length FROM s
+WHERE NOT EXISTS (SELECT 1 FROM file_catalog c WHERE c.file_path = s.path)
+"""
+
+LIMIT_PER_DIRECTORY_SQL = f"""
+WITH s AS ({SCANNABLE_OBJECTS_SQL}),
+fresh AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM file_catalog c WHERE c.file_path = s.path)),
+ranked AS (SELECT source_dir, path, CAST(row_number() OVER (PARTITION BY source_dir ORDER BY path) AS INTEGER) AS rank
+           FROM fresh)
+SELECT * FROM ranked WHERE rank <= 500 // (SELECT count(DISTINCT directory) FROM scan_dirs)
+"""
+
+SELECT_NEW_FILES_SQL = f"""
+WITH s AS ({SCANNABLE_OBJECTS_SQL}),
+fresh AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM file_catalog c WHERE c.file_path = s.path)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source_dir ORDER BY path) AS rank FROM fresh)
+SELECT r.path, r.source_dir, r.modificationTime, r.length, b.content
+FROM ranked r JOIN binary_files b ON b.path = r.path
+WHERE r.rank <= 500 // (SELECT count(DISTINCT directory) FROM scan_dirs)
+"""

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from bincatalog.functions.paths import directory_of, extension_of, is_scannable_name, name_of, rest_of
@@ -135,7 +136,7 @@ def import_count_distribution(objects: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(paths: pd.Series) -> pd.Series:
     """Unicode NFC normal form (Spark has no built-in for it)."""
     return paths.map(lambda p: unicodedata.normalize("NFC", p) if isinstance(p, str) else p)

@@ -28,7 +28,7 @@ from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.records import conform_catalog_schema
 from bincatalog.operators.selection import limit_per_directory, quota, rank_within_groups, skip_processed_files
 from bincatalog.schema import CATALOG_COLUMNS, METADATA_COLUMNS
-from bincatalog.sources.catalog import Catalog, with_ids
+from bincatalog.sources.catalog import Catalog, number_rows
 from bincatalog.sources.objects import ObjectSource, ScanTarget
 from bincatalog.work import materialize
 
@@ -89,15 +89,14 @@ def _records(metadata: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
 def append_run(catalog: Catalog, metadata: DataFrame, run_ts: dt.datetime | None) -> RunResult:
     """Conform, number and append one batch of metadata; read back what was added."""
     start = catalog.max_id()
-    batch = with_ids(_records(metadata, run_ts), start)
-    rows = batch.count()
-    corrupt = batch.where(F.col("size") == 0).count() if rows else 0
-    if rows:
-        catalog.append(batch)
-    if corrupt:
-        log.warning("catalogued %d corrupt files as sentinel rows", corrupt)
-    appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(start + rows)))
-    return RunResult(appended, rows, corrupt)
+    batch = number_rows(_records(metadata, run_ts), start)
+    if batch.count:
+        catalog.append(batch.rows)
+    if batch.sentinels:
+        log.warning("catalogued %d corrupt files as sentinel rows", batch.sentinels)
+    end = start + batch.count
+    appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(end)))
+    return RunResult(appended, batch.count, batch.sentinels)
 
 
 def ingest_files(
@@ -249,9 +248,8 @@ def resume_run(catalog: Catalog, manifest_path: str) -> RunResult:
     manifest = catalog.spark.read.parquet(manifest_path)
     remaining = manifest.join(catalog.paths().select(F.col("file_path").alias("_p")), F.col("file_path") == F.col("_p"), "left_anti")
     start = catalog.max_id()
-    batch = with_ids(remaining.select(*[c for c in CATALOG_COLUMNS if c != "id"]), start)
-    rows = batch.count()
-    if rows:
-        catalog.append(batch)
-    appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(start + rows)))
-    return RunResult(appended, rows, batch.where(F.col("size") == 0).count() if rows else 0)
+    batch = number_rows(remaining.select(*[c for c in CATALOG_COLUMNS if c != "id"]), start)
+    if batch.count:
+        catalog.append(batch.rows)
+    appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(start + batch.count)))
+    return RunResult(appended, batch.count, batch.sentinels)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,26 +82,47 @@ class Catalog:
 
 
 def with_ids(records: DataFrame, after: int) -> DataFrame:
+    """``records`` numbered ``after + 1, after + 2, ...`` (see ``number_rows``)."""
+    return number_rows(records, after).rows
+
+
+@dataclass
+class Numbered:
+    """A materialised, numbered batch with its size and how many rows carry the corrupt sentinel."""
+
+    rows: DataFrame
+    count: int
+    sentinels: int
+
+
+def number_rows(records: DataFrame, after: int) -> Numbered:
     """Materialise ``records`` and number them ``after + 1, after + 2, ...`` without a global sort.
 
-    Row counts per partition (one small row per partition) give each
-    partition its offset; rows are then numbered inside their partition.
+    One small aggregation gives the row count of every partition (and of
+    sentinel rows, whose size is 0); each partition then numbers its rows
+    from its offset.  Ids are deterministic because the batch is checkpointed.
     """
     fixed = materialize(records)
     tagged = fixed.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
-    offsets, acc = [], after
-    for pid, n in counts:
+    per_part = tagged.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("size") == 0, 1).otherwise(0)).alias("s")
+    )
+    counts = sorted((r["_pid"], r["n"], r["s"]) for r in per_part.collect())
+    offsets, acc, sentinels = [], after, 0
+    for pid, n, s in counts:
         offsets.append((pid, acc))
         acc += n
+        sentinels += s
     if not offsets:
-        return fixed.select(F.lit(None).cast("long").alias("id"), *RECORD_COLUMNS).where(F.lit(False))
+        empty = fixed.select(F.lit(None).cast("long").alias("id"), *RECORD_COLUMNS).where(F.lit(False))
+        return Numbered(empty, 0, 0)
+    # One row per non-empty partition.
     offsets_df = fixed.sparkSession.createDataFrame(offsets, "_pid int, _offset long")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     numbered = tagged.join(F.broadcast(offsets_df), "_pid").select(
         (F.col("_offset") + local + 1).alias("id"), *RECORD_COLUMNS
     )
-    return materialize(numbered)
+    return Numbered(numbered, acc - after, sentinels)
 
 
 class TableCatalog(Catalog):
