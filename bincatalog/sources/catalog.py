@@ -137,6 +137,8 @@ class TableCatalog(Catalog):
         return self.spark.catalog.tableExists(self.name)
 
     def _read(self) -> DataFrame:
+        # Another session (e.g. a streaming micro-batch) may have appended: list files afresh.
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def create_if_missing(self) -> bool:
