@@ -55,6 +55,8 @@ PE32_PLUS_DATA_DIRECTORY_OFFSET = 136
 IMPORT_DESCRIPTOR_SIZE = 20
 SECTION_HEADER_SIZE = 40
 MIN_DOS_HEADER = 64
+# Import descriptors searched before the rest of an import list is walked.
+IMPORT_SCAN_FIRST = 64
 
 # Reasons a file is not a valid PE, in the order they are tested.
 CORRUPT_REASONS = ("no_content", "too_short", "bad_magic", "bad_offset", "bad_signature", "truncated")
@@ -150,20 +152,39 @@ def _chunk_marks(hex_text: Column, width: int) -> Column:
     return F.concat(F.lit(","), F.regexp_replace(hex_text, f"(.{{{2 * width}}})", "$1,"))
 
 
+def _descriptors_before_zero(b: Column, off: Column, k: Column) -> Column:
+    """Whole descriptors at ``off`` (``k`` of them fit) before the first all-zero one.
+
+    Import lists are short, so the first ``IMPORT_SCAN_FIRST`` descriptors are
+    searched first; only without a terminator there is the rest walked.
+    """
+    zero = "," + "0" * (2 * IMPORT_DESCRIPTOR_SIZE) + ","
+    width = 2 * IMPORT_DESCRIPTOR_SIZE + 1
+
+    def first_zero(count: Column) -> Column:
+        return F.locate(zero, _chunk_marks(F.hex(_slice(b, off, count * IMPORT_DESCRIPTOR_SIZE)), IMPORT_DESCRIPTOR_SIZE))
+
+    head = first_zero(F.least(k, F.lit(IMPORT_SCAN_FIRST)))
+    whole = first_zero(k)
+    return (
+        F.when(k <= 0, F.lit(0))
+        .when(head > 0, F.floor((head - 1) / width))
+        .when(k <= IMPORT_SCAN_FIRST, k)
+        .when(whole > 0, F.floor((whole - 1) / width))
+        .otherwise(k)
+    )
+
+
 def _import_count(b: Column, n: Column, off: Column) -> Column:
     """Descriptors before the first all-zero one, found with native string search."""
 
     def body(x: Column) -> Column:
-        k = x["k"]
-        marks = _chunk_marks(F.hex(x["s"]), IMPORT_DESCRIPTOR_SIZE)
-        at = F.locate("," + "0" * (2 * IMPORT_DESCRIPTOR_SIZE) + ",", marks)
-        counted = F.when(at > 0, F.floor((at - 1) / (2 * IMPORT_DESCRIPTOR_SIZE + 1))).otherwise(k)
-        return F.when(k > 0, counted).otherwise(F.lit(0))
+        return _descriptors_before_zero(x["b"], x["o"], x["k"])
 
     def with_offset(x: Column) -> Column:
         o = x["o"]
         k = F.when(o.isNotNull() & (o >= 0) & (o < n), F.floor((n - o) / IMPORT_DESCRIPTOR_SIZE)).otherwise(0)
-        return _let(body, k=k.cast("long"), s=_slice(b, o, k * IMPORT_DESCRIPTOR_SIZE))
+        return _let(body, k=k.cast("long"), b=b, o=o)
 
     return _let(with_offset, o=off)
 

@@ -62,3 +62,10 @@ def corrupt_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     from bincatalog.plans.corpus import corrupt_reason_breakdown as breakdown
 
     return breakdown(tables.objects(spark, folder))
+
+
+def corrupt_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many objects fail to decode for each first failing reason."""
+    from bincatalog.plans.corpus import corrupt_reason_counts as counts
+
+    return counts(tables.objects(spark, folder))

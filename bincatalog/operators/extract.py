@@ -60,7 +60,8 @@ def with_metadata(
         counts = F.when(F.col("_hdr.valid"), pe_counts(F.col("content")))
         counted = header.select(*carry, "_path", "content", "_hdr", counts.alias("_cnt"))
     hdr = F.col("_hdr")
-    out = [*metadata_columns(hdr, None if headers_only else F.col("_cnt"), F.col("_path")), (~hdr["valid"]).alias("_corrupt")]
+    cnt = None if headers_only else F.col("_cnt")
+    out = [*metadata_columns(hdr, cnt, F.col("_path")), (~hdr["valid"]).alias("_corrupt")]
     if "content" in keep:
         out.append(F.col("content"))
     return counted.select(*carry, *out)
