@@ -229,9 +229,31 @@ def _export_count(b: Column, n: Column, eo: Column, secs: Column) -> Column:
     return F.when(eo.isNull(), F.lit(0)).otherwise(_let(directory, d=eo))
 
 
+_BUILT: dict[tuple, Column] = {}
+
+
 def pe_info(content: Column, tables: bool = True) -> Column:
     """Decode one content column into a struct of PE facts.
 
+    The expression has a few thousand nodes and each node costs one call into
+    the JVM to build, so it is built once per Spark application and input
+    column and then reused (Columns are immutable, unresolved expressions).
+
+    See ``build_pe_info`` for the fields.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (id(sc), sc.applicationId if sc is not None else None, str(content), tables)
+    built = _BUILT.get(key)
+    if built is None:
+        built = _BUILT[key] = build_pe_info(content, tables)
+    return built
+
+
+def build_pe_info(content: Column, tables: bool = True) -> Column:
+    """Decode one content column into a struct of PE facts.
+
     Fields: ``valid`` (never NULL), ``reason`` (first corrupt reason or NULL),
     ``size`` (byte length, NULL for NULL content), ``machine`` and
     ``characteristics`` (NULL unless valid), and with ``tables`` also
