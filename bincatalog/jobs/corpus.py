@@ -139,3 +139,34 @@ SELECT d.source_dir, coalesce(files, 0) AS files, coalesce(catalogued, 0) AS cat
          AS runs_needed
 FROM dirs d LEFT JOIN per p ON p.source_dir = d.source_dir
 """
+
+
+def catalog_content_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogued paths sharing their bytes with another catalogued path."""
+    return corpus.catalog_content_copies(tables.objects(spark, folder), tables.catalog_rows(spark, folder))
+
+
+def directory_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects and bytes per configured directory and month of modification."""
+    return corpus.directory_arrivals_by_month(inventory(spark, folder), scan_targets(spark, folder))
+
+
+DIRECTORY_ARRIVALS_BY_MONTH_SQL = _SCANNABLE + """
+SELECT source_dir, CAST(date_trunc('month', modificationTime AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*) AS files, sum(length) AS bytes
+FROM (SELECT l.*, b.modificationTime FROM scannable l JOIN binary_files b ON b.path = l.path) t
+GROUP BY 1, 2
+"""
+
+CATALOG_CONTENT_COPIES_SQL = """
+WITH known AS (SELECT DISTINCT file_path FROM file_catalog),
+hashed AS (
+  SELECT DISTINCT b.path, sha256(b.content) AS sha256 FROM binary_files b
+  WHERE b.content IS NOT NULL AND octet_length(b.content) > 0 AND b.path IN (SELECT file_path FROM known)
+),
+groups AS (
+  SELECT sha256, count(DISTINCT path) AS copies, min(path) AS first_path FROM hashed
+  GROUP BY sha256 HAVING count(DISTINCT path) >= 2
+)
+SELECT h.path AS file_path, h.sha256, g.copies, g.first_path FROM hashed h JOIN groups g USING (sha256)
+"""

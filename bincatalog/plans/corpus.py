@@ -301,3 +301,35 @@ def cluster_files_by_header_profile(objects: DataFrame) -> DataFrame:
 def scannable(df: DataFrame, path_col: str, root: str) -> DataFrame:
     """Rows of a directory under ``root`` that a default ``binaryFile`` scan returns."""
     return df.where(is_scannable_name(rest_of(F.col(path_col), F.lit(root))) & (F.col("length") > 0))
+
+
+def catalog_content_copies(objects: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalogued paths whose current bytes equal those of another catalogued path.
+
+    One row per such path: its content hash, how many catalogued paths hold
+    the same bytes, and the lowest of them (the copy a content-level dedup
+    would keep).  Hashes are computed where the bytes are read; only
+    (path, hash) rows are shuffled, and per-hash counts are pre-aggregated so a
+    runtime DLL copied everywhere stays cheap.
+    """
+    known = catalog.select(F.col("file_path").alias("_p")).where(F.col("_p").isNotNull()).distinct()
+    hashed = objects.where(F.col("content").isNotNull() & (F.octet_length("content") > 0)).select(
+        "path", F.sha2(F.col("content"), 256).alias("sha256")
+    )
+    catalogued = hashed.join(known, hashed["path"] == known["_p"], "left_semi")
+    groups = (
+        catalogued.groupBy("sha256")
+        .agg(F.countDistinct("path").alias("copies"), F.min("path").alias("first_path"))
+        .where(F.col("copies") >= 2)
+    )
+    return catalogued.join(groups, "sha256").select(
+        F.col("path").alias("file_path"), "sha256", "copies", "first_path"
+    ).distinct()
+
+
+def directory_arrivals_by_month(source: ObjectSource, scan_targets: Sequence[ScanTarget]) -> DataFrame:
+    """Objects and bytes per configured directory and calendar month of last modification."""
+    listing = source.listing(scan_targets)
+    return listing.groupBy("source_dir", F.trunc(F.to_date("modificationTime"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
+    )

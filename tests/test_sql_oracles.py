@@ -30,6 +30,8 @@ CASES = [
     (corpus.validate_scan_config, corpus.VALIDATE_SCAN_CONFIG_SQL),
     (corpus.unscanned_objects, corpus.UNSCANNED_OBJECTS_SQL),
     (corpus.backlog_per_directory, corpus.BACKLOG_PER_DIRECTORY_SQL),
+    (corpus.catalog_content_copies, corpus.CATALOG_CONTENT_COPIES_SQL),
+    (corpus.directory_arrivals_by_month, corpus.DIRECTORY_ARRIVALS_BY_MONTH_SQL),
 ]
 
 
