@@ -85,9 +85,20 @@ def _len(length: Column) -> Column:
 
 
 def _le_hex(h: Column, width: int) -> Column:
-    """Little-endian hex text of ``width`` bytes to an unsigned integer."""
-    parts = [F.substring(h, 2 * i + 1, 2) for i in reversed(range(width))]
-    return F.conv(F.concat(*parts), 16, 10).cast("long")
+    """Little-endian hex text of ``width`` (2 or 4) bytes to an unsigned integer.
+
+    One ``conv`` reads the big-endian value; the bytes are then swapped with
+    integer arithmetic, which is far cheaper than re-ordering the text.
+    """
+    v = F.conv(h, 16, 10).cast("long")
+    if width == 2:
+        return F.shiftleft(v.bitwiseAND(0xFF), 8).bitwiseOR(F.shiftright(v, 8).bitwiseAND(0xFF))
+    return (
+        F.shiftleft(v.bitwiseAND(0xFF), 24)
+        .bitwiseOR(F.shiftleft(v.bitwiseAND(0xFF00), 8))
+        .bitwiseOR(F.shiftright(v, 8).bitwiseAND(0xFF00))
+        .bitwiseOR(F.shiftright(v, 24).bitwiseAND(0xFF))
+    )
 
 
 def _uint(b: Column, n: Column, off: Column, width: int) -> Column:
