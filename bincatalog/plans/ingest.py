@@ -26,10 +26,16 @@ from pyspark.sql import functions as F
 
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.records import conform_catalog_schema
-from bincatalog.operators.selection import limit_per_directory, quota, rank_within_groups, skip_processed_files
+from bincatalog.operators.selection import (
+    limit_per_directory,
+    quota,
+    rank_within_groups,
+    skip_processed_files,
+    top_per_group,
+)
 from bincatalog.schema import CATALOG_COLUMNS, METADATA_COLUMNS
 from bincatalog.sources.catalog import Catalog, number_rows
-from bincatalog.sources.objects import ObjectSource, ScanTarget
+from bincatalog.sources.objects import BROADCAST_MAX_ROWS, ObjectSource, ScanTarget
 from bincatalog.work import materialize
 
 log = logging.getLogger(__name__)
@@ -108,12 +114,30 @@ def ingest_files(
     headers_only: bool = False,
 ) -> RunResult:
     """One incremental run with budget ``max_files`` (None: every new file)."""
+    return append_run(catalog, _batch_metadata(source, scan_targets, catalog, max_files, headers_only), run_ts)
+
+
+def _batch_metadata(
+    source: ObjectSource,
+    scan_targets: Sequence[ScanTarget],
+    catalog: Catalog,
+    max_files: int | None,
+    headers_only: bool,
+) -> DataFrame:
+    """Metadata of the batch a run with this budget takes.
+
+    A batch small enough to broadcast is chosen on the listing and only its
+    files are read.  A larger or unbounded batch is decoded in one narrow pass
+    and limited on the small metadata rows, so no shuffle carries bytes.
+    """
     q = quota(max_files, len(scan_targets))
+    if q is not None and q * len(scan_targets) <= BROADCAST_MAX_ROWS:
+        return with_metadata(select_new_files(source, scan_targets, catalog, max_files), headers_only=headers_only)
+    decoded = decoded_new_files(source, scan_targets, catalog, headers_only)
     if q is None:
-        metadata = decoded_new_files(source, scan_targets, catalog, headers_only)
-    else:
-        metadata = with_metadata(select_new_files(source, scan_targets, catalog, max_files), headers_only=headers_only)
-    return append_run(catalog, metadata, run_ts)
+        return decoded
+    limited = top_per_group(decoded.drop("_corrupt"), ["source_dir"], [F.col("file_path").asc()], q)
+    return limited.drop("rank")
 
 
 def backfill_catalog(
@@ -234,11 +258,7 @@ def plan_run(
     A run that stops after appending part of its batch is finished with
     ``resume_run`` from the same manifest.
     """
-    q = quota(max_files, len(scan_targets))
-    if q is None:
-        metadata = decoded_new_files(source, scan_targets, catalog, headers_only)
-    else:
-        metadata = with_metadata(select_new_files(source, scan_targets, catalog, max_files), headers_only=headers_only)
+    metadata = _batch_metadata(source, scan_targets, catalog, max_files, headers_only)
     _records(metadata, run_ts).write.mode("errorifexists").parquet(manifest_path)
     return metadata.sparkSession.read.parquet(manifest_path)
 

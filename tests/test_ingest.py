@@ -137,3 +137,15 @@ def test_selection_reads_no_bytes_of_unchosen_objects(spark):
     for line in plan.split("\n"):
         if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line:
             assert "content" not in line
+
+
+def test_a_budget_above_the_broadcast_bound_takes_the_same_files(spark, monkeypatch):
+    import bincatalog.plans.ingest as plans
+
+    source, targets = source_and_targets(spark, "sf0.01")
+    small = fresh_catalog(spark, "sf0.01")
+    want = sorted(tuple(r)[1:7] for r in plans.ingest_files(source, targets, small, 100, T0).appended.collect())
+    monkeypatch.setattr(plans, "BROADCAST_MAX_ROWS", 1)
+    large = fresh_catalog(spark, "sf0.01")
+    got = sorted(tuple(r)[1:7] for r in plans.ingest_files(source, targets, large, 100, T0).appended.collect())
+    assert got == want
