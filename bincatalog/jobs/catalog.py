@@ -68,7 +68,7 @@ def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
-# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+# SQL (DuckDB over the tables as views) stating what each job returns; tests compare the jobs with it.
 CATALOG_SUMMARY_BY_TYPE_ARCH_SQL = """
 SELECT file_type, architecture, count(*) AS rows, count(DISTINCT file_path) AS paths,
        sum(CAST(size AS BIGINT)) AS total_size, sum(CAST(imports AS BIGINT)) AS sum_imports,

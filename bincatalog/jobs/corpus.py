@@ -63,7 +63,7 @@ def cluster_files_by_header_profile(spark: SparkSession, folder: str) -> DataFra
     return corpus.cluster_files_by_header_profile(tables.objects(spark, folder))
 
 
-# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+# SQL (DuckDB over the tables as views) stating what each job returns; tests compare the jobs with it.
 _SCANNABLE = """
 WITH cfg AS (SELECT DISTINCT bucket, directory FROM scan_dirs),
 listed AS (

@@ -20,7 +20,7 @@ def extract_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_metadata_headers_only(spark: SparkSession, folder: str) -> DataFrame:
-    """The headers-only parity mode: imports and exports reported as 0 for every file."""
+    """Headers-only mode: imports and exports reported as 0 for every file, as a header-only parse gives."""
     return extract.extract_metadata(_files(spark, folder), headers_only=True)
 
 

@@ -81,7 +81,7 @@ def select_new_files(spark: SparkSession, folder: str, max_files: int = 500) ->
     )
 
 
-# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+# SQL (DuckDB over the tables as views) stating what each job returns; tests compare the jobs with it.
 SCANNABLE_OBJECTS_SQL = """
 WITH cfg AS (SELECT DISTINCT bucket, directory FROM scan_dirs),
 listed AS (
