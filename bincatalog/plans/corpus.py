@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from bincatalog.functions.paths import directory_of, extension_of, is_scannable_name, name_of, rest_of
-from bincatalog.functions.pe import corrupt_reason, pe_info
+from bincatalog.functions.pe import corrupt_reason, file_type_of_characteristics, pe_counts, pe_info
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.selection import quota, top_per_group
 from bincatalog.sources.objects import ObjectSource, ScanTarget
@@ -263,21 +263,21 @@ def cluster_files_by_header_profile(objects: DataFrame) -> DataFrame:
     size, an example path, the bytes it holds and an estimate of how many
     distinct contents it has.
     """
-    info = pe_info(F.col("content"))
-    decoded = objects.select("path", "content", info.alias("pe")).where(F.col("pe.valid"))
-    size = F.col("pe.size")
-    exports = F.col("pe.exports")
+    # Header first: the filter on validity is pushed below the table walk.
+    header = objects.select("path", "content", pe_info(F.col("content"), tables=False).alias("hdr"))
+    valid = header.where(F.col("hdr.valid"))
+    decoded = valid.select("path", "hdr", F.xxhash64("content").alias("_h"), pe_counts(F.col("content")).alias("cnt"))
+    size = F.col("hdr.size")
+    exports = F.col("cnt.exports")
     profiled = decoded.select(
         "path",
-        F.lower(F.lpad(F.hex(F.col("pe.machine")), 4, "0")).alias("machine"),
-        F.when(F.col("pe.characteristics").bitwiseAND(0x2000) != 0, "DLL")
-        .when(F.col("pe.characteristics").bitwiseAND(0x0002) != 0, "EXE")
-        .alias("file_type"),
+        F.lower(F.lpad(F.hex(F.col("hdr.machine")), 4, "0")).alias("machine"),
+        file_type_of_characteristics(F.col("hdr.characteristics")).alias("file_type"),
         F.floor(F.log2(size)).cast("int").alias("size_class"),
-        F.col("pe.imports").alias("imports"),
+        F.col("cnt.imports").alias("imports"),
         F.when(exports == 0, F.lit(0)).otherwise(F.floor(F.log10(exports)).cast("int") + 1).alias("export_class"),
         size.alias("size"),
-        F.xxhash64("content").alias("_h"),
+        "_h",
     )
     keys = ["machine", "file_type", "size_class", "imports", "export_class"]
     families = profiled.groupBy(*keys).agg(

@@ -170,3 +170,23 @@ def test_extraction_diff_and_decode_jobs(spark, plain, folder):
     assert got == want
     valid = {r["path"]: r["is_valid"] for r in decode_jobs.is_valid_pe(spark, data_dir(folder)).collect()}
     assert valid == {o[0]: o[4] for o in objs}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_header_profile_families(spark, plain, folder):
+    import struct
+
+    objs, _, _ = plain[folder]
+    want = collections.Counter()
+    for path, _, b, m, valid in objs:
+        if not valid:
+            continue
+        machine = struct.unpack_from("<H", b, brute_pe.header(b)["e"] + 4)[0]
+        ex = m[5]
+        key = (f"{machine:04x}", m[1], int(math.floor(math.log2(len(b)))), m[4], 0 if ex == 0 else int(math.floor(math.log10(ex))) + 1)
+        want[key] += 1
+    got = {
+        (r["machine"], r["file_type"], r["size_class"], r["imports"], r["export_class"]): r["files"]
+        for r in corpus_jobs.cluster_files_by_header_profile(spark, data_dir(folder)).collect()
+    }
+    assert got == dict(want)
