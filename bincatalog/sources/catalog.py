@@ -126,12 +126,18 @@ def number_rows(records: DataFrame, after: int) -> Numbered:
 
 
 class TableCatalog(Catalog):
-    """A Parquet table of the session catalogue, e.g. ``TableCatalog(spark, "ops.file_catalog")``."""
+    """A Parquet table of the session catalogue, e.g. ``TableCatalog(spark, "ops.file_catalog")``.
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    With ``buckets`` the table is bucketed by ``file_path``: the anti join of
+    every run then shuffles only the listing, while the (ever growing)
+    catalogue side is read already partitioned by path.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.name = name
         self.location = location
+        self.buckets = buckets
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -141,12 +147,16 @@ class TableCatalog(Catalog):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def _ddl(self, name: str, location: str | None) -> str:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CATALOG_SCHEMA.fields)
+        bucketed = f" CLUSTERED BY (file_path) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        where = f" LOCATION '{location}'" if location else ""
+        return f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{bucketed}{where}"
+
     def create_if_missing(self) -> bool:
         if self.exists():
             return False
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CATALOG_SCHEMA.fields)
-        where = f" LOCATION '{self.location}'" if self.location else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet{where}")
+        self.spark.sql(self._ddl(self.name, self.location))
         return True
 
     def _append(self, rows: DataFrame) -> None:
@@ -161,11 +171,21 @@ class TableCatalog(Catalog):
         raise RuntimeError(f"table {self.name} has no location")
 
     def replace(self, rows: DataFrame) -> None:
-        """Write ``rows`` as the new contents and switch the table to them in one step."""
+        """Write ``rows`` as the new contents and switch the table to them in one step.
+
+        The new version is written through a second table definition over a
+        fresh folder (so bucketing is kept), then the catalogue table is
+        pointed at that folder; the helper definition is dropped, its files stay.
+        """
         here = self.current_location().rstrip("/")
-        target = f"{here.rsplit('/', 1)[0]}/{here.rsplit('/', 1)[1].split('__v')[0]}__v{uuid.uuid4().hex}"
-        rows.select(*CATALOG_COLUMNS).write.mode("errorifexists").parquet(target)
+        parent, leaf = here.rsplit("/", 1)
+        token = uuid.uuid4().hex
+        target = f"{parent}/{leaf.split('__v')[0]}__v{token}"
+        helper = f"{self.name}__v{token}"
+        self.spark.sql(self._ddl(helper, target))
+        rows.select(*CATALOG_COLUMNS).write.insertInto(helper)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{target}'")
+        self.spark.sql(f"DROP TABLE {helper}")
         self.spark.sql(f"REFRESH TABLE {self.name}")
 
 

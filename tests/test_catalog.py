@@ -70,3 +70,25 @@ def test_jdbc_catalogue_on_in_process_derby(spark):
     cat.insert(conform_catalog_schema(records_df(spark, [r for r in RECORDS if r[2] is not None])))
     got = sorted(r["file_path"] for r in cat.paths().collect())
     assert got == sorted(r[0] for r in RECORDS)
+
+
+def test_bucketed_catalogue_is_not_reshuffled_by_the_anti_join(spark):
+    from bincatalog.operators.selection import skip_processed_files
+
+    name = f"b_{uuid.uuid4().hex[:10]}"
+    cat = TableCatalog(spark, name, scratch_path(spark, name), buckets=4)
+    cat.insert(conform_catalog_schema(records_df(spark)))
+    listing = spark.createDataFrame([(p,) for p in ("/path/to/file1.exe", "/new/a.exe", "/new/b.dll")], "path string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = skip_processed_files(listing, cat.paths())
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["path"] for r in fresh.collect()) == ["/new/a.exe", "/new/b.dll"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    cat.replace(cat.read().where(F.col("size") > 1024).checkpoint())
+    assert sorted(r["size"] for r in cat.read().collect()) == [2048, 4096, 5120]
+    spec = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert spec.get("Num Buckets") == "4"
