@@ -97,7 +97,7 @@ def append_run(catalog: Catalog, metadata: DataFrame, run_ts: dt.datetime | None
     start = catalog.max_id()
     batch = number_rows(_records(metadata, run_ts), start)
     if batch.count:
-        catalog.append(batch.rows)
+        catalog.append(batch.rows, batch.count)
     if batch.sentinels:
         log.warning("catalogued %d corrupt files as sentinel rows", batch.sentinels)
     end = start + batch.count
@@ -270,6 +270,6 @@ def resume_run(catalog: Catalog, manifest_path: str) -> RunResult:
     start = catalog.max_id()
     batch = number_rows(remaining.select(*[c for c in CATALOG_COLUMNS if c != "id"]), start)
     if batch.count:
-        catalog.append(batch.rows)
+        catalog.append(batch.rows, batch.count)
     appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(start + batch.count)))
     return RunResult(appended, batch.count, batch.sentinels)

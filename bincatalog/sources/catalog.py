@@ -31,6 +31,9 @@ from bincatalog.work import materialize
 
 log = logging.getLogger(__name__)
 
+# Target rows per catalogue file written by one append (metadata rows are ~100 bytes).
+ROWS_PER_FILE = 1_000_000
+
 
 class Catalog:
     spark: SparkSession
@@ -62,9 +65,17 @@ class Catalog:
     def _append(self, rows: DataFrame) -> None:
         raise NotImplementedError
 
-    def append(self, rows: DataFrame) -> None:
-        """Append rows that already carry every catalogue column (no upsert)."""
-        self._append(rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields]))
+    def append(self, rows: DataFrame, row_count: int | None = None) -> None:
+        """Append rows that already carry every catalogue column (no upsert).
+
+        With ``row_count`` known, the rows are coalesced (no shuffle) to about
+        one file per ``ROWS_PER_FILE`` rows, so small incremental runs do not
+        leave a trail of tiny files.
+        """
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields])
+        if row_count is not None:
+            typed = typed.coalesce(max(1, -(-row_count // ROWS_PER_FILE)))
+        self._append(typed)
 
     def replace(self, rows: DataFrame) -> None:
         raise NotImplementedError
@@ -76,9 +87,9 @@ class Catalog:
         inserted rows, materialised, exactly as written.
         """
         start = self.max_id()
-        batch = with_ids(records.select(*RECORD_COLUMNS), start)
-        self.append(batch)
-        return batch
+        numbered = number_rows(records.select(*RECORD_COLUMNS), start)
+        self.append(numbered.rows, numbered.count)
+        return numbered.rows
 
 
 def with_ids(records: DataFrame, after: int) -> DataFrame:

@@ -19,7 +19,7 @@ from bincatalog.functions.paths import directory_of, is_scannable_name, rest_of
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.selection import skip_processed_files
 from bincatalog.schema import BINARY_FILE_SCHEMA, METADATA_COLUMNS
-from bincatalog.sources.catalog import Catalog, with_ids
+from bincatalog.sources.catalog import Catalog, number_rows
 from bincatalog.sources.objects import ScanTarget
 
 
@@ -147,11 +147,11 @@ def ingest_stream(
             F.col("size").cast("int").alias("size"),
             F.lit(ts).cast("timestamp_ntz").alias("created_at"),
         )
-        numbered = with_ids(
+        numbered = number_rows(
             records.select("file_path", "size", "file_type", "architecture", "imports", "exports", "created_at"),
             catalog.max_id(),
         )
-        if not numbered.isEmpty():
-            catalog.append(numbered)
+        if numbered.count:
+            catalog.append(numbered.rows, numbered.count)
 
     return _run(tagged.writeStream.foreachBatch(append), checkpoint, drain)

@@ -92,3 +92,22 @@ def test_bucketed_catalogue_is_not_reshuffled_by_the_anti_join(spark):
     assert sorted(r["size"] for r in cat.read().collect()) == [2048, 4096, 5120]
     spec = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert spec.get("Num Buckets") == "4"
+
+
+def test_ids_are_dense_distinct_and_survive_coalescing(spark):
+    from bincatalog.schema import RECORD_COLUMNS
+    from bincatalog.sources.catalog import number_rows
+
+    df = spark.range(0, 20000, 1, 16).select(
+        F.col("id").cast("string").alias("file_path"),
+        F.lit(1).alias("size"),
+        F.lit(None).cast("string").alias("file_type"),
+        F.lit(None).cast("string").alias("architecture"),
+        F.lit(0).alias("imports"),
+        F.lit(0).alias("exports"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+    )
+    numbered = number_rows(df.select(*RECORD_COLUMNS), 41)
+    assert numbered.count == 20000
+    ids = sorted(r["id"] for r in numbered.rows.coalesce(1).collect())
+    assert ids == list(range(42, 20042))
