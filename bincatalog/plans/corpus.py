@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from bincatalog.functions.paths import directory_of, extension_of, is_scannable_name, name_of, rest_of
+from bincatalog.functions.paths import directory_of, extension_of, name_of, rest_of
 from bincatalog.functions.pe import corrupt_reason, file_type_of_characteristics, pe_counts, pe_info
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.selection import quota, top_per_group
@@ -298,11 +298,6 @@ def cluster_files_by_header_profile(objects: DataFrame) -> DataFrame:
     )
 
 
-def scannable(df: DataFrame, path_col: str, root: str) -> DataFrame:
-    """Rows of a directory under ``root`` that a default ``binaryFile`` scan returns."""
-    return df.where(is_scannable_name(rest_of(F.col(path_col), F.lit(root))) & (F.col("length") > 0))
-
-
 def catalog_content_copies(objects: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalogued paths whose current bytes equal those of another catalogued path.
 

@@ -15,12 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bincatalog.functions.paths import directory_of, is_scannable_name, rest_of
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.selection import skip_processed_files
 from bincatalog.schema import BINARY_FILE_SCHEMA, METADATA_COLUMNS
 from bincatalog.sources.catalog import Catalog, number_rows
-from bincatalog.sources.objects import ScanTarget
+from bincatalog.sources.objects import InventorySource, ScanTarget
 
 
 def object_stream(
@@ -39,25 +38,11 @@ def binary_directory_stream(spark: SparkSession, target: ScanTarget) -> DataFram
 
 
 def in_configured_directories(stream: DataFrame, scan_targets: Sequence[ScanTarget]) -> DataFrame:
-    """Rows of configured directories that a default directory scan would return, tagged ``source_dir``."""
-    by_root: dict[str, list[str]] = {}
-    for t in scan_targets:
-        by_root.setdefault(t.root, []).append(t.directory)
-    frames = []
-    for root, dirs in by_root.items():
-        r = F.lit(root)
-        tagged = stream.where(F.col("path").startswith(root + "/")).withColumn(
-            "source_dir", directory_of(F.col("path"), r)
-        )
-        frames.append(
-            tagged.where(
-                F.col("source_dir").isin(dirs) & is_scannable_name(rest_of(F.col("path"), r)) & (F.col("length") > 0)
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Rows of configured directories that a default directory scan would return, tagged ``source_dir``.
+
+    The same scoping as a batch inventory listing, applied to a stream.
+    """
+    return InventorySource(stream).scanned(scan_targets)
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool):
