@@ -149,9 +149,13 @@ def path_collisions(objects: DataFrame) -> DataFrame:
     colliding paths reach the pairing join; the pairs are the answer itself.
     """
     paths = objects.select("path").where(F.col("path").isNotNull()).distinct()
+    # NFC leaves pure ASCII unchanged, so only the other paths go through Python.
+    ascii_only = ~F.col("path").rlike("[^\\x00-\\x7F]")
+    nfc_keyed = paths.where(ascii_only).select("path", F.col("path").alias("_k")).unionByName(
+        paths.where(~ascii_only).select("path", nfc(F.col("path")).alias("_k"))
+    )
     frames = []
-    for kind, key in (("case", F.lower(F.col("path"))), ("nfc", nfc(F.col("path")))):
-        keyed = paths.select("path", key.alias("_k"))
+    for kind, keyed in (("case", paths.select("path", F.lower(F.col("path")).alias("_k"))), ("nfc", nfc_keyed)):
         colliding = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_k")
         members = keyed.join(colliding, "_k", "left_semi")
         a, b = members.alias("a"), members.alias("b")
