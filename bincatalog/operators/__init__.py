@@ -1,0 +1 @@
+"""Extraction, selection and the catalogue contract as DataFrame -> DataFrame operators."""

@@ -1,0 +1 @@
+"""Composed jobs: incremental ingest, catalogue audits and repairs, corpus profiles."""
