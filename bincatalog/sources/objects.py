@@ -221,7 +221,8 @@ class StorageSource(ObjectSource):
         if not frames:
             return chosen.drop("_file").join(self._empty().select("path", "content"), "path", "inner")
         fetched = union_directories(frames)
-        return chosen.drop("_file").join(F.broadcast(fetched), "path", "inner")
+        # The choice is bounded in rows, the bytes are not: broadcast the choice, stream the bytes.
+        return fetched.join(F.broadcast(chosen.drop("_file")), "path", "inner")
 
 
 def union_directories(frames: Sequence[DataFrame]) -> DataFrame:

@@ -68,3 +68,30 @@ def test_catalogued_files_are_never_read(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
     assert got == [("readme.txt", None, None), ("x1.exe", "DLL", "x64"), ("x2 [1] %20.dll", "DLL", "x64"), ("y.exe", "DLL", "x32")]
+
+
+def test_fetch_broadcasts_the_choice_not_the_bytes(spark, tmp_path):
+    root = "file:" + str(tmp_path)
+    make_tree(str(tmp_path))
+    source = StorageSource(spark)
+    scan = targets(root, ["a", "7"])
+    chosen = source.listing(scan).where(F.col("path").endswith(".exe"))
+    fetched = source.fetch(chosen, 10, scan)
+    assert sorted(r["path"].rsplit("/", 1)[-1] for r in fetched.collect()) == ["x1.exe", "y.exe"]
+    import contextlib
+    import io
+    import re
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        fetched.explain("formatted")
+    broadcast_inputs = [
+        m.group(1)
+        for block in buf.getvalue().split("\n\n")
+        if "BroadcastExchange" in block.strip().split("\n", 1)[0]
+        for m in [re.search(r"Input \[\d+\]: \[(.*?)\]", block)]
+        if m
+    ]
+    assert broadcast_inputs
+    for cols in broadcast_inputs:
+        assert not re.search(r"\bcontent#", cols), cols
