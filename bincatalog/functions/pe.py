@@ -262,12 +262,50 @@ def pe_info(content: Column, tables: bool = True) -> Column:
     return built
 
 
+def _table_counts(b: Column, n: Column, e: Column, dd: Column) -> Column:
+    """Struct (imports, exports) of a valid image whose PE header is at ``e``, directories at ``dd``."""
+    ndir = F.coalesce(_uint(b, n, dd - 4, 4), F.lit(0))
+    secs = _sections(b, n, e + 24 + F.coalesce(_uint(b, n, e + 20, 2), F.lit(0)), _uint(b, n, e + 6, 2))
+
+    def with_sections(y: Column) -> Column:
+        s = y["secs"]
+        imp = _import_count(b, n, _map_rva(F.when(ndir > 1, _uint(b, n, dd + 8, 4)), s, n))
+        exp = _export_count(b, n, _map_rva(F.when(ndir > 0, _uint(b, n, dd, 4)), s, n), s)
+        return F.struct(imp.cast("int").alias("imports"), exp.cast("int").alias("exports"))
+
+    return _let(with_sections, secs=secs)
+
+
+def pe_counts_from_header(content: Column, header: Column) -> Column:
+    """Struct (imports, exports) reusing the offsets of an already decoded ``pe_info`` header.
+
+    NULL for an invalid file; the header is not decoded a second time.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (id(sc), sc.applicationId if sc is not None else None, str(content), str(header), "counts")
+    built = _BUILT.get(key)
+    if built is None:
+        counts = _let(
+            lambda x: _table_counts(x["b"], x["n"], x["e"], x["dd"]),
+            b=content,
+            n=header["size"],
+            e=header["pe_offset"],
+            dd=header["directory_offset"],
+        )
+        built = _BUILT[key] = F.when(header["valid"], counts)
+    return built
+
+
 def build_pe_info(content: Column, tables: bool = True) -> Column:
     """Decode one content column into a struct of PE facts.
 
     Fields: ``valid`` (never NULL), ``reason`` (first corrupt reason or NULL),
     ``size`` (byte length, NULL for NULL content), ``machine`` and
-    ``characteristics`` (NULL unless valid), and with ``tables`` also
+    ``characteristics`` (NULL unless valid), ``pe_offset`` and
+    ``directory_offset`` (where the PE header and data directories start,
+    NULL unless valid), and with ``tables`` also
     ``imports`` and ``exports`` (0 unless valid).  Select several fields of one
     ``pe_info`` call and Spark evaluates it once per row.
     """
@@ -281,18 +319,11 @@ def build_pe_info(content: Column, tables: bool = True) -> Column:
             n.alias("size"),
             F.when(valid, _uint(b, n, e + 4, 2)).alias("machine"),
             F.when(valid, _uint(b, n, e + 22, 2)).alias("characteristics"),
+            F.when(valid, e).alias("pe_offset"),
+            F.when(valid, dd).alias("directory_offset"),
         ]
         if tables:
-            ndir = F.coalesce(_uint(b, n, dd - 4, 4), F.lit(0))
-            secs = _sections(b, n, e + 24 + F.coalesce(_uint(b, n, e + 20, 2), F.lit(0)), _uint(b, n, e + 6, 2))
-
-            def with_sections(y: Column) -> Column:
-                s = y["secs"]
-                imp = _import_count(b, n, _map_rva(F.when(ndir > 1, _uint(b, n, dd + 8, 4)), s, n))
-                exp = _export_count(b, n, _map_rva(F.when(ndir > 0, _uint(b, n, dd, 4)), s, n), s)
-                return F.struct(imp.cast("int").alias("imports"), exp.cast("int").alias("exports"))
-
-            counts = F.when(valid, _let(with_sections, secs=secs))
+            counts = F.when(valid, _table_counts(b, n, e, dd))
 
             def with_counts(c: Column) -> Column:
                 return F.struct(
@@ -372,15 +403,6 @@ def pe_file_type(content: Column) -> Column:
     return file_type_of_characteristics(pe_info(content, tables=False)["characteristics"])
 
 
-def pe_counts(content: Column) -> Column:
-    """The full decode: ``pe_info`` fields plus ``imports`` and ``exports`` (0 unless valid).
-
-    Kept apart from the header fields so that filters on labels never pay
-    for walking the tables.
-    """
-    return pe_info(content, tables=True)
-
-
 def pe_import_count(content: Column) -> Column:
     """Imported modules of a valid PE; 0 when invalid, absent or unmappable."""
     return pe_info(content)["imports"]

@@ -13,7 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bincatalog.functions.pe import architecture_of_machine, file_type_of_characteristics, pe_counts, pe_info
+from bincatalog.functions.pe import (
+    architecture_of_machine,
+    file_type_of_characteristics,
+    pe_counts_from_header,
+    pe_info,
+)
 from bincatalog.schema import METADATA_COLUMNS, METADATA_SCHEMA
 
 CORRUPT_METRIC = "corrupt_files"
@@ -57,7 +62,7 @@ def with_metadata(
     if headers_only:
         counted = header.select(*carry, "_path", "content", "_hdr", F.lit(None).alias("_cnt"))
     else:
-        counts = F.when(F.col("_hdr.valid"), pe_counts(F.col("content")))
+        counts = pe_counts_from_header(F.col("content"), F.col("_hdr"))
         counted = header.select(*carry, "_path", "content", "_hdr", counts.alias("_cnt"))
     hdr = F.col("_hdr")
     cnt = None if headers_only else F.col("_cnt")

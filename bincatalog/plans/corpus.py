@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from bincatalog.functions.paths import directory_of, extension_of, name_of, rest_of
-from bincatalog.functions.pe import corrupt_reason, file_type_of_characteristics, pe_counts, pe_info
+from bincatalog.functions.pe import corrupt_reason, file_type_of_characteristics, pe_counts_from_header, pe_info
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.selection import quota, top_per_group
 from bincatalog.sources.objects import ObjectSource, ScanTarget
@@ -270,7 +270,9 @@ def cluster_files_by_header_profile(objects: DataFrame) -> DataFrame:
     # Header first: the filter on validity is pushed below the table walk.
     header = objects.select("path", "content", pe_info(F.col("content"), tables=False).alias("hdr"))
     valid = header.where(F.col("hdr.valid"))
-    decoded = valid.select("path", "hdr", F.xxhash64("content").alias("_h"), pe_counts(F.col("content")).alias("cnt"))
+    decoded = valid.select(
+        "path", "hdr", F.xxhash64("content").alias("_h"), pe_counts_from_header(F.col("content"), F.col("hdr")).alias("cnt")
+    )
     size = F.col("hdr.size")
     exports = F.col("cnt.exports")
     profiled = decoded.select(
