@@ -126,13 +126,20 @@ def _batch_metadata(
 ) -> DataFrame:
     """Metadata of the batch a run with this budget takes.
 
-    A batch small enough to broadcast is chosen on the listing and only its
-    files are read.  A larger or unbounded batch is decoded in one narrow pass
-    and limited on the small metadata rows, so no shuffle carries bytes.
+    A batch whose size is proven small enough to broadcast - by the budget,
+    or by counting the uncatalogued listing - is chosen on the listing and
+    only its files are read.  A larger batch is decoded in one narrow pass and
+    limited on the small metadata rows, so no shuffle ever carries bytes.
     """
     q = quota(max_files, len(scan_targets))
     if q is not None and q * len(scan_targets) <= BROADCAST_MAX_ROWS:
         return with_metadata(select_new_files(source, scan_targets, catalog, max_files), headers_only=headers_only)
+    fresh = materialize(new_files(source, scan_targets, catalog))  # paths and sizes only, no bytes
+    pending = fresh.count()
+    if pending <= BROADCAST_MAX_ROWS:
+        chosen = limit_per_directory(fresh, q).drop("rank") if q is not None else fresh
+        fetched = source.fetch(chosen, pending, scan_targets).select(*SELECTED_COLUMNS)
+        return with_metadata(fetched, headers_only=headers_only)
     decoded = decoded_new_files(source, scan_targets, catalog, headers_only)
     if q is None:
         return decoded
