@@ -12,22 +12,13 @@ from bincatalog.operators.selection import limit_per_directory as limit_op
 from bincatalog.operators.selection import quota, skip_processed_files as skip_op
 from bincatalog.plans import ingest
 from bincatalog.sources import tables
-from bincatalog.sources.catalog import Catalog
+from bincatalog.sources.catalog import ParquetCatalog
 from bincatalog.sources.objects import ScanTarget, union_directories as union_op
 
 
-class ParquetSnapshotCatalog(Catalog):
-    """A read-only catalogue held as one Parquet table (selection never writes)."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def exists(self) -> bool:
-        return True
-
-    def _read(self) -> DataFrame:
-        return tables.catalog_rows(self.spark, self.folder)
+def _catalog(spark: SparkSession, folder: str) -> ParquetCatalog:
+    """The folder's catalogue table, read as it is (selection never writes)."""
+    return ParquetCatalog(spark, f"{folder.rstrip('/')}/file_catalog.parquet")
 
 
 def scan_binary_files(spark: SparkSession, folder: str, directory: str = "incoming") -> DataFrame:
@@ -56,7 +47,7 @@ def union_directories(
 
 def catalog_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalogued path, duplicates kept: the already processed set."""
-    return ParquetSnapshotCatalog(spark, folder).paths()
+    return _catalog(spark, folder).paths()
 
 
 def skip_processed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +68,7 @@ def limit_per_directory(spark: SparkSession, folder: str, max_files: int = 500)
 def select_new_files(spark: SparkSession, folder: str, max_files: int = 500) -> DataFrame:
     """The next balanced batch with bytes; only the chosen objects are read."""
     return ingest.select_new_files(
-        inventory(spark, folder), scan_targets(spark, folder), ParquetSnapshotCatalog(spark, folder), max_files
+        inventory(spark, folder), scan_targets(spark, folder), _catalog(spark, folder), max_files
     )
 
 

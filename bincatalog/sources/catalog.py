@@ -1,6 +1,6 @@
 """The catalogue table: the output of every ingest run and its only record of progress.
 
-Two backends share one interface:
+Three backends share one interface:
 
 * ``TableCatalog`` - a Parquet table in Spark's session catalogue (external,
   with an explicit location).  Appends are ``INSERT INTO``; a rewrite
@@ -8,6 +8,7 @@ Two backends share one interface:
   table is pointed at it with ``ALTER TABLE ... SET LOCATION``, which
   replaces the contents atomically for readers.  Earlier folders are left in
   place for the operator to expire.
+* ``ParquetCatalog`` - a plain Parquet folder: read, append and create.
 * ``JdbcCatalog`` - a table in a relational database over JDBC: read,
   append and create-if-missing.  Rewrites need the database's own MERGE and
   are refused.
@@ -200,6 +201,43 @@ class TableCatalog(Catalog):
         self.spark.sql(f"REFRESH TABLE {self.name}")
 
 
+class ParquetCatalog(Catalog):
+    """A catalogue kept as a plain Parquet folder (or file): read, append, create.
+
+    A missing path reads as an empty catalogue; any other read error is
+    raised, since hiding it would re-ingest everything.  A plain folder cannot
+    be switched atomically, so rewrites need a ``TableCatalog``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def exists(self) -> bool:
+        try:
+            self._read().schema
+            return True
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return False
+            raise
+
+    def _read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def create_if_missing(self) -> bool:
+        if self.exists():
+            return False
+        self.spark.createDataFrame([], CATALOG_SCHEMA).write.mode("append").parquet(self.path)
+        return True
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        raise NotImplementedError("a plain Parquet folder cannot be replaced atomically; use a TableCatalog")
+
+
 class JdbcCatalog(Catalog):
     """A catalogue table reached over JDBC (read, append, create-if-missing)."""
 

@@ -111,3 +111,23 @@ def test_ids_are_dense_distinct_and_survive_coalescing(spark):
     assert numbered.count == 20000
     ids = sorted(r["id"] for r in numbered.rows.coalesce(1).collect())
     assert ids == list(range(42, 20042))
+
+
+def test_parquet_folder_catalogue(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from bincatalog.sources.catalog import ParquetCatalog
+
+    cat = ParquetCatalog(spark, "file:" + str(tmp_path / "catalog"))
+    assert not cat.exists() and cat.read().count() == 0 and cat.max_id() == 0
+    cat.insert(conform_catalog_schema(records_df(spark)))
+    cat.insert(conform_catalog_schema(records_df(spark)))
+    rows = cat.read().collect()
+    assert len(rows) == 10 and sorted(r["id"] for r in rows) == list(range(1, 11))
+    bad = tmp_path / "not_parquet"
+    bad.mkdir()
+    (bad / "part-0.parquet").write_bytes(b"made-up bytes that are not a Parquet file")
+    with pytest.raises(Exception) as err:
+        ParquetCatalog(spark, "file:" + str(bad)).read().collect()
+    assert not isinstance(err.value, AssertionError)
