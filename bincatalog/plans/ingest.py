@@ -113,7 +113,13 @@ def ingest_files(
     run_ts: dt.datetime,
     headers_only: bool = False,
 ) -> RunResult:
-    """One incremental run with budget ``max_files`` (None: every new file)."""
+    """One incremental run with file budget ``max_files``.
+
+    The budget is required: a missing or negative one is refused.  To take
+    every new file at once, use ``backfill_catalog``.
+    """
+    if max_files is None:
+        raise ValueError("an ingest run needs a file budget; backfill_catalog takes every new file")
     return append_run(catalog, _batch_metadata(source, scan_targets, catalog, max_files, headers_only), run_ts)
 
 
@@ -151,7 +157,7 @@ def backfill_catalog(
     source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog, run_ts: dt.datetime
 ) -> RunResult:
     """Catalogue every uncatalogued file in one job; bytes held at once stay one split per task."""
-    return ingest_files(source, scan_targets, catalog, None, run_ts)
+    return append_run(catalog, _batch_metadata(source, scan_targets, catalog, None, False), run_ts)
 
 
 def container_start_ingest(

@@ -94,6 +94,8 @@ def test_budget_rules(spark):
     cat = fresh_catalog(spark, "sf0.01")
     with pytest.raises(ValueError):
         ingest.ingest_files(source, targets, cat, -1, T0)
+    with pytest.raises(ValueError):
+        ingest.ingest_files(source, targets, cat, None, T0)
     assert ingest.ingest_files(source, targets, cat, 0, T0).rows == 0
 
 
