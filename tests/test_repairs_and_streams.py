@@ -132,3 +132,9 @@ def test_stream_ingest_catalogues_each_new_file_once_across_restarts(spark):
         arrivals.ingest_stream(arrivals.object_stream(spark, folder, "binary_files.parquet"), targets, cat, ckpt)
     added = [r["file_path"] for r in cat.read().where(F.col("id") > start).collect()]
     assert len(added) == len(set(added)) and len(added) > 0
+    from bincatalog.plans.ingest import new_files
+    from bincatalog.sources.objects import InventorySource
+
+    expected_cat = staged(spark, "sf0.01")
+    expected = {r["path"] for r in new_files(InventorySource(tables.objects(spark, folder)), targets, expected_cat).collect()}
+    assert set(added) == expected
