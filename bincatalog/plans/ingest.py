@@ -9,9 +9,11 @@ One run is::
       - decode with column expressions, sentinel rows for corrupt files
       - conform to the catalogue contract, number, append
 
-Unbudgeted work (a backfill, or several runs planned at once) decodes the
-configured directories in one narrow pass and joins only the small metadata
-rows, so bytes never cross a shuffle and each task holds one input split.
+Unbudgeted work (a backfill) first counts the uncatalogued listing; within the
+broadcast bound it reads only those files, beyond it - and for several runs
+planned at once - it decodes the configured directories in one narrow pass
+and joins only the small metadata rows.  Either way bytes never cross a
+shuffle and each task holds one input split.
 """
 
 from __future__ import annotations
@@ -70,8 +72,8 @@ def select_new_files(
     """
     q = quota(max_files, len(scan_targets))
     chosen = limit_per_directory(new_files(source, scan_targets, catalog), q)
-    if q is None:
-        # No bound on the choice: a semi join with the byte-carrying scan.
+    if q is None or q * len(scan_targets) > BROADCAST_MAX_ROWS:
+        # No small bound on the choice: a semi join with the byte-carrying scan.
         chosen_paths = chosen.select("path")
         return source.scanned(scan_targets).join(chosen_paths, "path", "left_semi").select(*SELECTED_COLUMNS)
     keep = ["path", "source_dir", "modificationTime", "length"] + (["_file"] if "_file" in chosen.columns else [])
