@@ -20,6 +20,10 @@ from bincatalog.functions.pe import (
     pe_info,
 )
 from bincatalog.schema import METADATA_COLUMNS, METADATA_SCHEMA
+from bincatalog.work import ship_by_value
+
+# Python helpers of this module run in tasks; ship them without needing the package there.
+ship_by_value(__name__)
 
 CORRUPT_METRIC = "corrupt_files"
 

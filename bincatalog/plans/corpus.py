@@ -21,6 +21,10 @@ from bincatalog.functions.pe import corrupt_reason, file_type_of_characteristics
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.selection import quota, top_per_group
 from bincatalog.sources.objects import ObjectSource, ScanTarget
+from bincatalog.work import ship_by_value
+
+# Python helpers of this module run in tasks; ship them without needing the package there.
+ship_by_value(__name__)
 
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01

@@ -9,6 +9,7 @@ in local mode (tests, a laptop) is a fresh local folder set instead.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
@@ -40,3 +41,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` that Python tasks run to the workers by value.
+
+    Python workers then need not import this package (useful when it is on
+    the driver's path only); stdlib and third-party imports stay by reference.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
