@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from bincatalog.work import ship_by_value
+from bincatalog.work import scratch_path, ship_by_value
 
 ship_by_value(__name__)
 
 #: Bytes of text that a task works on at a time (or one row, if that row is longer).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: Module names of what workers keep between tasks.
+STATE = "_worker_state_"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,19 +26,35 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, written to shared scratch space and read again.
+
+    Spark then knows their size when it plans a join: it broadcasts them below its threshold, so that
+    the other side is not shuffled, and can split hot keys above it.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """A string column with 32-bit offsets and NULL read as empty."""
     return pc.fill_null(batch.column(name).cast(pa.string()), "")
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], name: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``size`` bytes of column ``name``, or of one longer row."""
+def text_slices(batches: Iterator[pa.RecordBatch], name: str, keeps: str | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most SLICE_BYTES bytes of column ``name``, or of one longer row.
+
+    A task that reads texts this way drops what earlier tasks left in ``worker_state``, but for ``keeps``.
+    """
+    for other in [m for m in sys.modules if m.startswith(STATE) and m != STATE + str(keeps)]:
+        del sys.modules[other]
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -54,4 +72,4 @@ def worker_state(name: str) -> dict:
 
     Functions reach the workers by value, so their own module globals last for one task only.
     """
-    return vars(sys.modules.setdefault(f"_worker_state_{name}", types.ModuleType(name)))
+    return vars(sys.modules.setdefault(STATE + name, types.ModuleType(name)))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bincatalog.llm.batches import read_table, text_column, text_slices
+from bincatalog.llm.batches import read_table, stored, text_column, text_slices
 from bincatalog.work import ship_by_value
 
 ship_by_value(__name__)
@@ -74,7 +74,7 @@ def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element]]
     Each comes with the number of its characters outside links and the innermost container around it.
     White space is one space and character references are decoded.
     """
-    root = Element("", (), False, False)
+    root = Element("page", ("page",), False, path == "page")
     stack, found, pieces, linked, at = [root], [], [], 0, 0
 
     def end_block() -> None:
@@ -182,7 +182,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return pa.array([main_text(h, p) for part in rows for h, p in zip(text_column(part, "html").to_pylist(), part.column("path").to_pylist(), strict=True)], pa.string())
 
     read = pages.select("page_id", "url", "html", _host("url").alias("host"))
-    return read.join(host_paths(pages), "host", "left").select("page_id", "url", extract("html", "path").alias("text"))
+    return read.join(stored(host_paths(pages), "host-paths"), "host", "left").select("page_id", "url", extract("html", "path").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
