@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bincatalog.functions import pe
 from bincatalog.operators import extract
 from bincatalog.sources import tables
+from bincatalog.work import materialize
+
+log = logging.getLogger(__name__)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +34,11 @@ def is_valid_pe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrupt_file_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentinel row of every object that is not a valid PE."""
-    return extract.corrupt_file_fallback(_files(spark, folder))
+    """The sentinel row of every object that is not a valid PE; their number is logged."""
+    seen = Observation()
+    rows = materialize(extract.corrupt_file_fallback(_files(spark, folder), seen))
+    log.warning("%s of %s files are corrupt", seen.get[extract.CORRUPT_METRIC], seen.get["files"])
+    return rows
 
 
 def pe_architecture(spark: SparkSession, folder: str) -> DataFrame:

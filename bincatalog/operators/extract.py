@@ -3,7 +3,7 @@
 The built-in extractor is a single projection of column expressions (no
 Python worker).  A file that is not a valid PE, or whose bytes could not be
 fetched, yields the corrupt sentinel ``(path, NULL, NULL, 0, 0, 0)`` and the
-job goes on; the number of such files is reported as an observed metric.
+job goes on; an ``Observation`` receives the number of such files.
 """
 
 from __future__ import annotations
@@ -82,18 +82,19 @@ def extract_metadata(files: DataFrame, headers_only: bool = False, observation:
     When ``observation`` is given, it receives ``corrupt_files`` (and
     ``files``) once an action has run over the result.
     """
-    out = with_metadata(files, headers_only=headers_only)
-    out = observe_corrupt(out, observation)
+    out = observe_corrupt(with_metadata(files, headers_only=headers_only), observation)
     return out.select(*METADATA_COLUMNS)
 
 
-def observe_corrupt(df: DataFrame, observation: Observation | str | None) -> DataFrame:
-    """Attach the corrupt-file counter to a frame that has a ``_corrupt`` flag."""
+def observe_corrupt(df: DataFrame, observation: Observation | None) -> DataFrame:
+    """Attach the corrupt-file counter, if one is wanted, to a frame that has a ``_corrupt`` flag."""
+    if observation is None:
+        return df
     metrics = (
         F.sum(F.col("_corrupt").cast("long")).alias(CORRUPT_METRIC),
         F.count(F.lit(1)).alias("files"),
     )
-    return df.observe(observation or CORRUPT_METRIC, *metrics)
+    return df.observe(observation, *metrics)
 
 
 def corrupt_file_fallback(files: DataFrame, observation: Observation | None = None) -> DataFrame:

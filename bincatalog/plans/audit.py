@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bincatalog.functions.times import utc_wall_clock, wall_clock
 from bincatalog.operators.extract import with_metadata
 from bincatalog.schema import ARCHITECTURES, CATALOG_COLUMNS, FILE_TYPES, RECORD_COLUMNS, VALUE_COLUMNS
 from bincatalog.sources.catalog import Catalog, with_ids
+from bincatalog.sources.objects import InventorySource
 from bincatalog.work import materialize
 
 
@@ -84,19 +86,13 @@ def catalog_orphans(catalog: DataFrame, objects: DataFrame) -> DataFrame:
     return catalog.join(paths, catalog["file_path"] == paths["_p"], "left_anti").select("id", "file_path", "created_at")
 
 
-def utc_wall_clock(ts_col, session_tz: str):
-    """A timestamp's UTC wall-clock time as TIMESTAMP_NTZ, whatever the session time zone."""
-    return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), ts_col.cast("timestamp_ntz"))
-
-
 def modified_since_catalogued(catalog: DataFrame, objects: DataFrame) -> DataFrame:
     """Catalogue rows older than their object's last write; NULL creation times are left out."""
-    tz = catalog.sparkSession.conf.get("spark.sql.session.timeZone")
     objs = objects.select(F.col("path").alias("_p"), "modificationTime")
     return (
         catalog.where(F.col("created_at").isNotNull())
         .join(objs, F.col("file_path") == F.col("_p"))
-        .where(F.col("created_at") < utc_wall_clock(F.col("modificationTime"), tz))
+        .where(F.col("created_at") < utc_wall_clock(F.col("modificationTime")))
         .select("id", "file_path", "created_at", "modificationTime")
     )
 
@@ -116,7 +112,7 @@ def catalog_as_of(catalog: DataFrame, as_of: dt.datetime, folder: str) -> DataFr
 
     Rows with no creation time come from the earliest runs and are included.
     """
-    cut = F.lit(as_of).cast("timestamp_ntz")
+    cut = wall_clock(as_of)
     catalog.where(F.col("created_at").isNull() | (F.col("created_at") <= cut)).write.mode("errorifexists").parquet(
         folder
     )
@@ -126,7 +122,8 @@ def catalog_as_of(catalog: DataFrame, as_of: dt.datetime, folder: str) -> DataFr
 def lookup_catalogued_files(probes: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each distinct supplied path: is it catalogued, how many rows, and the latest id."""
     wanted = probes.select("file_path").where(F.col("file_path").isNotNull()).distinct()
-    per_path = catalog.groupBy(F.col("file_path").alias("_p")).agg(
+    asked = catalog.join(wanted, "file_path", "left_semi")
+    per_path = asked.groupBy(F.col("file_path").alias("_p")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("id").alias("last_id")
     )
     return wanted.join(per_path, wanted["file_path"] == per_path["_p"], "left").select(
@@ -166,18 +163,16 @@ def recatalog_changed_files(catalog: Catalog, objects: DataFrame, run_ts: dt.dat
 
     Rows of unchanged paths stay as they are.  Returns the catalogue after the merge.
     """
-    spark = catalog.spark
-    tz = spark.conf.get("spark.sql.session.timeZone")
     current = materialize(catalog.read())
     objs = objects.select(F.col("path").alias("_p"), "modificationTime")
     changed = (
         current.where(F.col("created_at").isNotNull())
         .join(objs, F.col("file_path") == F.col("_p"))
-        .where(F.col("created_at") < utc_wall_clock(F.col("modificationTime"), tz))
+        .where(F.col("created_at") < utc_wall_clock(F.col("modificationTime")))
         .select(F.col("file_path").alias("_c"))
         .distinct()
     )
-    fresh = with_metadata(objects.join(changed, objects["path"] == changed["_c"], "left_semi"))
+    fresh = with_metadata(InventorySource(objects).fetch(changed.withColumnRenamed("_c", "path")))
     records = fresh.select(
         F.col("file_path"),
         F.col("size").cast("int").alias("size"),
@@ -185,7 +180,7 @@ def recatalog_changed_files(catalog: Catalog, objects: DataFrame, run_ts: dt.dat
         "architecture",
         "imports",
         "exports",
-        F.lit(run_ts).cast("timestamp_ntz").alias("created_at"),
+        wall_clock(run_ts).alias("created_at"),
     ).select(*RECORD_COLUMNS)
     start = current.agg(F.max("id")).collect()[0][0] or 0
     numbered = with_ids(records, start)
@@ -207,11 +202,17 @@ def _update_in_place(catalog: Catalog, current: DataFrame, updates: DataFrame, c
     _rewrite(catalog, out)
 
 
+def _fresh_metadata_of(rows: DataFrame, objects: DataFrame) -> DataFrame:
+    """Current metadata of the valid PE files that catalogue rows name; no other object is decoded."""
+    paths = rows.select(F.col("file_path").alias("path")).distinct()
+    return with_metadata(InventorySource(objects).fetch(paths)).where(F.col("size") > 0)  # a valid PE never has size 0
+
+
 def refresh_header_only_counts(catalog: Catalog, objects: DataFrame) -> DataFrame:
     """Give rows written by headers-only runs the real import and export counts; ids are kept."""
     current = materialize(catalog.read())
     targets = current.where(F.col("created_at").isNull() & (F.col("imports") == 0) & (F.col("exports") == 0))
-    fresh = fresh_metadata(objects).where(F.col("size") > 0)  # a valid PE never has size 0
+    fresh = _fresh_metadata_of(targets, objects)
     updates = materialize(
         targets.join(fresh.select(F.col("file_path").alias("_p"), "imports", "exports").withColumnsRenamed(
             {"imports": "n_imports", "exports": "n_exports"}
@@ -233,7 +234,7 @@ def retry_corrupt_entries(catalog: Catalog, objects: DataFrame) -> DataFrame:
         & (F.col("imports") == 0)
         & (F.col("exports") == 0)
     )
-    fresh = fresh_metadata(objects).where(F.col("size") > 0)
+    fresh = _fresh_metadata_of(current.where(sentinel), objects)
     f = fresh.select(F.col("file_path").alias("_p"), *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS])
     updates = materialize(
         current.where(sentinel)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bincatalog.functions.paths import directory_of, extension_of, name_of, rest_of
 from bincatalog.functions.pe import corrupt_reason, file_type_of_characteristics, pe_counts_from_header, pe_info
+from bincatalog.functions.times import utc_wall_clock
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.selection import quota, top_per_group
 from bincatalog.sources.objects import ObjectSource, ScanTarget
@@ -28,6 +29,8 @@ ship_by_value(__name__)
 
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
+# log2 of the registers of the per-directory sketch: its error is about 0.8 %, and it is exact for few values.
+DISTINCT_LG_K = 14
 # percentile_approx accuracy: the rank error is at most files / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -38,10 +41,10 @@ def _valid_metadata(objects: DataFrame) -> DataFrame:
 
 
 def approx_distinct_contents_per_directory(source: ObjectSource, scan_targets: Sequence[ScanTarget]) -> DataFrame:
-    """Files and an HLL++ estimate of distinct byte contents per configured directory."""
+    """Files and a HyperLogLog estimate of distinct byte contents per configured directory."""
     return source.scanned(scan_targets).groupBy("source_dir").agg(
         F.count(F.lit(1)).alias("files"),
-        F.approx_count_distinct("content", rsd=DISTINCT_RSD).cast("long").alias("distinct_contents"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("content", F.lit(DISTINCT_LG_K))).cast("long").alias("distinct_contents"),
     )
 
 
@@ -333,8 +336,8 @@ def catalog_content_copies(objects: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def directory_arrivals_by_month(source: ObjectSource, scan_targets: Sequence[ScanTarget]) -> DataFrame:
-    """Objects and bytes per configured directory and calendar month of last modification."""
+    """Objects and bytes per configured directory and calendar month (UTC) of last modification."""
     listing = source.listing(scan_targets)
-    return listing.groupBy("source_dir", F.trunc(F.to_date("modificationTime"), "month").alias("month")).agg(
+    return listing.groupBy("source_dir", F.trunc(F.to_date(utc_wall_clock(F.col("modificationTime"))), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
     )

@@ -5,15 +5,13 @@ One run is::
     listing of the configured directories (no bytes)
       - left anti join with the catalogued paths   (exact path identity)
       - the q lowest paths per directory, q = floor(N / directories)
-      - fetch the bytes of the chosen files only   (bounded by N: broadcast)
+      - fetch the bytes of the chosen files only   (in the scan's own tasks)
       - decode with column expressions, sentinel rows for corrupt files
       - conform to the catalogue contract, number, append
 
-Unbudgeted work (a backfill) first counts the uncatalogued listing; within the
-broadcast bound it reads only those files, beyond it - and for several runs
-planned at once - it decodes the configured directories in one narrow pass
-and joins only the small metadata rows.  Either way bytes never cross a
-shuffle and each task holds one input split.
+A run without a budget (a backfill) works the same way. Fetching sends the chosen
+paths to the scan in bounded blocks, so bytes never cross a shuffle and files
+that are catalogued already are not decoded.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bincatalog.functions.times import wall_clock
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.records import conform_catalog_schema
 from bincatalog.operators.selection import (
@@ -33,11 +32,10 @@ from bincatalog.operators.selection import (
     quota,
     rank_within_groups,
     skip_processed_files,
-    top_per_group,
 )
 from bincatalog.schema import CATALOG_COLUMNS, METADATA_COLUMNS
 from bincatalog.sources.catalog import Catalog, number_rows
-from bincatalog.sources.objects import BROADCAST_MAX_ROWS, ObjectSource, ScanTarget
+from bincatalog.sources.objects import ObjectSource, ScanTarget
 from bincatalog.work import materialize
 
 log = logging.getLogger(__name__)
@@ -52,10 +50,7 @@ class RunResult:
     appended: DataFrame
     rows: int
     corrupt_files: int
-
-
-def _ts_literal(run_ts: dt.datetime):
-    return F.lit(run_ts).cast("timestamp_ntz")
+    last_id: int
 
 
 def new_files(source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog) -> DataFrame:
@@ -70,27 +65,12 @@ def select_new_files(
 
     Paths are chosen on the listing; only the chosen files are then read.
     """
-    q = quota(max_files, len(scan_targets))
-    chosen = limit_per_directory(new_files(source, scan_targets, catalog), q)
-    if q is None or q * len(scan_targets) > BROADCAST_MAX_ROWS:
-        # No small bound on the choice: a semi join with the byte-carrying scan.
-        chosen_paths = chosen.select("path")
-        return source.scanned(scan_targets).join(chosen_paths, "path", "left_semi").select(*SELECTED_COLUMNS)
-    keep = ["path", "source_dir", "modificationTime", "length"] + (["_file"] if "_file" in chosen.columns else [])
-    return source.fetch(chosen.select(*keep), q * len(scan_targets), scan_targets).select(*SELECTED_COLUMNS)
-
-
-def decoded_new_files(
-    source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog, headers_only: bool = False
-) -> DataFrame:
-    """Metadata of every new file, decoded in one narrow pass over the configured directories."""
-    fresh = new_files(source, scan_targets, catalog).select("path")
-    decoded = with_metadata(source.scanned(scan_targets), keep=["source_dir"], headers_only=headers_only)
-    return decoded.join(fresh, decoded["file_path"] == fresh["path"], "left_semi")
+    chosen = limit_per_directory(new_files(source, scan_targets, catalog), quota(max_files, len(scan_targets)))
+    return source.fetch(chosen, scan_targets).select(*SELECTED_COLUMNS)
 
 
 def _records(metadata: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
-    created = _ts_literal(run_ts) if run_ts is not None else F.lit(None).cast("timestamp_ntz")
+    created = wall_clock(run_ts) if run_ts is not None else F.lit(None).cast("timestamp_ntz")
     return conform_catalog_schema(metadata.select(*METADATA_COLUMNS, created.alias("created_at")), on_invalid="fail")
 
 
@@ -104,7 +84,7 @@ def append_run(catalog: Catalog, metadata: DataFrame, run_ts: dt.datetime | None
         log.warning("catalogued %d corrupt files as sentinel rows", batch.sentinels)
     end = start + batch.count
     appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(end)))
-    return RunResult(appended, batch.count, batch.sentinels)
+    return RunResult(appended, batch.count, batch.sentinels, start + batch.count)
 
 
 def ingest_files(
@@ -132,27 +112,8 @@ def _batch_metadata(
     max_files: int | None,
     headers_only: bool,
 ) -> DataFrame:
-    """Metadata of the batch a run with this budget takes.
-
-    A batch whose size is proven small enough to broadcast - by the budget,
-    or by counting the uncatalogued listing - is chosen on the listing and
-    only its files are read.  A larger batch is decoded in one narrow pass and
-    limited on the small metadata rows, so no shuffle ever carries bytes.
-    """
-    q = quota(max_files, len(scan_targets))
-    if q is not None and q * len(scan_targets) <= BROADCAST_MAX_ROWS:
-        return with_metadata(select_new_files(source, scan_targets, catalog, max_files), headers_only=headers_only)
-    fresh = materialize(new_files(source, scan_targets, catalog))  # paths and sizes only, no bytes
-    pending = fresh.count()
-    if pending <= BROADCAST_MAX_ROWS:
-        chosen = limit_per_directory(fresh, q).drop("rank") if q is not None else fresh
-        fetched = source.fetch(chosen, pending, scan_targets).select(*SELECTED_COLUMNS)
-        return with_metadata(fetched, headers_only=headers_only)
-    decoded = decoded_new_files(source, scan_targets, catalog, headers_only)
-    if q is None:
-        return decoded
-    limited = top_per_group(decoded.drop("_corrupt"), ["source_dir"], [F.col("file_path").asc()], q)
-    return limited.drop("rank")
+    """Metadata of the batch a run with this budget takes; only its files are read."""
+    return with_metadata(select_new_files(source, scan_targets, catalog, max_files), headers_only=headers_only)
 
 
 def backfill_catalog(
@@ -184,14 +145,16 @@ class ScheduledRun:
     headers_only: bool = False
 
 
-def _planned_runs(
-    source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog
-) -> tuple[DataFrame, dict[str, int]]:
-    """New files with metadata and their rank per directory, materialised once."""
-    decoded = decoded_new_files(source, scan_targets, catalog)
-    ranked = materialize(rank_within_groups(decoded, "source_dir", "file_path"))
-    pending = {r["source_dir"]: r["n"] for r in ranked.groupBy("source_dir").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return ranked, pending
+def _ranked_new_files(source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog) -> tuple[DataFrame, int]:
+    """The listing of new files with their rank per directory, and the most files that wait in one."""
+    ranked = materialize(rank_within_groups(new_files(source, scan_targets, catalog), "source_dir", "path"))
+    return ranked, ranked.agg(F.max("rank")).first()[0] or 0
+
+
+def _decoded(source: ObjectSource, scan_targets: Sequence[ScanTarget], ranked: DataFrame, last_rank: int) -> DataFrame:
+    """Metadata of the files up to a rank, each read and decoded once."""
+    fetched = source.fetch(ranked.where(F.col("rank") <= last_rank), scan_targets)
+    return materialize(with_metadata(fetched, keep=["rank"]))
 
 
 def replay_ingest_runs(
@@ -199,61 +162,55 @@ def replay_ingest_runs(
 ) -> DataFrame:
     """Apply scheduled runs in order, each over the catalogue the earlier ones left.
 
-    All new files are decoded and ranked once; run k then appends, per
-    directory, the ranks right after those earlier runs took - exactly the
-    q lowest paths still uncatalogued.  A negative budget is reported and
+    The listing of new files is ranked once, and the files that some run takes
+    are decoded once; run k then appends, per directory, the ranks right after
+    those earlier runs took - exactly the q lowest paths still uncatalogued.  A negative budget is reported and
     skipped; later runs go on.  Returns the appended rows with ``run_no``.
     """
-    ranked, pending = _planned_runs(source, scan_targets, catalog)
-    taken = 0  # per-directory ranks already appended (the same for every directory, capped by its pending)
-    outputs = []
+    ranked, most = _ranked_new_files(source, scan_targets, catalog)
+    taken, spans = 0, []
     for run in sorted(runs, key=lambda r: r.run_no):
         try:
             q = quota(run.max_files, len(scan_targets))
         except ValueError as exc:
             log.error("run %s rejected: %s", run.run_no, exc)
             continue
-        upper = None if q is None else taken + q
-        chosen = ranked.where(F.col("rank") > taken)
-        if upper is not None:
-            chosen = chosen.where(F.col("rank") <= upper)
-        meta = chosen.select(*METADATA_COLUMNS)
+        upper = most if q is None else min(most, taken + q)
+        spans.append((run, taken, upper))
+        taken = upper
+    decoded, start, appended = _decoded(source, scan_targets, ranked, taken), catalog.max_id(), []
+    for run, low, high in spans:
+        meta = decoded.where((F.col("rank") > low) & (F.col("rank") <= high)).select(*METADATA_COLUMNS)
         if run.headers_only:
             meta = meta.withColumn("imports", F.lit(0)).withColumn("exports", F.lit(0))
-        result = append_run(catalog, meta, run.run_ts)
-        outputs.append(result.appended.withColumn("run_no", F.lit(run.run_no).cast("long")))
-        taken = max(pending.values(), default=0) if upper is None else upper
-    return _union(outputs, catalog)
+        appended.append((run.run_no, append_run(catalog, meta, run.run_ts).last_id))
+    return _appended_by_run(catalog, start, appended, "long")
 
 
 def drain_catalog(
     source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog, max_files: int, run_ts: dt.datetime
 ) -> DataFrame:
-    """Repeat runs with one budget until a run appends nothing; every new file lands once."""
+    """Repeat runs with one budget until none would append anything; every new file lands once."""
+    ranked, most = _ranked_new_files(source, scan_targets, catalog)
     q = quota(max_files, len(scan_targets))
-    ranked, pending = _planned_runs(source, scan_targets, catalog)
-    outputs, k = [], 1
-    if q is None:
-        q = max(pending.values(), default=0)
-    while True:
-        if q == 0:
-            break
-        chosen = ranked.where((F.col("rank") > (k - 1) * q) & (F.col("rank") <= k * q)).select(*METADATA_COLUMNS)
-        result = append_run(catalog, chosen, run_ts)
-        if result.rows == 0:
-            break
-        outputs.append(result.appended.withColumn("run_no", F.lit(k).cast("int")))
-        k += 1
-    return _union(outputs, catalog)
-
-
-def _union(outputs: list[DataFrame], catalog: Catalog) -> DataFrame:
-    if not outputs:
-        return catalog.read().where(F.lit(False)).withColumn("run_no", F.lit(None).cast("long"))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o, allowMissingColumns=True)
-    return out
+    q = most if q is None else q
+    decoded, start, appended = _decoded(source, scan_targets, ranked, most if q else 0), catalog.max_id(), []
+    for k, low in enumerate(range(0, most, q) if q else (), 1):
+        chosen = decoded.where((F.col("rank") > low) & (F.col("rank") <= low + q)).select(*METADATA_COLUMNS)
+        appended.append((k, append_run(catalog, chosen, run_ts).last_id))
+    return _appended_by_run(catalog, start, appended, "int")
+
+
+def _appended_by_run(catalog: Catalog, start: int, runs: list[tuple[int, int]], kind: str) -> DataFrame:
+    """Rows after id ``start`` with the number of the run that appended them, given each run's last id.
+
+    The catalogue is read once, however many runs there were.
+    """
+    last = runs[-1][1] if runs else start
+    ends = F.array(*[F.lit(end).cast("long") for _, end in runs]).cast("array<bigint>")
+    numbers = F.array(*[F.lit(no).cast(kind) for no, _ in runs]).cast(f"array<{'bigint' if kind == 'long' else kind}>")
+    rows = catalog.read().where((F.col("id") > start) & (F.col("id") <= last))
+    return rows.withColumn("run_no", F.get(numbers, F.size(F.filter(ends, lambda end: end < F.col("id")))))
 
 
 # -- resumable runs -----------------------------------------------------------
@@ -287,4 +244,4 @@ def resume_run(catalog: Catalog, manifest_path: str) -> RunResult:
     if batch.count:
         catalog.append(batch.rows, batch.count)
     appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(start + batch.count)))
-    return RunResult(appended, batch.count, batch.sentinels)
+    return RunResult(appended, batch.count, batch.sentinels, start + batch.count)

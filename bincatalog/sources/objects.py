@@ -16,8 +16,9 @@ no zero-byte objects.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,16 @@ from pyspark.sql.utils import AnalysisException
 
 from bincatalog.functions.paths import directory_of, is_scannable_name, rest_of
 from bincatalog.schema import BINARY_FILE_SCHEMA
+from bincatalog.work import materialize
 
 log = logging.getLogger(__name__)
 
-# Chosen sets at most this many rows are broadcast to the scan instead of
-# shuffling the byte-carrying side.  Budgets are checked against it.
-BROADCAST_MAX_ROWS = 200_000
+# Chosen paths that go to the tasks of a scan at a time; a larger choice is fetched in as many blocks.
+INVENTORY_BLOCK = 50_000
+# The same for storage, where the block's files are named one by one.
+STORAGE_BLOCK = 5_000
+# Path ranges per block that the scan is narrowed to.
+BLOCK_RANGES = 16
 # A configured directory list larger than this is refused: it is collected to
 # the driver to build the per-root filters.
 MAX_CONFIGURED_DIRECTORIES = 100_000
@@ -93,15 +98,30 @@ class ObjectSource:
         """Objects of the targets with bytes and ``source_dir``: ``listing`` plus ``content``."""
         raise NotImplementedError
 
-    def fetch(self, chosen: DataFrame, max_rows: int | None, scan_targets: Sequence[ScanTarget]) -> DataFrame:
-        """Rows of ``chosen`` (which has ``path``) joined to their bytes.
+    def fetch(self, chosen: DataFrame, scan_targets: Sequence[ScanTarget]) -> DataFrame:
+        """Rows of ``chosen`` (which has ``path``) joined to their bytes, however many there are.
 
-        ``max_rows`` is a proven upper bound on the size of ``chosen`` (a run
-        budget) or None when unbounded.
+        The bytes stay in the scan's tasks: the choice is sent to them in blocks of bounded size.
         """
         raise NotImplementedError
 
 
+def path_blocks(chosen: DataFrame, size: int) -> Iterator[tuple[DataFrame, list[tuple[str, str]]]]:
+    """``chosen`` in blocks of about ``size`` rows by path, each with the path ranges that hold its rows.
+
+    The ranges leave out the gaps between them, such as other directories.
+    """
+    chosen = materialize(chosen)
+    blocks = max(1, -(-chosen.count() // size))
+    sliced = materialize(chosen.repartitionByRange(blocks * BLOCK_RANGES, "path").withColumn("_slice", F.spark_partition_id()))
+    ranges: dict[int, list[tuple[str, str]]] = {}
+    for r in sliced.groupBy("_slice").agg(F.min("path").alias("low"), F.max("path").alias("high")).collect():
+        ranges.setdefault(r["_slice"] // BLOCK_RANGES, []).append((r["low"], r["high"]))
+    for block, own in sorted(ranges.items()):
+        first = block * BLOCK_RANGES
+        yield sliced.where(F.col("_slice").between(first, first + BLOCK_RANGES - 1)).drop("_slice"), own
+
+
 class InventorySource(ObjectSource):
     """An inventory table with the ``binaryFile`` schema, e.g. an export of a bucket.
 
@@ -143,11 +163,13 @@ class InventorySource(ObjectSource):
     def scanned(self, scan_targets: Sequence[ScanTarget]) -> DataFrame:
         return self._tagged(self.objects, scan_targets).select(*LISTING_COLUMNS, "content")
 
-    def fetch(self, chosen: DataFrame, max_rows: int | None, scan_targets: Sequence[ScanTarget]) -> DataFrame:
-        keys = chosen
-        if max_rows is not None and max_rows <= BROADCAST_MAX_ROWS:
-            keys = F.broadcast(chosen)
-        return self.objects.select("path", "content").join(keys, "path", "inner")
+    def fetch(self, chosen: DataFrame, scan_targets: Sequence[ScanTarget] = ()) -> DataFrame:
+        """Bytes of the chosen paths; row groups outside the blocks' path ranges are not read."""
+        files, frames = self.objects.select("path", "content"), []
+        for block, ranges in path_blocks(chosen, INVENTORY_BLOCK):
+            within = reduce(Column.__or__, [F.col("path").between(low, high) for low, high in ranges])
+            frames.append(files.where(within).join(F.broadcast(block), "path"))
+        return union_directories(frames or [files.where(F.lit(False)).join(chosen, "path")])
 
 
 class StorageSource(ObjectSource):
@@ -200,29 +222,24 @@ class StorageSource(ObjectSource):
     def scanned(self, scan_targets: Sequence[ScanTarget]) -> DataFrame:
         return self._frames(scan_targets, with_content=True)
 
-    def fetch(self, chosen: DataFrame, max_rows: int | None, scan_targets: Sequence[ScanTarget]) -> DataFrame:
-        """Read only the chosen files.
+    def fetch(self, chosen: DataFrame, scan_targets: Sequence[ScanTarget]) -> DataFrame:
+        """Read only the chosen files, which must come from this source's listing.
 
-        With a bounded choice the ``_metadata.file_path`` values are collected
-        (at most ``max_rows``) and filtered in the file index, so no other file
-        is opened.  ``path`` is unescaped while ``_metadata.file_path`` is
-        percent-encoded, so the two are never compared with each other.
+        Each directory is filtered on the ``_metadata.file_path`` values of its own files in a block, so
+        no other file is opened.  ``path`` is unescaped while ``_metadata.file_path`` is percent-encoded,
+        so the two are never compared with each other.
         """
-        if max_rows is None or max_rows > BROADCAST_MAX_ROWS or "_file" not in chosen.columns:
-            raise ValueError("fetching from storage needs a bounded choice made on this source's listing")
-        files = [r["_file"] for r in chosen.select("_file").limit(max_rows + 1).collect()]
-        if len(files) > max_rows:
-            raise ValueError("the chosen set is larger than its declared bound")
         frames = []
-        for t in scan_targets:
-            df = self._read(t)
-            if df is not None and files:
-                frames.append(df.where(F.col("_metadata.file_path").isin(files)).select("path", "content"))
-        if not frames:
-            return chosen.drop("_file").join(self._empty().select("path", "content"), "path", "inner")
-        fetched = union_directories(frames)
-        # The choice is bounded in rows, the bytes are not: broadcast the choice, stream the bytes.
-        return fetched.join(F.broadcast(chosen.drop("_file")), "path", "inner")
+        for block, _ in path_blocks(chosen, STORAGE_BLOCK):
+            files: dict[str, list[str]] = {}
+            for r in block.select("source_dir", "_file").collect():
+                files.setdefault(r["source_dir"], []).append(r["_file"])
+            for t in scan_targets:
+                df = self._read(t) if t.directory in files else None
+                if df is not None:
+                    own = df.where(F.col("_metadata.file_path").isin(files[t.directory])).select("path", "content")
+                    frames.append(own.join(F.broadcast(block.drop("_file")), "path"))
+        return union_directories(frames or [self._empty().select("path", "content").join(chosen.drop("_file"), "path")])
 
 
 def union_directories(frames: Sequence[DataFrame]) -> DataFrame:

@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bincatalog.functions.times import wall_clock
 from bincatalog.operators.extract import with_metadata
+from bincatalog.operators.selection import skip_processed_files
 from bincatalog.schema import BINARY_FILE_SCHEMA
 from bincatalog.sources.catalog import Catalog, number_rows
-from bincatalog.work import materialize
-from bincatalog.sources.objects import BROADCAST_MAX_ROWS, LISTING_COLUMNS, InventorySource, ScanTarget
+from bincatalog.sources.objects import InventorySource, ScanTarget
 
 
 def object_stream(
@@ -112,19 +113,6 @@ def hourly_arrivals(
     return _run(counts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, drain)
 
 
-def _catalogued_in(batch: DataFrame, catalog: Catalog, rows: int) -> DataFrame:
-    """The batch's paths that the catalogue already holds.
-
-    A batch proven small enough is broadcast against the catalogue's paths,
-    so the catalogue is streamed rather than shuffled for every micro-batch.
-    """
-    paths = batch.select("path").distinct()
-    known = catalog.paths().select(F.col("file_path").alias("_known"))
-    if rows <= BROADCAST_MAX_ROWS:
-        return known.join(F.broadcast(paths), known["_known"] == paths["path"], "left_semi")
-    return known.join(paths, known["_known"] == paths["path"], "left_semi")
-
-
 def ingest_stream(
     stream: DataFrame, scan_targets: Sequence[ScanTarget], catalog: Catalog, checkpoint: str, drain: bool = True
 ):
@@ -132,21 +120,15 @@ def ingest_stream(
 
     Each batch skips paths already in the catalogue before appending, so a
     batch replayed after a failure (or an object listed twice) is never
-    catalogued twice.  Ids continue from a cursor read from the catalogue
-    once per start (one writer per catalogue).  ``created_at`` is the time
-    the batch ran.
+    catalogued twice.  Only paths and decoded metadata are shuffled or written
+    to the checkpoint folder, never bytes.  ``created_at`` is the time the
+    batch ran.
     """
     tagged = in_configured_directories(stream, scan_targets)
-    cursor: dict[str, int] = {}
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fixed = materialize(batch.select(*LISTING_COLUMNS, "content").dropDuplicates(["path"]))
-        rows = fixed.count()
-        if rows == 0:
-            return
-        known = _catalogued_in(fixed, catalog, rows)
-        fresh = fixed.join(known, fixed["path"] == known["_known"], "left_anti")
-        m = with_metadata(fresh)
+        fresh = skip_processed_files(batch.select("path").distinct(), catalog.paths())
+        m = with_metadata(InventorySource(batch).fetch(fresh)).dropDuplicates(["file_path"])
         ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         records = m.select(
             "file_path",
@@ -155,13 +137,10 @@ def ingest_stream(
             "architecture",
             "imports",
             "exports",
-            F.lit(ts).cast("timestamp_ntz").alias("created_at"),
+            wall_clock(ts).alias("created_at"),
         )
-        if "next" not in cursor:
-            cursor["next"] = catalog.max_id()
-        numbered = number_rows(records, cursor["next"])
+        numbered = number_rows(records, catalog.max_id())
         if numbered.count:
             catalog.append(numbered.rows, numbered.count)
-            cursor["next"] += numbered.count
 
     return _run(tagged.writeStream.foreachBatch(append), checkpoint, drain)

@@ -12,13 +12,13 @@ from bincatalog.schema import CATALOG_COLUMNS
 from bincatalog.sources.catalog import JdbcCatalog, TableCatalog
 from bincatalog.work import scratch_path
 
-# Made-up catalogue records in the shape hand-typed rows take.
+# Invented for these tests: rows as runs write them and as people type them.
 RECORDS = [
-    ("/path/to/file1.exe", 2048, "PE", "x86", 10, 5),
-    ("/path/to/file2.dll", 4096, "PE", "x64", 15, 8),
-    ("/path/to/file3.sys", 5120, "PE", "x86", 20, 12),
-    ("/path/to/file4.bin", 1024, "binary", "x64", 5, 0),
-    ("/path/to/file5.txt", 256, "text", "N/A", 0, 0),
+    ("s3a://lab/intake/setup_wizard.exe", 733_184, "EXE", "x32", 9, 0),
+    ("s3a://lab/intake/codec_h26x.dll", 91_648, "DLL", "x64", 4, 37),
+    ("D:\\tools\\probe.sys", 18_432, "driver", "arm64", None, 1),
+    ("s3a://lab/intake/readme first.md", 0, "text", None, 0, 0),
+    ("ftp drop/installer (2).msi", 2_110_003, "archive", "", 0, None),
 ]
 RECORD_SCHEMA = "file_path string, size bigint, file_type string, architecture string, imports int, exports int"
 
@@ -50,7 +50,7 @@ def test_replace_switches_contents_in_one_step(spark):
     cat.insert(conform_catalog_schema(records_df(spark)))
     kept = cat.read().where(F.col("size") > 1024)
     cat.replace(kept.select(*CATALOG_COLUMNS).checkpoint())
-    assert sorted(r["size"] for r in cat.read().collect()) == [2048, 4096, 5120]
+    assert sorted(r["size"] for r in cat.read().collect()) == sorted(r[1] for r in RECORDS if r[1] > 1024)
 
 
 def test_contract_diverts_rows_instead_of_truncating(spark):
@@ -78,7 +78,7 @@ def test_bucketed_catalogue_is_not_reshuffled_by_the_anti_join(spark):
     name = f"b_{uuid.uuid4().hex[:10]}"
     cat = TableCatalog(spark, name, scratch_path(spark, name), buckets=4)
     cat.insert(conform_catalog_schema(records_df(spark)))
-    listing = spark.createDataFrame([(p,) for p in ("/path/to/file1.exe", "/new/a.exe", "/new/b.dll")], "path string")
+    listing = spark.createDataFrame([(p,) for p in (RECORDS[0][0], "/new/a.exe", "/new/b.dll")], "path string")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         fresh = skip_processed_files(listing, cat.paths())
@@ -89,7 +89,7 @@ def test_bucketed_catalogue_is_not_reshuffled_by_the_anti_join(spark):
     assert "Bucketed: true" in plan
     assert plan.count("Exchange hashpartitioning") == 1
     cat.replace(cat.read().where(F.col("size") > 1024).checkpoint())
-    assert sorted(r["size"] for r in cat.read().collect()) == [2048, 4096, 5120]
+    assert sorted(r["size"] for r in cat.read().collect()) == sorted(r[1] for r in RECORDS if r[1] > 1024)
     spec = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert spec.get("Num Buckets") == "4"
 

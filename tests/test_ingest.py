@@ -141,13 +141,49 @@ def test_selection_reads_no_bytes_of_unchosen_objects(spark):
             assert "content" not in line
 
 
-def test_a_budget_above_the_broadcast_bound_takes_the_same_files(spark, monkeypatch):
-    import bincatalog.plans.ingest as plans
+def test_a_choice_of_many_blocks_takes_the_same_files(spark, monkeypatch):
+    from bincatalog.sources import objects
 
     source, targets = source_and_targets(spark, "sf0.01")
-    small = fresh_catalog(spark, "sf0.01")
-    want = sorted(tuple(r)[1:7] for r in plans.ingest_files(source, targets, small, 100, T0).appended.collect())
-    monkeypatch.setattr(plans, "BROADCAST_MAX_ROWS", 1)
-    large = fresh_catalog(spark, "sf0.01")
-    got = sorted(tuple(r)[1:7] for r in plans.ingest_files(source, targets, large, 100, T0).appended.collect())
+    want = sorted(tuple(r)[1:7] for r in ingest.ingest_files(source, targets, fresh_catalog(spark, "sf0.01"), 100, T0).appended.collect())
+    monkeypatch.setattr(objects, "INVENTORY_BLOCK", 40)
+    got = sorted(tuple(r)[1:7] for r in ingest.ingest_files(source, targets, fresh_catalog(spark, "sf0.01"), 100, T0).appended.collect())
     assert got == want
+
+
+def test_fetching_reads_only_row_groups_of_chosen_paths(spark, tmp_path):
+    from bincatalog.sources.objects import InventorySource
+
+    rows = [(f"s3a://b/d{i // 100}/f{i % 100:03d}", T0, 4, bytes([i % 250] * 4)) for i in range(300)]
+    table = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+    table.repartitionByRange(6, "path").sortWithinPartitions("path").write.parquet(str(tmp_path / "objects"))
+    source = InventorySource(spark.read.parquet(str(tmp_path / "objects")))
+    chosen = spark.createDataFrame([("s3a://b/d0/f003",), ("s3a://b/d2/f099",)], "path string")
+    fetched = source.fetch(chosen)
+    assert sorted(r["path"] for r in fetched.collect()) == ["s3a://b/d0/f003", "s3a://b/d2/f099"]
+    plan = fetched._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(path,s3a://b/d0/f003)" in plan and "LessThanOrEqual(path,s3a://b/d0/f003)" in plan
+    assert source.fetch(chosen.where("false")).count() == 0
+
+
+def test_appended_times_do_not_depend_on_the_session_time_zone(spark):
+    source, targets = source_and_targets(spark, "sf0.001")
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            appended = ingest.ingest_files(source, targets, fresh_catalog(spark, "sf0.001"), 40, T0).appended
+            assert {r[0] for r in appended.select(F.col("created_at").cast("string")).collect()} == {T0.isoformat(sep=" ")}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_wall_clock_when_clocks_go_back(spark):
+    from bincatalog.functions.times import utc_wall_clock
+
+    moments = spark.sql("select timestamp_micros(v) t from values (1793514600000000), (1793511000000123) as x(v)")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in moments.select(utc_wall_clock(F.col("t")).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2026-11-01 06:30:00", "2026-11-01 05:30:00.000123"]

@@ -22,8 +22,8 @@ def decode(spark, rows):
 
 
 def test_x64_dll_named_exe(spark):
-    out = decode(spark, [("dummy_path.exe", build_pe())])
-    assert out["dummy_path.exe"] == ("DLL", "x64", 0x1000, 1, 1)
+    out = decode(spark, [("library_named_as_program.exe", build_pe())])
+    assert out["library_named_as_program.exe"] == ("DLL", "x64", 0x1000, 1, 1)
 
 
 def test_no_imports_and_no_exports(spark):
@@ -65,7 +65,7 @@ def test_corrupt_inputs_give_the_sentinel(spark):
         ("zm", b"ZM" + good[2:]),
         ("offset", bytes(bad_offset)),
         ("ne", bytes(ne)),
-        ("text", b"valid content"),  # made-up non-PE bytes
+        ("text", b"Dear all, minutes attached."),  # invented text, not a PE
         ("cut", good[: 0x40 + 100]),
     ]
     out = decode(spark, rows)
@@ -123,3 +123,27 @@ def test_fuzzed_bytes_never_fail_and_match_the_plain_decoder(spark, cuts, flips)
     assert len(out) == len(rows)
     for name, b in rows:
         assert (name, *out[name]) == brute_pe.metadata(name, b)
+
+
+def test_extractions_can_be_stacked_and_counted(spark):
+    from pyspark.sql import Observation
+
+    files = spark.createDataFrame([("a", build_pe()), ("b", b"no program"), ("c", None)], SCHEMA)
+    assert extract_metadata(files).unionByName(extract_metadata(files)).count() == 6
+    seen = Observation()
+    assert extract_metadata(files, observation=seen).count() == 3
+    assert seen.get == {"corrupt_files": 2, "files": 3}
+
+
+def test_each_value_on_its_own(spark):
+    from pyspark.sql import functions as F
+
+    from bincatalog.functions import pe
+
+    files = spark.createDataFrame([("a", build_pe()), ("b", build_pe(imports=0, exports=0)), ("c", b"no program")], SCHEMA)
+    content = F.col("content")
+    got = files.select("path", pe.pe_architecture(content), pe.pe_file_type(content), pe.file_size(content), pe.pe_import_count(content), pe.pe_export_count(content))
+    rows = {r[0]: tuple(r)[1:] for r in got.collect()}
+    assert rows["a"] == ("x64", "DLL", 0x1000, 1, 1)
+    assert rows["b"] == ("x64", "DLL", 0x1000, 0, 0)
+    assert rows["c"][:3] == (None, None, 10)

@@ -76,7 +76,7 @@ def test_fetch_broadcasts_the_choice_not_the_bytes(spark, tmp_path):
     source = StorageSource(spark)
     scan = targets(root, ["a", "7"])
     chosen = source.listing(scan).where(F.col("path").endswith(".exe"))
-    fetched = source.fetch(chosen, 10, scan)
+    fetched = source.fetch(chosen, scan)
     assert sorted(r["path"].rsplit("/", 1)[-1] for r in fetched.collect()) == ["x1.exe", "y.exe"]
     import contextlib
     import io
