@@ -16,13 +16,23 @@ from bincatalog.work import scratch_path, ship_by_value
 ship_by_value(__name__)
 
 #: Bytes of text that a task works on at a time (or one row, if that row is longer).
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Module names of what workers keep between tasks.
 STATE = "_worker_state_"
 
 
+#: Bytes of rows that Spark sends to a Python worker at a time (or one row, if that row is longer).
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session hand rows to Python workers in batches bounded by bytes, as texts may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet``."""
+    """``<folder>/<name>.parquet``, to be worked on in bounded batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bincatalog.llm.batches import SLICE_BYTES, read_table, string_bytes, text_column, text_slices
+from bincatalog.llm.batches import read_table, string_bytes, text_column, text_slices
 from bincatalog.work import ship_by_value
 
 ship_by_value(__name__)
@@ -52,7 +52,7 @@ def codewords(count: int) -> np.ndarray:
     """One row of +1 and -1 per language, any two rows far apart."""
     if count <= EXHAUSTIVE:
         splits = [[s >> k & 1 for k in range(count)] for s in range(1, 1 << max(0, count - 1))]
-        return np.array(splits, np.int64).reshape(-1, count).T * 2 - 1
+        return np.array(splits, np.int64).reshape(len(splits), count).T * 2 - 1
     rng, length = np.random.default_rng(count), 15 * math.ceil(math.log2(count))
     draws = [rng.choice([-1, 1], (count, length)) for _ in range(20)]
     return max(draws, key=lambda c: -np.max(c @ c.T - 2 * length * np.eye(count)))
@@ -148,7 +148,7 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         rows = pa.RecordBatch.from_arrays([texts], ["text"])
         out = []
-        for part in text_slices(iter([rows]), "text", SLICE_BYTES):
+        for part in text_slices(iter([rows]), "text"):
             whole = text_column(part, "text")
             known = pc.match_substring_regex(whole, r"\p{L}").to_numpy(zero_copy_only=False) & bool(model.languages)
             best, score = decode(margins(whole, model.weights), model) if model.languages else (np.zeros(len(whole), int), np.zeros(len(whole)))

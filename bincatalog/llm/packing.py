@@ -51,7 +51,7 @@ def cut_documents(documents: DataFrame, tokenizer: str | None = None, size: int
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", keeps="tokenizers"):
             ids, bounds = encoder.encode(text_column(batch, "text"))
             data = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))

@@ -110,7 +110,7 @@ def write_token_table(documents: DataFrame, path: str, tokenizer: str | None = N
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", keeps="tokenizers"):
             ids, bounds = encoder.encode(text_column(batch, "text"))
             ids = np.insert(ids, bounds[1:], end_id)
             ends = bounds[1:] + np.arange(1, batch.num_rows + 1)

@@ -20,7 +20,7 @@ ship_by_value(__name__)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words that a worker remembers before it starts anew, which bounds its memory.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 500_000
 #: Words handed to the tokenizer in one call.
 WORDS_PER_CALL = 64
 #: A special token of the vocabulary. The tokenizer always splits text there, so it can part words.
