@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bincatalog.llm.batches import read_table
+from bincatalog.llm.batches import bound_batches, read_table
 from bincatalog.llm.decontamination import contaminated_documents
 from bincatalog.llm.language import UNDETERMINED, held_out, language_of, train_language_model
 from bincatalog.llm.line_chunks import remove_repeated_passages
@@ -20,6 +20,7 @@ from bincatalog.work import scratch_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: without letters, or between two languages."""
+    bound_batches(spark)
     model = train_language_model(docs.where(~held_out("doc_id")))
     found = language_of("text", model)
     return docs.select(F.struct("*").alias("row"), found.alias("found")).where((F.col("found.lang") != UNDETERMINED) & ~F.col("found.ambiguous")).select("row.*")
@@ -27,24 +28,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents that held nothing else."""
+    bound_batches(spark)
     cleaned = remove_repeated_passages(docs).where(F.trim("text") != "")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    bound_batches(spark)
     kept = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
+    bound_batches(spark)
     leaks = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents that are left into sequences of 4096 tokens."""
+    bound_batches(spark)
     return pack_documents(docs)
 
 
