@@ -43,6 +43,10 @@ def catalog_as_of(
     return audit.catalog_as_of(tables.catalog_rows(spark, folder), as_of, scratch_path(spark, "catalog-as-of"))
 
 
+def ingest_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.ingest_run_history(tables.catalog_rows(spark, folder))
+
+
 def lookup_catalogued_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each supplied record's path is catalogued, and how."""
     return audit.lookup_catalogued_files(tables.manual_records(spark, folder), tables.catalog_rows(spark, folder))
@@ -138,3 +142,16 @@ SELECT file_path, size,
 FROM manual_records
 WHERE file_path IS NULL OR size IS NULL OR size NOT BETWEEN -2147483648 AND 2147483647
 """
+
+INGEST_RUN_HISTORY_SQL = """
+WITH gaps AS (
+  SELECT *, coalesce(created_at > lag(created_at) OVER (ORDER BY created_at) + INTERVAL 1 HOUR, true) AS begins
+  FROM file_catalog WHERE created_at IS NOT NULL
+),
+numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (ORDER BY created_at) AS run_no FROM gaps)
+SELECT CAST(run_no AS BIGINT) AS run_no, min(created_at) AS started, max(created_at) AS ended, count(*) AS rows,
+       count(DISTINCT file_path) AS paths,
+       count(*) FILTER (WHERE file_type IS NULL AND architecture IS NULL AND size = 0 AND imports = 0 AND exports = 0) AS corrupt,
+       CAST(sum(size) AS BIGINT) AS bytes
+FROM numbered GROUP BY run_no
+"""

@@ -63,6 +63,18 @@ def cluster_files_by_header_profile(spark: SparkSession, folder: str) -> DataFra
     return corpus.cluster_files_by_header_profile(tables.objects(spark, folder))
 
 
+def imported_module_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus.imported_module_usage(tables.objects(spark, folder))
+
+
+def import_hash_families(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus.import_hash_families(tables.objects(spark, folder))
+
+
+def section_entropy_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus.section_entropy_profile(tables.objects(spark, folder))
+
+
 # SQL (DuckDB over the tables as views) stating what each job returns; tests compare the jobs with it.
 _SCANNABLE = """
 WITH cfg AS (SELECT DISTINCT bucket, directory FROM scan_dirs),

@@ -8,15 +8,17 @@ inventory) as DataFrames.  Repairs rewrite the catalogue through
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bincatalog.functions.times import utc_wall_clock, wall_clock
 from bincatalog.operators.extract import with_metadata
+from bincatalog.operators.selection import skip_processed_files
 from bincatalog.schema import ARCHITECTURES, CATALOG_COLUMNS, FILE_TYPES, RECORD_COLUMNS, VALUE_COLUMNS
 from bincatalog.sources.catalog import Catalog, with_ids
-from bincatalog.sources.objects import InventorySource
+from bincatalog.sources.objects import InventorySource, ScanTarget
 from bincatalog.work import materialize
 
 
@@ -107,6 +109,29 @@ def catalog_growth_by_month(catalog: DataFrame) -> DataFrame:
     return monthly.select("month", "rows", "distinct_paths", F.sum("rows").over(w).alias("cumulative_rows"))
 
 
+def ingest_run_history(catalog: DataFrame) -> DataFrame:
+    """Past ingest runs, told apart by more than an hour without an insert; rows without a time are left out.
+
+    Times within one clock hour are never that far apart, so rows are first summed up by hour, and only one
+    row per hour is put in order.
+    """
+    timed = catalog.where(F.col("created_at").isNotNull()).withColumns({"day": F.to_date("created_at"), "hour": F.hour("created_at")})
+    hours = timed.groupBy("day", "hour").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    in_order = Window.orderBy("day", "hour")
+    pause = F.col("first") > F.lag("last").over(in_order) + F.expr("INTERVAL 1 HOUR")
+    begins = hours.select("day", "hour", F.coalesce(pause, F.lit(True)).cast("long").alias("begins"))
+    runs = begins.select("day", "hour", F.sum("begins").over(in_order).alias("run_no"))
+    corrupt = F.col("file_type").isNull() & F.col("architecture").isNull() & (F.col("size") == 0) & (F.col("imports") == 0) & (F.col("exports") == 0)
+    return timed.join(runs, ["day", "hour"]).groupBy("run_no").agg(
+        F.min("created_at").alias("started"),
+        F.max("created_at").alias("ended"),
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("file_path").alias("paths"),
+        F.count(F.when(corrupt, 1)).alias("corrupt"),
+        F.sum(F.col("size").cast("long")).alias("bytes"),
+    )
+
+
 def catalog_as_of(catalog: DataFrame, as_of: dt.datetime, folder: str) -> DataFrame:
     """Write the catalogue as it stood at ``as_of`` to a Parquet folder and read it back.
 
@@ -189,6 +214,30 @@ def recatalog_changed_files(catalog: Catalog, objects: DataFrame, run_ts: dt.dat
     return catalog.read()
 
 
+def sync_catalog_with_bucket(catalog: Catalog, objects: DataFrame, scan_targets: Sequence[ScanTarget], run_ts: dt.datetime) -> DataFrame:
+    """Make the catalogue mirror the bucket, each path once, and report what happened to every path.
+
+    New files of the configured directories are added, and catalogued files that were overwritten are
+    extracted again, both with time ``run_ts``; no other file's bytes are read. Rows of vanished files go.
+    Any other path keeps its earliest row. Readers see the old table or the new one.
+    """
+    current = materialize(catalog.read())
+    stored = objects.where(F.col("path").isNotNull()).groupBy("path").agg(utc_wall_clock(F.max("modificationTime")).alias("written"))
+    known = current.groupBy("file_path").agg(F.min("created_at").alias("oldest"))
+    action = F.when(F.col("path").isNull(), "removed").when(F.col("oldest") < F.col("written"), "refreshed").otherwise("kept")
+    old = known.join(stored, F.col("file_path") == F.col("path"), "left").select("file_path", action.alias("action"))
+    source = InventorySource(objects)
+    new = skip_processed_files(source.listing(scan_targets), current).select(F.col("path").alias("file_path"), F.lit("added").alias("action")).distinct()
+    actions = materialize(old.unionByName(new))
+
+    wanted = actions.where(F.col("action").isin("added", "refreshed")).select(F.col("file_path").alias("path"))
+    fresh = with_metadata(source.fetch(wanted)).dropDuplicates(["file_path"]).withColumn("created_at", wall_clock(run_ts))
+    numbered = with_ids(fresh.withColumn("size", F.col("size").cast("int")).select(*RECORD_COLUMNS), current.agg(F.max("id")).collect()[0][0] or 0)
+    kept = earliest_row_per_path(current).join(actions.where(F.col("action") == "kept"), "file_path", "left_semi")
+    catalog.replace(kept.select(*CATALOG_COLUMNS).unionByName(numbered.select(*CATALOG_COLUMNS)))
+    return actions.join(catalog.read(), "file_path", "left").select("file_path", "action", "file_type", "architecture", "size", "imports", "exports")
+
+
 def _update_in_place(catalog: Catalog, current: DataFrame, updates: DataFrame, cols: list[str]) -> None:
     """Replace ``cols`` of the rows whose id appears in ``updates``; everything else unchanged."""
     u = updates.select(F.col("id").alias("_uid"), *[F.col(c).alias(f"_u_{c}") for c in cols])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bincatalog.functions.paths import directory_of, extension_of, name_of, rest_of
 from bincatalog.functions.pe import corrupt_reason, file_type_of_characteristics, pe_counts_from_header, pe_info
+from bincatalog.functions.pe_tables import pe_import_hash, pe_imported_modules, pe_sections
 from bincatalog.functions.times import utc_wall_clock
 from bincatalog.operators.extract import with_metadata
 from bincatalog.operators.selection import quota, top_per_group
@@ -198,12 +199,14 @@ def validate_scan_config(source: ObjectSource, scan_dirs: DataFrame) -> DataFram
 
 def unscanned_objects(objects: DataFrame, scan_targets: Sequence[ScanTarget]) -> DataFrame:
     """Objects no ingest run will ever see, with the first reason: unconfigured, nested, hidden, empty."""
-    roots = sorted({t.root for t in scan_targets})
+    directories: dict[str, list[str]] = {}
+    for t in scan_targets:
+        directories.setdefault(t.root, []).append(t.directory)
+    roots = sorted(directories)
     d = F.coalesce(*[directory_of(F.col("path"), F.lit(r)) for r in roots])
     rest = F.coalesce(*[rest_of(F.col("path"), F.lit(r)) for r in roots])
-    pairs = F.array(*[F.lit(f"{t.root}\u0000{t.directory}") for t in scan_targets])
     root_of = F.coalesce(*[F.when(F.col("path").startswith(r + "/"), F.lit(r)) for r in roots])
-    is_configured = F.array_contains(pairs, F.concat(root_of, F.lit("\u0000"), d))
+    is_configured = F.coalesce(*[F.when(root_of == r, d.isin(directories[r])) for r in roots])
     name = name_of(F.col("path"))
     reason = (
         F.when(~F.coalesce(is_configured, F.lit(False)), "unconfigured")
@@ -341,3 +344,40 @@ def directory_arrivals_by_month(source: ObjectSource, scan_targets: Sequence[Sca
     return listing.groupBy("source_dir", F.trunc(F.to_date(utc_wall_clock(F.col("modificationTime"))), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
     )
+
+
+def _valid_images(objects: DataFrame) -> DataFrame:
+    """``path``, ``content`` and decoded header of the valid PE files."""
+    header = objects.select("path", "content", pe_info(F.col("content"), tables=False).alias("header"))
+    return header.where(F.col("header.valid"))
+
+
+def _usage(rows: DataFrame, key: str) -> DataFrame:
+    """Files, distinct contents and lowest path for each value of ``key``."""
+    return rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("files"), F.countDistinct("sha256").alias("distinct_contents"), F.min("path").alias("first_path")
+    )
+
+
+def imported_module_usage(objects: DataFrame) -> DataFrame:
+    """Every imported module (lower case) with the files and distinct contents that import it."""
+    modules = pe_imported_modules(F.col("content"), F.col("header"))
+    found = _valid_images(objects).select("path", F.sha2("content", 256).alias("sha256"), modules.alias("modules"))
+    return _usage(found.select("path", "sha256", F.explode("modules").alias("module")), "module")
+
+
+def import_hash_families(objects: DataFrame) -> DataFrame:
+    """Different binaries that import the same functions in the same order.
+
+    Only hashes and paths are shuffled. Files without imports belong to no family.
+    """
+    hashed = _valid_images(objects).select(
+        "path", F.sha2("content", 256).alias("sha256"), pe_import_hash(F.col("content"), F.col("header")).alias("import_hash")
+    )
+    return _usage(hashed.where(F.col("import_hash").isNotNull()), "import_hash").where(F.col("distinct_contents") > 1)
+
+
+def section_entropy_profile(objects: DataFrame) -> DataFrame:
+    """Every section of each valid PE file with its entropy: packed or encrypted code comes close to 8 bits per byte."""
+    sections = pe_sections(F.col("content"), F.col("header"))
+    return _valid_images(objects).select("path", sections.alias("sections")).select("path", F.inline("sections"))

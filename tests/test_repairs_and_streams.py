@@ -14,7 +14,7 @@ from bincatalog.jobs import streams as stream_jobs
 from bincatalog.plans import audit
 from bincatalog.sources import tables
 from bincatalog.sources.catalog import TableCatalog
-from bincatalog.sources.objects import configured_directories
+from bincatalog.sources.objects import InventorySource, configured_directories
 from bincatalog.streaming import arrivals
 from bincatalog.work import scratch_path
 
@@ -50,6 +50,34 @@ def test_dedupe_keeps_the_earliest_row_and_is_idempotent(spark):
     assert {tuple(r) for r in audit.dedupe_catalog(cat).collect()} == once
 
 
+def test_sync_mirrors_the_bucket_and_reports_each_path(spark):
+    cat, objects = staged(spark), tables.objects(spark, data_dir(FOLDER))
+    scan = configured_directories(tables.scan_dirs(spark, data_dir(FOLDER)))
+    before, fresh = {}, fresh_by_path(spark)
+    for r in cat.read().collect():
+        before.setdefault(r["file_path"], []).append(r)
+    listed = {r["path"] for r in InventorySource(objects).listing(scan).collect()}
+    want = {}
+    for path in before.keys() | listed:
+        rows, times = before.get(path, []), [r["created_at"] for r in before.get(path, []) if r["created_at"]]
+        if rows and path not in fresh:
+            want[path] = ("removed", None, None, None, None, None)
+            continue
+        m = fresh[path][0]
+        written = fresh[path][2].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if rows and not any(t < written for t in times):
+            first = min(rows, key=lambda r: r["id"])
+            want[path] = ("kept", *[first[c] for c in ("file_type", "architecture", "size", "imports", "exports")])
+        else:
+            want[path] = ("refreshed" if rows else "added", m[1], m[2], m[3], m[4], m[5])
+    report = audit.sync_catalog_with_bucket(cat, objects, scan, T0).collect()
+    assert {r[0]: tuple(r[1:]) for r in report} == want and len(report) == len(want)
+    held = [r["file_path"] for r in cat.read().collect()]
+    assert sorted(held) == sorted(p for p, w in want.items() if w[0] != "removed")
+    again = audit.sync_catalog_with_bucket(cat, objects.where(F.col("modificationTime") < F.lit("2026-12-01")), scan, T0)
+    assert {r["action"] for r in again.collect()} <= {"kept", "removed"}
+
+
 def test_refresh_and_retry_update_in_place(spark):
     cat = staged(spark)
     before = {r["id"]: r.asDict() for r in cat.read().collect()}

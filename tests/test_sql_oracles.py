@@ -22,6 +22,7 @@ CASES = [
     (catalog.modified_since_catalogued, catalog.MODIFIED_SINCE_CATALOGUED_SQL),
     (catalog.catalog_growth_by_month, catalog.CATALOG_GROWTH_BY_MONTH_SQL),
     (catalog.catalog_as_of, catalog.CATALOG_AS_OF_SQL),
+    (catalog.ingest_run_history, catalog.INGEST_RUN_HISTORY_SQL),
     (catalog.lookup_catalogued_files, catalog.LOOKUP_CATALOGUED_FILES_SQL),
     (catalog.conform_catalog_schema, catalog.CONFORM_CATALOG_SCHEMA_SQL),
     (catalog.quarantine_invalid_records, catalog.QUARANTINE_INVALID_RECORDS_SQL),
