@@ -11,11 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many rows per group, Spark applies the limit inside each input
-# partition before the shuffle (``WindowGroupLimit``), so a hot group never
-# reaches one task whole.
-GROUP_LIMIT_THRESHOLD = 1000
-# Above it, each group is first split into this many salted sub-groups.
+# A limit per group is first applied to this many parts of each group, then to what they leave.
 SALT_BUCKETS = 64
 
 
@@ -54,17 +50,16 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (ties must be broken by ``order``).
 
-    Skew-safe: small ``k`` lets Spark pre-limit every partition; large ``k``
-    pre-limits salted sub-groups first, so no task ever holds a whole group.
+    Skew-safe at every ``k``: salted parts of each group are limited first, so
+    no task ever holds a whole group.
     """
     if k <= 0:
         return df.withColumn(rank_col, F.lit(None).cast("int")).where(F.lit(False))
     groups = [F.col(c) for c in group_cols]
-    if k > GROUP_LIMIT_THRESHOLD:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SALT_BUCKETS))
-        salted = df.withColumn("_salt", salt)
-        w_salt = Window.partitionBy(*groups, F.col("_salt")).orderBy(*order)
-        df = salted.withColumn("_r", F.row_number().over(w_salt)).where(F.col("_r") <= k).drop("_r", "_salt")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SALT_BUCKETS))
+    salted = df.withColumn("_salt", salt)
+    w_salt = Window.partitionBy(*groups, F.col("_salt")).orderBy(*order)
+    df = salted.withColumn("_r", F.row_number().over(w_salt)).where(F.col("_r") <= k).drop("_r", "_salt")
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from bincatalog.operators.selection import GROUP_LIMIT_THRESHOLD, rank_within_groups, top_per_group
+from bincatalog.operators.selection import rank_within_groups, top_per_group
 
 
 def skewed(spark):
@@ -29,6 +29,6 @@ def test_rank_within_groups_matches_a_plain_rank(spark):
 def test_top_per_group_small_and_salted_large_limits(spark):
     df, rows = skewed(spark)
     want = brute_ranks(rows)
-    for k in (5, GROUP_LIMIT_THRESHOLD + 500):
+    for k in (5, 1500):
         got = {(r["source_dir"], r["path"]): r["rank"] for r in top_per_group(df, ["source_dir"], [F.col("path").asc()], k).collect()}
         assert got == {key: r for key, r in want.items() if r <= k}
