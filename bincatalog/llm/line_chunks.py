@@ -2,21 +2,25 @@
 
 A rolling hash over the hashes of neighbouring lines decides where a chunk ends, so the same passage is
 cut alike wherever it stands in a document, whatever comes before it. A line as long as a passage is a
-chunk of its own. Chunks that occur more than once, and are equal byte by byte, stay where they come
-first and are removed elsewhere, if side by side they make up a passage.
+chunk of its own. At the edges of a passage a chunk may also hold lines that differ, so every two
+neighbouring lines with words are compared too: they carry a match to the passage's first and last line,
+and find passages that are too short to hold a whole chunk. Chunks and pairs that occur more than once, and
+are equal byte by byte, stay where they come first and are removed elsewhere, if side by side they make
+up a passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bincatalog.llm.batches import read_table, text_column, text_slices
-from bincatalog.work import materialize, ship_by_value
+from bincatalog.llm.batches import read_table, stored, text_column, text_slices
+from bincatalog.work import ship_by_value
 
 ship_by_value(__name__)
 
@@ -42,8 +46,14 @@ def chunk_lines(lines: list[str], passage_words: int = PASSAGE_WORDS) -> list[tu
     return chunks
 
 
+def line_pairs(lines: list[str]) -> list[tuple[int, int]]:
+    """First line and number of lines of every two neighbouring lines with words, with the blank lines between them."""
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    return [(a, b + 1 - a) for a, b in pairwise(filled)]
+
+
 def cut_passages(text: str, repeated: list[dict[str, int]], passage_words: int = PASSAGE_WORDS) -> str:
-    """The text without its runs of repeated chunks that make up a passage."""
+    """The text without its runs of repeated lines that make up a passage."""
     lines = text.split("\n")
     keep, run = [True] * len(lines), []
     marked = {i for c in repeated for i in range(c["first"], c["first"] + c["lines"])}
@@ -60,14 +70,14 @@ def cut_passages(text: str, repeated: list[dict[str, int]], passage_words: int =
 
 
 def _chunks(documents: DataFrame) -> DataFrame:
-    """``doc_id, first, lines, hash`` of every chunk."""
+    """``doc_id, first, lines, hash`` of every chunk, and of every pair of lines that is no chunk."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), text_column(batch, "text").to_pylist(), strict=True):
                 lines = text.split("\n")
-                for first, n in chunk_lines(lines):
+                for first, n in sorted({*chunk_lines(lines), *line_pairs(lines)}):
                     digest = xxhash.xxh3_64_intdigest("\n".join(lines[first : first + n]))
                     rows.append((doc, first, n, digest - (1 << 64) if digest >> 63 else digest))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["doc_id", "first", "lines", "hash"])
@@ -77,10 +87,10 @@ def _chunks(documents: DataFrame) -> DataFrame:
 
 def _without_repeats(documents: DataFrame) -> DataFrame:
     """``row`` (the document as a struct), and ``text`` without repeated passages."""
-    chunks = materialize(_chunks(documents))
+    chunks = stored(_chunks(documents), "line-chunks")
     place = F.struct("doc_id", "first")
     repeated = chunks.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    marked = materialize(chunks.join(repeated.select("hash", "kept"), "hash").withColumn("copy", place != F.col("kept")).drop("kept"))
+    marked = stored(chunks.join(repeated.select("hash", "kept"), "hash").withColumn("copy", place != F.col("kept")).drop("kept"), "repeated-chunks")
 
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
 
@@ -103,7 +113,7 @@ def _without_repeats(documents: DataFrame) -> DataFrame:
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """The same rows and columns, with ``text`` cut where it repeats a passage of an earlier document.
 
-    The first occurrence by ``doc_id`` and line stays. A text that held nothing else becomes empty; NULL
+    The first occurrence of each line by ``doc_id`` and place stays. A text that held nothing else becomes empty; NULL
     stays NULL. Rows that share a ``doc_id`` count as one document. Other columns are kept as they are,
     whatever their names.
     """

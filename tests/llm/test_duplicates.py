@@ -116,6 +116,21 @@ def test_repeated_passages_stay_once(make_documents, odd_texts):
     assert remove_repeated_passages(documents.where("false")).count() == 0
 
 
+def test_short_passages_between_differing_lines_are_removed(make_documents):
+    rng = random.Random(12)
+    texts, want = [], []
+    for n in (2, 3) * 20:
+        passage = [words(rng, 30) for _ in range(n)]
+        if n == 3 and len(texts) % 4:
+            passage.insert(1, "")
+        for copy in range(3):
+            before, after = words(rng, 6), words(rng, 6)
+            texts.append("\n".join([before, *passage, after]))
+            want.append(f"{before}\n{after}" if copy else texts[-1])
+    got = {r.doc_id: r.text for r in remove_repeated_passages(make_documents(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_tiles_find_reordered_passages():
     item = words(random.Random(3), 30).split()
     text = ["x", *item[20:], "y", "z", *item[:20], "x"]
