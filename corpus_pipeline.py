@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bincatalog.llm.batches import bound_batches, read_table
+from bincatalog.llm.batches import bound_batches, read_table, stored
 from bincatalog.llm.decontamination import contaminated_documents
 from bincatalog.llm.language import UNDETERMINED, held_out, language_of, train_language_model
 from bincatalog.llm.line_chunks import remove_repeated_passages
@@ -18,6 +18,14 @@ from bincatalog.llm.packing import pack_documents
 from bincatalog.work import scratch_path
 
 
+def _rows_with_keys(docs: DataFrame) -> DataFrame:
+    """``key, row``: every row as a struct with a number of its own, as ids may repeat or be NULL.
+
+    The rows are stored, so the numbers stay the same however often they are read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: without letters, or between two languages."""
     bound_batches(spark)
@@ -34,17 +42,26 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep exactly one row of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id are told apart, so of a document that was loaded twice one row stays. A row
+    without an id stays if no row of its group has one.
+    """
     bound_batches(spark)
-    kept = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = _rows_with_keys(docs)
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))
+    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item."""
+    """Drop documents that hold most of a benchmark item; each row is judged by its own text, whatever its id."""
     bound_batches(spark)
-    leaks = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _rows_with_keys(docs)
+    leaks = contaminated_documents(rows.select(F.col("key").alias("doc_id"), "row.text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
