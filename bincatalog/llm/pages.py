@@ -1,7 +1,7 @@
 """The main text of web pages, by paths that the pages of a host agree on.
 
-Each page scores its containers by the running text in them and votes for the best one, named by its
-path of tags and classes without numbers. Spark counts the votes per host. Each page's text is then taken
+Each page scores its containers by the running text in them, widens the best one to the whole article
+around it, and votes for the result, named by its path of tags and classes without numbers. Spark counts the votes per host. Each page's text is then taken
 from the containers on its host's winning path, so a page with little text of its own, or a long
 comment section, is read like its siblings. A page without that path is read by its own best container.
 """
@@ -40,6 +40,12 @@ BEFORE_NAMES = frozenset("article blog bottom entry global left main page post r
 ALWAYS_READ = frozenset("html body main article".split())
 #: End tags that an opening tag implies.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that hold a whole article by their meaning.
+WHOLE = frozenset({"article", "main"})
+#: Characters of a block outside links that make it running text.
+RUNNING = 40
+#: Beside the text directly in a page's body stand small prints too, so there it takes this share of the text found.
+BODY_SHARE = 0.1
 #: Innermost elements that make up a path.
 PATH_LABELS = 12
 
@@ -53,6 +59,7 @@ class Element:
     path: tuple[str, ...]
     beside: bool
     chosen: bool
+    parent: Element | None = None
 
 
 def opened(tag: str, attributes: str, parent: Element, path: str | None) -> Element:
@@ -65,13 +72,14 @@ def opened(tag: str, attributes: str, parent: Element, path: str | None) -> Elem
             parts = re.split(r"[-_]+", name)
             beside = beside or parts[0] in BESIDE_NAMES or (parts[0] in BEFORE_NAMES and parts[-1] in BESIDE_NAMES)
     here = (*parent.path, ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in classes)]))[-PATH_LABELS:]
-    return Element(tag, here, beside, parent.chosen or (path is not None and "/".join(here) == path))
+    return Element(tag, here, beside, parent.chosen or (path is not None and "/".join(here) == path), parent)
 
 
-def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element]]:
+def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element, bool]]:
     """The text blocks of a page in order, without what stands beside the text.
 
-    Each comes with the number of its characters outside links and the innermost container around it.
+    Each comes with the number of its characters outside links, the innermost container around it, and
+    whether it is a headline.
     White space is one space and character references are decoded.
     """
     root = Element("page", ("page",), False, path == "page")
@@ -83,7 +91,7 @@ def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element]]
             text = " ".join(unescape("".join(pieces)).split())
             if text:
                 around = next((e for e in reversed(stack) if e.tag in CONTAINERS), root)
-                found.append((text, len(text) - min(linked, len(text)), around))
+                found.append((text, len(text) - min(linked, len(text)), around, stack[-1].tag == "h1"))
             pieces.clear()
         linked = 0
 
@@ -135,22 +143,62 @@ def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element]]
     return found
 
 
-def best_path(found: list[tuple[str, int, Element]]) -> str | None:
-    """The path whose containers have most running text; a container counts half of what its children have."""
+def whole_article(found: list[tuple[str, int, Element, bool]], best: Element) -> Element:
+    """The container around ``best`` that holds the whole article.
+
+    That is the outermost article or main element. Without one, it is the outermost container that adds a
+    headline or running text to what the containers on the path of ``best`` hold.
+    """
+    around = [best]
+    while (parent := around[-1].parent) is not None:
+        around.append(parent)
+    if marked := [e for e in around if e.tag in WHOLE]:
+        return marked[-1]
+    # For each element: how far up it meets the elements around ``best``; 0 if it lies on the same path.
+    level = {id(e): k for k, e in enumerate(around)}
+    inside, headline, running, most = 0, [False] * len(around), [0] * len(around), [0] * len(around)
+    for _, n, element, is_headline in found:
+        below = []
+        while id(element) not in level and element.path != best.path:
+            below.append(id(element))
+            element = element.parent
+        k = level.get(id(element), 0)
+        level.update(dict.fromkeys(below, k))
+        if k:
+            headline[k] |= is_headline
+            running[k] += n if n >= RUNNING else 0
+            most[k] = max(most[k], n)
+        else:
+            inside += n
+    wide = 0
+    for k in range(1, len(around)):
+        least = BODY_SHARE * inside if around[k].tag in ("body", "html", "page") else 0
+        if headline[k] or (most[k] >= RUNNING and running[k] >= least):
+            wide = k
+    return around[wide]
+
+
+def best_path(found: list[tuple[str, int, Element, bool]]) -> str | None:
+    """The path of the whole article around the containers with most running text.
+
+    A container counts half of what its children have.
+    """
     scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for _, running, around in found:
-        scores[around.path] += running
-        scores[around.path[:-1]] += running / 2
-    scores.pop((), None)
-    return "/".join(max(scores, key=lambda p: (scores[p], p))) if scores else None
+    named: dict[tuple[str, ...], Element] = {}
+    for _, running, around, _ in found:
+        for element, share in ((around, 1), (around.parent, 0.5)):
+            if element is not None:
+                scores[element.path] += running * share
+                named.setdefault(element.path, element)
+    return "/".join(whole_article(found, named[max(scores, key=lambda p: (scores[p], p))]).path) if scores else None
 
 
 def main_text(html: str, path: str | None) -> str:
     """Blocks of the containers on ``path``, or on the page's own best path, joined by empty lines."""
     found = blocks(html, path)
-    if found and not any(e.chosen for _, _, e in found):
+    if found and not any(e.chosen for _, _, e, _ in found):
         found = blocks(html, best_path(found))
-    return "\n\n".join(text for text, _, e in found if e.chosen)
+    return "\n\n".join(text for text, _, e, _ in found if e.chosen)
 
 
 def _host(url: str) -> F.Column:
