@@ -31,10 +31,15 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
 )
 KINDS = [kind for kind, *_ in PATTERNS] + ["guess"]
+#: A credential word and its value: up to the closing quote if it is quoted, else up to white space or a markup tag.
 CONTEXT = re.compile(
-    r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)|pwd|secret|credentials?|api[ _-]?key|access[ _-]?key|private[ _-]?key|auth[ _-]?token|token|bearer)["']?\s{0,4}(?:[:=]|->|\bis\b|\bwas\b|(?<=bearer)\s)\s{0,4}["'`]?([^\s"'`<>,;]+)""",
+    r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)|pwd|secret|credentials?|api[ _-]?key|access[ _-]?key|private[ _-]?key|auth[ _-]?token|token|bearer)["']?"""
+    r"""(?:\s{0,4}[^\S\r\n]*+(?:[:=]|->|\bis\b|\bwas\b)|(?<=bearer)\s)\s{0,4}[^\S\r\n]*+"""
+    r"""(?:(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote)(?!\w))[^\\\r\n]){1,10000}+)(?P=quote)|["'`]?(?P<plain>(?:(?!</?[a-z][^\s<>]*>)\S)+))""",
     re.I | re.A,
 )
+#: What may follow an unquoted value in a sentence or a list.
+AFTER_VALUE = ".,;:!?)]}>\"'`"
 #: Values that need at least ten to this power of guesses are secrets.
 HARD_TO_GUESS = 10.0
 SHORTEST = 8
@@ -121,7 +126,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int, float | None]]:
     """``(kind, start, end, guesses)`` by start, then kind; offsets are in code points.
 
     ``guesses`` (log10) is there for values in credential contexts. A value that a pattern has found
-    already is not reported again as ``guess``.
+    whole is not reported again as ``guess``.
     """
     spans = []
     for kind, pattern, group, least in PATTERNS:
@@ -131,9 +136,11 @@ def secret_spans(text: str) -> list[tuple[str, int, int, float | None]]:
     covered = sorted((start, end) for _, start, end, _ in spans)
     reach = list(accumulate((end for _, end in covered), max))
     for m in CONTEXT.finditer(text):
-        start, value = m.start(1), m[1].rstrip(".!?:)")
+        group = "quoted" if m["quote"] else "plain"
+        start, value = m.start(group), m[group] if m["quote"] else m[group].rstrip(AFTER_VALUE)
         end = start + len(value)
-        if len(value) >= SHORTEST and not ((k := bisect_left(covered, (end,))) and reach[k - 1] > start) and (cost := guesses(value)) >= HARD_TO_GUESS:
+        found = (k := bisect_left(covered, (start + 1,))) and reach[k - 1] >= end
+        if len(value) >= SHORTEST and not found and (cost := guesses(value)) >= HARD_TO_GUESS:
             spans.append(("guess", start, end, cost))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
