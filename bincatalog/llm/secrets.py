@@ -5,6 +5,9 @@ a credential word ("the passphrase is ...", "pwd: ...") is judged by how many gu
 knows people's habits would need: the value is cut into common words, dates, repeats, keyboard walks and
 brute-force characters so that the product of their guesses is least. Only values that stay expensive
 are reported, so placeholders such as "password1" or "qwerty2020" are not.
+
+The words are those of the scanned texts, by frequency, besides a short list of common ones. So ordinary
+sentences such as "the password is required" hold no secret, in any language of the texts.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
 import pyarrow as pa
@@ -53,8 +57,25 @@ COMMON_WORDS = (
     "happy lucky blue green red black white silver gold star moon fire water earth house family friend forever baby girl boy king queen prince "
     "january february march april may june july august september october november december monday friday sunday correct battery staple"
 ).split()
-WORD_COST = {word: math.log10(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: Words that often follow a credential word in a sentence.
+SENTENCE_WORDS = (
+    "required incorrect invalid correct expired changed missing optional encrypted protected stored generated accepted rejected disabled enabled "
+    "different something everything nothing probably actually usually already available important necessary recommended sensitive insensitive case "
+    "mandatory unknown forgotten compromised published requested returned received created provided supplied specified configured validated verified "
+    "confirmed refreshed revoked randomly automatically correctly currently temporarily permanently written included contained displayed transmitted "
+    "simplicity patience practice persistence consistency preparation happiness knowledge education experience communication honesty discipline "
+    "dedication hard work understanding listening curiosity confidence kindness moderation between together yesterday tomorrow impossible difficult "
+    "essential confidential revealed discovered keeping finally hidden somewhere supposed considered determined associated therefore well non self "
+    "known long short strong weak wrong right based only never always still being empty blank valid secure insecure leaked shared stolen unique"
+).split()
+WORD_COST = {word: math.log10(rank + 2) for rank, word in reversed([*enumerate([*COMMON_WORDS, *SENTENCE_WORDS])])}
+#: Words of the texts that are told from chance: of this many letters and in this many documents at least.
+WORD = re.compile(r"(?<!\w)[^\W\d_]+(?:[-'’][^\W\d_]+)*(?!\w)")
+WORD_LETTERS, LONGEST_WORD = 5, 24
+WORD_DOCUMENTS = 5
+#: The most frequent words that are kept, and the words that a task counts at a time.
+KNOWN_WORDS = 50_000
+COUNTED_WORDS = 200_000
 LEET = str.maketrans("013457@$!", "oieastasi")
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:0?[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d)")
@@ -83,8 +104,8 @@ def character_cost(c: str) -> float:
     return 1.0 if c.isdigit() else math.log10(26) if c.isascii() and c.isalpha() else math.log10(33) if c.isascii() else 2.0
 
 
-def guesses(value: str) -> float:
-    """log10 of the guesses for the cheapest cut of a value into segments.
+def guesses(value: str, words: Mapping[str, float] = WORD_COST) -> float:
+    """log10 of the guesses for the cheapest cut of a value into segments; ``words`` has those of known words.
 
     ``best[i]`` is the least cost of the first i characters. Each segment costs its guesses and a choice
     of kind. Repeats and keyboard walks start where their run starts, so the work is linear in the length.
@@ -104,7 +125,7 @@ def guesses(value: str) -> float:
         costs = [brute[end]]
         for size in range(3, min(LONGEST_WORD, end) + 1):
             for text, extra in ((lower, 0.0), (plain, 0.3)):
-                if (cost := WORD_COST.get(text[end - size : end])) is not None:
+                if (cost := words.get(text[end - size : end])) is not None:
                     changed = value[end - size : end] != lower[end - size : end]
                     costs.append(best[end - size] + KIND_COST + cost + extra + 0.3 * changed)
         costs += [best[start] + KIND_COST + cost for start, cost in dates.get(end, ())]
@@ -122,7 +143,7 @@ def guesses(value: str) -> float:
     return best[n]
 
 
-def secret_spans(text: str) -> list[tuple[str, int, int, float | None]]:
+def secret_spans(text: str, words: Mapping[str, float] = WORD_COST) -> list[tuple[str, int, int, float | None]]:
     """``(kind, start, end, guesses)`` by start, then kind; offsets are in code points.
 
     ``guesses`` (log10) is there for values in credential contexts. A value that a pattern has found
@@ -132,7 +153,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int, float | None]]:
     for kind, pattern, group, least in PATTERNS:
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
-                spans.append((kind, m.start(), m.end(), guesses(m[group]) if kind == "assign" else None))
+                spans.append((kind, m.start(), m.end(), guesses(m[group], words) if kind == "assign" else None))
     covered = sorted((start, end) for _, start, end, _ in spans)
     reach = list(accumulate((end for _, end in covered), max))
     for m in CONTEXT.finditer(text):
@@ -140,22 +161,49 @@ def secret_spans(text: str) -> list[tuple[str, int, int, float | None]]:
         start, value = m.start(group), m[group] if m["quote"] else m[group].rstrip(AFTER_VALUE)
         end = start + len(value)
         found = (k := bisect_left(covered, (start + 1,))) and reach[k - 1] >= end
-        if len(value) >= SHORTEST and not found and (cost := guesses(value)) >= HARD_TO_GUESS:
+        if len(value) >= SHORTEST and not found and (cost := guesses(value, words)) >= HARD_TO_GUESS:
             spans.append(("guess", start, end, cost))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def word_costs(documents: DataFrame) -> dict[str, float]:
+    """``WORD_COST`` and the costs of the most frequent words in ``text``.
+
+    Values of credentials are not counted, so a password that many documents repeat does not become a word.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            rows = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            counts.clear()
+            return rows
+
+        for batch in text_slices(batches, "text"):
+            for text in text_column(batch, "text").to_pylist():
+                counts.update({w for w in set(WORD.findall(CONTEXT.sub(" ", text).lower())) if WORD_LETTERS <= len(w) <= LONGEST_WORD})
+            if len(counts) > COUNTED_WORDS:
+                yield counted()
+        yield counted()
+
+    words = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= WORD_DOCUMENTS)
+    found = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    return {row["word"]: math.log10(rank + 2) for rank, row in enumerate(found)} | WORD_COST
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id, secrets`` of every document, each secret with ``kind, start, end, guesses``.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are not read. NULL and empty texts have
-    no secrets. Repeated rows are scanned each.
+    no secrets. Repeated rows are scanned each. The texts are read twice, first for their words.
     """
+    words = documents.sparkSession.sparkContext.broadcast(word_costs(documents))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("guesses", pa.float64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            found = [[dict(zip(("kind", "start", "end", "guesses"), s, strict=True)) for s in secret_spans(t)] for t in text_column(batch, "text").to_pylist()]
+            found = [[dict(zip(("kind", "start", "end", "guesses"), s, strict=True)) for s in secret_spans(t, words.value)] for t in text_column(batch, "text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(span))], ["doc_id", "secrets"])
 
     schema = "doc_id long, secrets array<struct<kind: string, start: long, end: long, guesses: double>>"
