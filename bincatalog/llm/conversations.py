@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bincatalog.llm.batches import bound_batches, stored
@@ -100,17 +100,23 @@ class Repair:
 
 
 def _turns(conversations: DataFrame) -> DataFrame:
-    """The turns with NULL and empty values read as one space, a digest of what was said, and their first fault."""
+    """The turns with NULL and empty values read as one space, and a digest of what was said."""
     filled = [F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit(" ")).otherwise(F.col(c)).alias(c) for c in ("role", "text")]
-    turns = conversations.select("conv_id", F.col("turn").cast("long").alias("turn"), *filled).withColumn("said", F.sha2("text", 256))
+    return conversations.select("conv_id", F.col("turn").cast("long").alias("turn"), *filled).withColumn("said", F.sha2("text", 256))
+
+
+def _faults(turns: DataFrame) -> DataFrame:
+    """The turns without their texts, but with the first fault of each; of equal turns, the first one is no repetition."""
+    blank, cut = ~F.col("text").rlike(f"[^{SPACE[1:]}"), ~F.col("text").rlike(rf"[.!?]{SPACE}*\z")
+    light = turns.select("conv_id", "turn", "role", "said", blank.alias("blank"), cut.alias("cut"))
     again = F.row_number().over(Window.partitionBy("conv_id", "role", "said").orderBy("turn")) > 1
-    fault = F.when(~F.col("text").rlike(f"[^{SPACE[1:]}"), FAULTS[0]).when(F.col("again"), FAULTS[1]).when(~F.col("text").rlike(rf"[.!?]{SPACE}*\z"), FAULTS[2])
-    return turns.withColumn("again", again).withColumn("fault", fault)
+    fault = F.when(F.col("blank"), FAULTS[0]).when(F.col("again"), FAULTS[1]).when(F.col("cut"), FAULTS[2])
+    return light.withColumn("again", again).select("conv_id", "turn", "role", "said", "again", fault.alias("fault"))
 
 
-def _in_order(turns: DataFrame, *first: Column) -> DataFrame:
+def _in_order(turns: DataFrame, *first: str, last: tuple[str, ...] = ()) -> DataFrame:
     """Each conversation in one partition, its turns in order; turns with the same number go by role and text."""
-    return turns.repartition("conv_id").sortWithinPartitions("conv_id", *first, "turn", "role", "said", "again")
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", *first, "turn", "role", "said", *last)
 
 
 def _report(turns: DataFrame) -> DataFrame:
@@ -150,7 +156,7 @@ def _report(turns: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(ids, kind), *map(pa.array, zip(*found, strict=True))], names)
 
     names = ["conv_id", *(field.split()[0] for field in REPORT.split(", "))]
-    light = _in_order(turns.select("conv_id", "turn", "role", "said", "again", "fault")).select("conv_id", "turn", F.substring("role", 1, 1), "fault")
+    light = _in_order(_faults(turns), last=("again",)).select("conv_id", "turn", F.substring("role", 1, 1), "fault")
     return light.mapInArrow(parse, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {REPORT}")
 
 
@@ -170,8 +176,8 @@ def repair_conversations(conversations: DataFrame) -> tuple[DataFrame, DataFrame
     bound_batches(conversations.sparkSession)
     turns = _turns(conversations)
     report = stored(_report(turns), "conversation-repairs")
-    audits = report.select("conv_id", F.lit(None).cast("long").alias("turn"), F.lit(None).cast("string").alias("role"), F.col("audit").alias("text"), F.lit("").alias("said"), F.lit(False).alias("again"), F.lit(0).alias("part"))
-    both = audits.unionByName(turns.select("conv_id", "turn", "role", "text", "said", "again", F.lit(1).alias("part")))
+    audits = report.select("conv_id", F.lit(None).cast("long").alias("turn"), F.lit(None).cast("string").alias("role"), F.col("audit").alias("text"), F.lit("").alias("said"), F.lit(0).alias("part"))
+    both = audits.unionByName(turns.select("conv_id", "turn", "role", "text", "said", F.lit(1).alias("part")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         audit, at, place, top = "", 0, 0, ""
@@ -203,7 +209,7 @@ def repair_conversations(conversations: DataFrame) -> tuple[DataFrame, DataFrame
                 ids, *others = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field("conv_id").type), *map(pa.array, others)], ["conv_id", "place", "role", "text", "edit"])
 
-    ordered = _in_order(both, F.col("part")).select("conv_id", "role", "text", "part")
+    ordered = _in_order(both, "part").select("conv_id", "role", "text", "part")
     repaired = ordered.mapInArrow(apply, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, place long, role string, text string, edit string")
     return repaired, report
 
