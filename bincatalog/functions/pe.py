@@ -55,8 +55,11 @@ PE32_PLUS_DATA_DIRECTORY_OFFSET = 136
 IMPORT_DESCRIPTOR_SIZE = 20
 SECTION_HEADER_SIZE = 40
 MIN_DOS_HEADER = 64
-# Import descriptors searched before the rest of an import list is walked.
-IMPORT_SCAN_FIRST = 64
+# Table entries read at a time.
+DESCRIPTORS_PER_BLOCK = 256
+NAMES_PER_BLOCK = 65_536
+# Values that an export ordinal can have.
+ORDINALS = 65_536
 
 # Reasons a file is not a valid PE, in the order they are tested.
 CORRUPT_REASONS = ("no_content", "too_short", "bad_magic", "bad_offset", "bad_signature", "truncated")
@@ -158,65 +161,73 @@ def _sections(b: Column, n: Column, start: Column, declared: Column) -> Column:
     return _let(body, k=count, s=_slice(b, start, count * SECTION_HEADER_SIZE))
 
 
-def _chunk_marks(hex_text: Column, width: int) -> Column:
-    """``,c1,c2,...,`` where each ``ci`` is one aligned ``width``-byte chunk of hex text."""
-    return F.concat(F.lit(","), F.regexp_replace(hex_text, f"(.{{{2 * width}}})", "$1,"))
-
-
-def _descriptors_before_zero(b: Column, off: Column, k: Column) -> Column:
-    """Whole descriptors at ``off`` (``k`` of them fit) before the first all-zero one.
+def _import_count(b: Column, n: Column, off: Column) -> Column:
+    """Descriptors before the first all-zero one, or all whole ones up to the end of the bytes.
 
-    Import lists are short, so the first ``IMPORT_SCAN_FIRST`` descriptors are
-    searched first; only without a terminator there is the rest walked.
+    One search from block to block: blocks after the first empty descriptor are not read.
     """
-    zero = "," + "0" * (2 * IMPORT_DESCRIPTOR_SIZE) + ","
-    width = 2 * IMPORT_DESCRIPTOR_SIZE + 1
+    size, block = IMPORT_DESCRIPTOR_SIZE, IMPORT_DESCRIPTOR_SIZE * DESCRIPTORS_PER_BLOCK
+    filled = f"^(?:(?!0{{{2 * size}}}).{{{2 * size}}})*+"
 
-    def first_zero(count: Column) -> Column:
-        return F.locate(zero, _chunk_marks(F.hex(_slice(b, off, count * IMPORT_DESCRIPTOR_SIZE)), IMPORT_DESCRIPTOR_SIZE))
+    def body(x: Column) -> Column:
+        o = x["o"]
 
-    head = first_zero(F.least(k, F.lit(IMPORT_SCAN_FIRST)))
-    whole = first_zero(k)
-    return (
-        F.when(k <= 0, F.lit(0))
-        .when(head > 0, F.floor((head - 1) / width))
-        .when(k <= IMPORT_SCAN_FIRST, k)
-        .when(whole > 0, F.floor((whole - 1) / width))
-        .otherwise(k)
-    )
+        def search(found: Column, i: Column) -> Column:
+            at = F.regexp_extract(F.hex(_slice(b, o + i * block, F.lit(block))), filled, 0)
+            return F.when(found == i * DESCRIPTORS_PER_BLOCK, found + F.floor(F.length(at) / (2 * size))).otherwise(found)
 
+        blocks = F.sequence(F.lit(0).cast("long"), F.floor((n - o - 1) / block))
+        inside = o.isNotNull() & (o >= 0) & (o < n)
+        return F.when(inside, F.aggregate(blocks, F.lit(0).cast("long"), search)).otherwise(F.lit(0))
 
-def _import_count(b: Column, n: Column, off: Column) -> Column:
-    """Descriptors before the first all-zero one, found with native string search."""
+    return _let(body, o=off)
 
-    def body(x: Column) -> Column:
-        return _descriptors_before_zero(x["b"], x["o"], x["k"])
 
-    def with_offset(x: Column) -> Column:
-        o = x["o"]
-        k = F.when(o.isNotNull() & (o >= 0) & (o < n), F.floor((n - o) / IMPORT_DESCRIPTOR_SIZE)).otherwise(0)
-        return _let(body, k=k.cast("long"), b=b, o=o)
+def _ordinal_characters(hex_text: Column) -> Column:
+    """One character per ordinal, from hex text of its digits abcd written as 000ab0cd: so none is a surrogate."""
+    return F.decode(F.unhex(hex_text), "UTF-32")
+
 
-    return _let(with_offset, o=off)
+def _without(text: Column, characters: Column) -> Column:
+    return F.call_function("translate", text, characters, F.lit(""))
 
 
 def _export_count(b: Column, n: Column, eo: Column, secs: Column) -> Column:
+    """Names that point at a live slot, plus live slots that no name points at.
+
+    The ordinals of live slots form a set of characters, at most 65,536. Names are read as characters too,
+    block by block: each takes its ordinal out of the set, and those that are in the whole set are counted.
+    """
+
     def count(x: Column) -> Column:
         slots, ords, nf, nn = x["s"], x["o"], x["nf"], x["nn"]
-        # Zero slots, counted natively: keep only the aligned all-zero words.
-        zero_words = F.length(F.regexp_replace(F.hex(slots), "(00000000)|.{8}", "$1")) / 8
+        # Zero slots, counted natively: runs of other words are cut out, from one aligned place to the next.
+        zero_words = F.length(F.regexp_replace(F.hex(slots), r"\G((?:0{8})*+)(?:(?!0{8}).{8})++", "$1")) / 8
         nonzero = (nf - zero_words).cast("long")
-        ordinals = F.transform(
-            F.sequence(F.lit(0).cast("long"), nn - 1),
-            lambda j: _le_hex(F.hex(F.substring(ords, (j * 2 + 1).cast("int"), F.lit(2))), 2),
-        )
-        named = F.filter(
-            ordinals,
-            lambda o: (o < nf) & (F.substring(slots, (o * 4 + 1).cast("int"), F.lit(4)) != _bin(bytes(4))),
-        )
-        # names on live slots + live slots that no name points at
-        with_names = nonzero + F.size(named) - F.size(F.array_distinct(named))
-        return F.when(nf <= 0, F.lit(0)).when(nn > 0, with_names).otherwise(nonzero)
+        numbers = F.sequence(F.lit(0).cast("long"), F.least(nf, F.lit(ORDINALS)) - 1)
+        live = F.filter(numbers, lambda i: F.substring(slots, (i * 4 + 1).cast("int"), F.lit(4)) != _bin(bytes(4)))
+        digits = F.array_join(F.transform(live, lambda i: F.hex(i + ORDINALS)), "")
+        live = _ordinal_characters(F.regexp_replace(digits, "1(..)(..)", "000$10$2"))
+
+        def with_live(y: Column) -> Column:
+            def block(i: Column) -> Column:
+                return F.hex(_slice(ords, i * 2 * NAMES_PER_BLOCK, F.lit(2 * NAMES_PER_BLOCK)))
+
+            def merge(found: Column, i: Column) -> Column:
+                names = _ordinal_characters(F.regexp_replace(block(i), "(..)(..)", "000$20$1"))
+                return _let(
+                    lambda z: F.struct(
+                        (found["named"] + F.length(z["names"]) - F.length(_without(z["names"], y["live"]))).alias("named"),
+                        F.when(found["unnamed"] != "", _without(found["unnamed"], z["names"])).otherwise("").alias("unnamed"),
+                    ),
+                    names=names,
+                )
+
+            blocks = F.sequence(F.lit(0).cast("long"), F.floor((nn - 1) / NAMES_PER_BLOCK))
+            start = F.struct(F.lit(0).alias("named"), y["live"].alias("unnamed"))
+            return F.aggregate(blocks, start, merge, lambda found: nonzero + found["named"] + F.length(found["unnamed"]) - F.length(y["live"]))
+
+        return F.when(nf <= 0, F.lit(0)).when(nn > 0, _let(with_live, live=live)).otherwise(nonzero)
 
     def tables(x: Column) -> Column:
         ao, oo, slots_n, names_n = x["ao"], x["oo"], x["nf"], x["nn"]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import struct
 
 import brute_pe
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pe_builder import build_pe
@@ -147,3 +149,26 @@ def test_each_value_on_its_own(spark):
     assert rows["a"] == ("x64", "DLL", 0x1000, 1, 1)
     assert rows["b"] == ("x64", "DLL", 0x1000, 0, 0)
     assert rows["c"][:3] == (None, None, 10)
+
+
+@pytest.mark.parametrize("zero_share", [0.0, 0.5, 1.0])
+def test_tables_that_fill_a_file_are_counted_in_full(spark, zero_share):
+    """Millions of declared slots and names, every ordinal among them, and an import list without an end."""
+    chance = np.random.default_rng(4)
+    img = bytearray(build_pe(length=0x100000))
+    slots = chance.integers(1, 1 << 32, 100_000, dtype=np.uint32) * (chance.random(100_000) >= zero_share).astype(np.uint32)
+    names = np.concatenate([np.arange(1 << 16), chance.integers(0, 1 << 16, 80_001)]).astype("<u2")
+    img[0x1000 : 0x1000 + slots.nbytes] = slots.tobytes()
+    img[0x80000 : 0x80000 + names.nbytes] = names.tobytes()
+    struct.pack_into("<IIII", img, 0x40 + 24 + 240 + 8, 0x200000, 0x1000, 0x200000, 0x400)
+    struct.pack_into("<IIIII", img, 0x400 + 20, len(slots), len(names), 0x1000 + 0xC00, 0x1200, 0x1000 + 0x7FC00)
+    endless = bytearray(img)
+    endless[0x800:] = b"\1" * (len(img) - 0x800)
+    ended = bytearray(endless)
+    ended[0x800 + 20 * 700 : 0x800 + 20 * 701] = bytes(20)
+    ended[0x800 + 20 * 300 + 7 : 0x800 + 20 * 301 + 7] = bytes(20)  # zeros across two descriptors end nothing
+    rows = [("exports", bytes(img)), ("endless", bytes(endless)), ("ended", bytes(ended))]
+    out = decode(spark, rows)
+    for name, b in rows:
+        assert out[name][3:] == (brute_pe.imports(b), brute_pe.exports(b)), name
+    assert out["ended"][3] == 700
