@@ -153,8 +153,10 @@ def _ranked_new_files(source: ObjectSource, scan_targets: Sequence[ScanTarget],
 
 def _decoded(source: ObjectSource, scan_targets: Sequence[ScanTarget], ranked: DataFrame, last_rank: int) -> DataFrame:
     """Metadata of the files up to a rank, each read and decoded once."""
-    fetched = source.fetch(ranked.where(F.col("rank") <= last_rank), scan_targets)
-    return materialize(with_metadata(fetched, keep=["rank"]))
+    taken = ranked.where(F.col("rank") <= last_rank)
+    ranks = taken.select(F.col("path").alias("_path"), "rank")
+    decoded = with_metadata(source.fetch(taken, scan_targets))
+    return materialize(decoded.join(ranks, F.col("file_path") == F.col("_path")).drop("_path"))
 
 
 def replay_ingest_runs(

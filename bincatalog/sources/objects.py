@@ -16,30 +16,40 @@ no zero-byte objects.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import BinaryIO
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from bincatalog.functions.paths import directory_of, is_scannable_name, rest_of
 from bincatalog.schema import BINARY_FILE_SCHEMA
-from bincatalog.work import materialize
+from bincatalog.work import materialize, ship_by_value
+
+ship_by_value(__name__)
 
 log = logging.getLogger(__name__)
 
-# Chosen paths that go to the tasks of a scan at a time; a larger choice is fetched in as many blocks.
-INVENTORY_BLOCK = 50_000
-# The same for storage, where the block's files are named one by one.
-STORAGE_BLOCK = 5_000
-# Path ranges per block that the scan is narrowed to.
-BLOCK_RANGES = 16
+# Inventory rows that one scan of a choice covers. It takes a bit for each: at most 128 MiB reach a task.
+INVENTORY_BLOCK = 1 << 30
+# Path ranges that the scan of a choice is narrowed to, one per directory; for more directories, one in all.
+CHOICE_RANGES = 64
+# Bytes of files that a task opens, and that it hands on at a time (or one file, if that is larger).
+TASK_BYTES = 128 << 20
+BATCH_BYTES = 16 << 20
 # A configured directory list larger than this is refused: it is collected to
 # the driver to build the per-root filters.
 MAX_CONFIGURED_DIRECTORIES = 100_000
 
+# Schemes of Hadoop's connectors under the names that pyarrow knows.
+STORE_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 LISTING_COLUMNS = ["source_dir", "path", "modificationTime", "length"]
 
 
@@ -99,27 +109,22 @@ class ObjectSource:
         raise NotImplementedError
 
     def fetch(self, chosen: DataFrame, scan_targets: Sequence[ScanTarget]) -> DataFrame:
-        """Rows of ``chosen`` (which has ``path``) joined to their bytes, however many there are.
+        """``path``, ``modificationTime``, ``length`` and ``content`` of the paths in ``chosen``, and the
+        ``source_dir`` that they have among the targets, if any are given.
 
-        The bytes stay in the scan's tasks: the choice is sent to them in blocks of bounded size.
+        One scan reads them, however many there are, and their bytes stay in its tasks.
         """
         raise NotImplementedError
 
 
-def path_blocks(chosen: DataFrame, size: int) -> Iterator[tuple[DataFrame, list[tuple[str, str]]]]:
-    """``chosen`` in blocks of about ``size`` rows by path, each with the path ranges that hold its rows.
-
-    The ranges leave out the gaps between them, such as other directories.
-    """
-    chosen = materialize(chosen)
-    blocks = max(1, -(-chosen.count() // size))
-    sliced = materialize(chosen.repartitionByRange(blocks * BLOCK_RANGES, "path").withColumn("_slice", F.spark_partition_id()))
-    ranges: dict[int, list[tuple[str, str]]] = {}
-    for r in sliced.groupBy("_slice").agg(F.min("path").alias("low"), F.max("path").alias("high")).collect():
-        ranges.setdefault(r["_slice"] // BLOCK_RANGES, []).append((r["low"], r["high"]))
-    for block, own in sorted(ranges.items()):
-        first = block * BLOCK_RANGES
-        yield sliced.where(F.col("_slice").between(first, first + BLOCK_RANGES - 1)).drop("_slice"), own
+def path_ranges(chosen: DataFrame) -> Column:
+    """A filter that holds for all paths of ``chosen``, as ranges, so that a scan can skip what lies outside."""
+    directory = F.expr("left(path, length(path) - length(substring_index(path, '/', -1)))")
+    spans = [F.min("path").alias("low"), F.max("path").alias("high")]
+    found = chosen.groupBy(directory).agg(*spans).limit(CHOICE_RANGES + 1).collect()
+    if len(found) > CHOICE_RANGES:
+        found = chosen.agg(*spans).collect()
+    return reduce(Column.__or__, [F.col("path").between(r["low"], r["high"]) for r in found], F.lit(False))
 
 
 class InventorySource(ObjectSource):
@@ -164,12 +169,33 @@ class InventorySource(ObjectSource):
         return self._tagged(self.objects, scan_targets).select(*LISTING_COLUMNS, "content")
 
     def fetch(self, chosen: DataFrame, scan_targets: Sequence[ScanTarget] = ()) -> DataFrame:
-        """Bytes of the chosen paths; row groups outside the blocks' path ranges are not read."""
-        files, frames = self.objects.select("path", "content"), []
-        for block, ranges in path_blocks(chosen, INVENTORY_BLOCK):
-            within = reduce(Column.__or__, [F.col("path").between(low, high) for low, high in ranges])
-            frames.append(files.where(within).join(F.broadcast(block), "path"))
-        return union_directories(frames or [files.where(F.lit(False)).join(chosen, "path")])
+        """The rows of the chosen paths; row groups outside their path ranges are not read.
+
+        Tasks tell the rows by their places in the inventory's Parquet files: a bit per row, so the broadcast
+        grows with neither the number nor the length of the chosen paths. A frame that is not read from
+        Parquet files, such as a batch of a stream, has no such places; there the paths themselves are
+        broadcast, which are no more than the batch.
+        """
+        chosen = materialize(chosen.select("path").where(F.col("path").isNotNull()))
+        within = self.objects.where(path_ranges(chosen))
+        try:
+            row = F.col("_metadata.row_index")
+            placed = within.select("*", F.col("_metadata.file_path").alias("_file"), F.bitmap_bucket_number(row).alias("_block"), F.bitmap_bit_position(row).alias("_bit"))
+        except AnalysisException:
+            found = within.join(F.broadcast(chosen), "path", "left_semi")
+        else:
+            bitmaps = placed.join(chosen, "path", "left_semi").groupBy("_file", "_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+            found = self._marked(placed, bitmaps).select(*self.objects.columns)
+        return self._tagged(found, scan_targets) if scan_targets else found
+
+    def _marked(self, placed: DataFrame, bitmaps: DataFrame) -> DataFrame:
+        """Rows whose bit is set. A very large inventory is scanned in parts, each over its own files."""
+        scans = max(1, -(-self.objects.count() // INVENTORY_BLOCK))
+        bitmaps = materialize(bitmaps) if scans > 1 else bitmaps
+        part = F.pmod(F.xxhash64("_file"), F.lit(scans))
+        byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        joined = [placed.where(part == i).join(F.broadcast(bitmaps.where(part == i)), ["_file", "_block"]) for i in range(scans)]
+        return union_directories([frame.where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1) for frame in joined])
 
 
 class StorageSource(ObjectSource):
@@ -177,11 +203,13 @@ class StorageSource(ObjectSource):
 
     ``options`` pass through to the reader (e.g. ``pathGlobFilter``).  A
     directory that does not exist contributes nothing, like an empty one.
+    ``open_file`` opens the percent-encoded URI of a chosen file inside a task.
     """
 
-    def __init__(self, spark: SparkSession, options: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, options: dict[str, str] | None = None, open_file: Callable[[str], BinaryIO] | None = None):
         self.spark = spark
         self.options = dict(options or {})
+        self.open_file = open_file or open_uri
 
     def _read(self, target: ScanTarget) -> DataFrame | None:
         try:
@@ -222,24 +250,45 @@ class StorageSource(ObjectSource):
     def scanned(self, scan_targets: Sequence[ScanTarget]) -> DataFrame:
         return self._frames(scan_targets, with_content=True)
 
-    def fetch(self, chosen: DataFrame, scan_targets: Sequence[ScanTarget]) -> DataFrame:
+    def fetch(self, chosen: DataFrame, scan_targets: Sequence[ScanTarget] = ()) -> DataFrame:
         """Read only the chosen files, which must come from this source's listing.
 
-        Each directory is filtered on the ``_metadata.file_path`` values of its own files in a block, so
-        no other file is opened.  ``path`` is unescaped while ``_metadata.file_path`` is percent-encoded,
-        so the two are never compared with each other.
+        Tasks open the files by themselves, each about TASK_BYTES of them, so the plan is the same for any
+        number of files and no name passes through Spark's driver. ``path`` is unescaped while
+        ``_metadata.file_path`` is percent-encoded, so files are opened by the second and known by the first.
         """
-        frames = []
-        for block, _ in path_blocks(chosen, STORAGE_BLOCK):
-            files: dict[str, list[str]] = {}
-            for r in block.select("source_dir", "_file").collect():
-                files.setdefault(r["source_dir"], []).append(r["_file"])
-            for t in scan_targets:
-                df = self._read(t) if t.directory in files else None
-                if df is not None:
-                    own = df.where(F.col("_metadata.file_path").isin(files[t.directory])).select("path", "content")
-                    frames.append(own.join(F.broadcast(block.drop("_file")), "path"))
-        return union_directories(frames or [self._empty().select("path", "content").join(chosen.drop("_file"), "path")])
+        listed = materialize(chosen.select(*LISTING_COLUMNS, "_file"))
+        tasks = listed.agg(F.ceil(F.sum("length") / TASK_BYTES)).first()[0] or 1
+        spread = listed.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), "_file")
+        limit, opener = int(self.spark.conf.get("spark.sql.sources.binaryFile.maxLength")), self.open_file
+        schema = T.StructType([*listed.drop("_file").schema.fields, BINARY_FILE_SCHEMA["content"]])
+        return spread.mapInArrow(lambda batches: read_files(batches, opener, limit), schema)
+
+
+def open_uri(uri: str) -> BinaryIO:
+    """Open a percent-encoded URI of a local, S3, GCS, Azure or HDFS file with the task's own credentials."""
+    from pyarrow import fs
+
+    scheme, rest = uri.split(":", 1)
+    if scheme == "file":
+        return open(unquote("/" + rest.lstrip("/")), "rb")
+    store, path = fs.FileSystem.from_uri(f"{STORE_SCHEMES.get(scheme, scheme)}:{rest}")
+    return store.open_input_stream(path)
+
+
+def read_files(batches: Iterator[pa.RecordBatch], opener: Callable[[str], BinaryIO], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with the ``content`` of their ``_file``, at most BATCH_BYTES or one file at a time."""
+    for batch in batches:
+        names, start, held, rows = batch.column("_file").to_pylist(), 0, [], batch.drop_columns(["_file"])
+        for i, name in enumerate(names):
+            with opener(name) as file:
+                held.append(file.read(limit + 1))
+            if len(held[-1]) > limit:
+                raise ValueError(f"{name} is larger than spark.sql.sources.binaryFile.maxLength ({limit})")
+            if i + 1 == len(names) or sum(map(len, held)) >= BATCH_BYTES:
+                part = rows.slice(start, len(held))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(held, pa.binary())], [*part.schema.names, "content"])
+                start, held = i + 1, []
 
 
 def union_directories(frames: Sequence[DataFrame]) -> DataFrame:

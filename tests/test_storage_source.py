@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import re
 import uuid
 
 from pe_builder import build_pe
@@ -70,28 +72,36 @@ def test_catalogued_files_are_never_read(spark, tmp_path):
     assert got == [("readme.txt", None, None), ("x1.exe", "DLL", "x64"), ("x2 [1] %20.dll", "DLL", "x64"), ("y.exe", "DLL", "x32")]
 
 
-def test_fetch_broadcasts_the_choice_not_the_bytes(spark, tmp_path):
+def test_tasks_open_the_chosen_files_and_bytes_stay_there(spark, tmp_path):
     root = "file:" + str(tmp_path)
     make_tree(str(tmp_path))
     source = StorageSource(spark)
     scan = targets(root, ["a", "7"])
-    chosen = source.listing(scan).where(F.col("path").endswith(".exe"))
-    fetched = source.fetch(chosen, scan)
-    assert sorted(r["path"].rsplit("/", 1)[-1] for r in fetched.collect()) == ["x1.exe", "y.exe"]
-    import contextlib
-    import io
-    import re
-
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        fetched.explain("formatted")
-    broadcast_inputs = [
-        m.group(1)
-        for block in buf.getvalue().split("\n\n")
-        if "BroadcastExchange" in block.strip().split("\n", 1)[0]
-        for m in [re.search(r"Input \[\d+\]: \[(.*?)\]", block)]
-        if m
-    ]
-    assert broadcast_inputs
-    for cols in broadcast_inputs:
-        assert not re.search(r"\bcontent#", cols), cols
+    listing = source.listing(scan)
+    programs = listing.where(F.col("path").endswith(".exe"))
+    fetched = source.fetch(programs, scan)
+    assert sorted((r["path"].rsplit("/", 1)[-1], r["source_dir"], len(r["content"])) for r in fetched.collect()) == [("x1.exe", "a", 0x1000), ("y.exe", "7", 0x1000)]
+
+    def steps(df):
+        return [re.sub(r"#\d+|\d+", "", line.split("[")[0]) for line in df._jdf.queryExecution().executedPlan().toString().split("\n")]
+
+    # However many files are chosen, the plan has one reader, and no exchange carries bytes or names them one by one.
+    assert steps(source.fetch(programs, scan)) == steps(source.fetch(listing, scan))
+    plan = source.fetch(programs, scan)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and ".exe" not in plan and "Broadcast" not in plan
+    assert not [line for line in plan.split("\n") if "Exchange" in line and "content" in line]
+
+
+def test_files_are_read_with_the_given_opener_in_batches_of_bounded_bytes(spark, tmp_path, monkeypatch):
+    from bincatalog.sources import objects
+
+    monkeypatch.setattr(objects, "BATCH_BYTES", 0x2000)
+    root = "file:" + str(tmp_path)
+    make_tree(str(tmp_path))
+    # An opener made up for the test: it returns the name in place of the bytes.
+    source = StorageSource(spark, open_file=lambda uri: io.BytesIO(uri.rsplit("/", 1)[-1].encode()))
+    listing = source.listing(targets(root, ["a"]))
+    assert sorted(bytes(r["content"]) for r in source.fetch(listing).collect()) == [b"big.dll", b"x1.exe", b"x2%20%5B1%5D%20%2520.dll"]
+    sizes = {r["path"].rsplit("/", 1)[-1]: len(r["content"]) for r in StorageSource(spark).fetch(listing).collect()}
+    assert sizes == {"big.dll": 0x4000, "x1.exe": 0x1000, "x2 [1] %20.dll": 0x1000}
+    assert source.fetch(listing.where("false")).collect() == []
