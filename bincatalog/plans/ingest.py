@@ -34,7 +34,7 @@ from bincatalog.operators.selection import (
     skip_processed_files,
 )
 from bincatalog.schema import CATALOG_COLUMNS, METADATA_COLUMNS
-from bincatalog.sources.catalog import Catalog, number_rows
+from bincatalog.sources.catalog import Catalog, Numbered, number_rows
 from bincatalog.sources.objects import ObjectSource, ScanTarget
 from bincatalog.work import materialize
 
@@ -69,22 +69,26 @@ def select_new_files(
     return source.fetch(chosen, scan_targets).select(*SELECTED_COLUMNS)
 
 
-def _records(metadata: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
+def run_records(metadata: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
     created = wall_clock(run_ts) if run_ts is not None else F.lit(None).cast("timestamp_ntz")
     return conform_catalog_schema(metadata.select(*METADATA_COLUMNS, created.alias("created_at")), on_invalid="fail")
 
 
 def append_run(catalog: Catalog, metadata: DataFrame, run_ts: dt.datetime | None) -> RunResult:
     """Conform, number and append one batch of metadata; read back what was added."""
-    start = catalog.max_id()
-    batch = number_rows(_records(metadata, run_ts), start)
+    batch = number_rows(run_records(metadata, run_ts), catalog.reserve_ids)
     if batch.count:
         catalog.append(batch.rows, batch.count)
     if batch.sentinels:
         log.warning("catalogued %d corrupt files as sentinel rows", batch.sentinels)
-    end = start + batch.count
-    appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(end)))
-    return RunResult(appended, batch.count, batch.sentinels, start + batch.count)
+    return _result(catalog, batch)
+
+
+def _result(catalog: Catalog, batch: Numbered) -> RunResult:
+    """The rows of an appended batch, read back from the catalogue."""
+    end = batch.after + batch.count
+    appended = catalog.read().where((F.col("id") > F.lit(batch.after)) & (F.col("id") <= F.lit(end)))
+    return RunResult(appended, batch.count, batch.sentinels, end)
 
 
 def ingest_files(
@@ -102,10 +106,10 @@ def ingest_files(
     """
     if max_files is None:
         raise ValueError("an ingest run needs a file budget; backfill_catalog takes every new file")
-    return append_run(catalog, _batch_metadata(source, scan_targets, catalog, max_files, headers_only), run_ts)
+    return append_run(catalog, batch_metadata(source, scan_targets, catalog, max_files, headers_only), run_ts)
 
 
-def _batch_metadata(
+def batch_metadata(
     source: ObjectSource,
     scan_targets: Sequence[ScanTarget],
     catalog: Catalog,
@@ -120,7 +124,7 @@ def backfill_catalog(
     source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog, run_ts: dt.datetime
 ) -> RunResult:
     """Catalogue every uncatalogued file in one job; bytes held at once stay one split per task."""
-    return append_run(catalog, _batch_metadata(source, scan_targets, catalog, None, False), run_ts)
+    return append_run(catalog, batch_metadata(source, scan_targets, catalog, None, False), run_ts)
 
 
 def container_start_ingest(
@@ -145,13 +149,13 @@ class ScheduledRun:
     headers_only: bool = False
 
 
-def _ranked_new_files(source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog) -> tuple[DataFrame, int]:
+def ranked_new_files(source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog) -> tuple[DataFrame, int]:
     """The listing of new files with their rank per directory, and the most files that wait in one."""
     ranked = materialize(rank_within_groups(new_files(source, scan_targets, catalog), "source_dir", "path"))
     return ranked, ranked.agg(F.max("rank")).first()[0] or 0
 
 
-def _decoded(source: ObjectSource, scan_targets: Sequence[ScanTarget], ranked: DataFrame, last_rank: int) -> DataFrame:
+def decoded_files(source: ObjectSource, scan_targets: Sequence[ScanTarget], ranked: DataFrame, last_rank: int) -> DataFrame:
     """Metadata of the files up to a rank, each read and decoded once."""
     taken = ranked.where(F.col("rank") <= last_rank)
     ranks = taken.select(F.col("path").alias("_path"), "rank")
@@ -159,28 +163,38 @@ def _decoded(source: ObjectSource, scan_targets: Sequence[ScanTarget], ranked: D
     return materialize(decoded.join(ranks, F.col("file_path") == F.col("_path")).drop("_path"))
 
 
-def replay_ingest_runs(
-    source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog, runs: Sequence[ScheduledRun]
-) -> DataFrame:
-    """Apply scheduled runs in order, each over the catalogue the earlier ones left.
+def run_spans(runs: Sequence[ScheduledRun], directories: int, most: int) -> tuple[list[tuple[ScheduledRun, int, int]], list[ScheduledRun]]:
+    """The ranks that each run takes in every directory, after ``low`` and up to ``high``, and the rejected runs.
 
-    The listing of new files is ranked once, and the files that some run takes
-    are decoded once; run k then appends, per directory, the ranks right after
-    those earlier runs took - exactly the q lowest paths still uncatalogued.  A negative budget is reported and
-    skipped; later runs go on.  Returns the appended rows with ``run_no``.
+    Run k takes the ranks right after those that earlier runs took: the lowest paths still uncatalogued.
+    ``most`` is the highest rank. A negative budget is reported and rejected.
     """
-    ranked, most = _ranked_new_files(source, scan_targets, catalog)
-    taken, spans = 0, []
+    taken, spans, rejected = 0, [], []
     for run in sorted(runs, key=lambda r: r.run_no):
         try:
-            q = quota(run.max_files, len(scan_targets))
+            q = quota(run.max_files, directories)
         except ValueError as exc:
             log.error("run %s rejected: %s", run.run_no, exc)
+            rejected.append(run)
             continue
         upper = most if q is None else min(most, taken + q)
         spans.append((run, taken, upper))
         taken = upper
-    decoded, start, appended = _decoded(source, scan_targets, ranked, taken), catalog.max_id(), []
+    return spans, rejected
+
+
+def replay_ingest_runs(
+    source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog, runs: Sequence[ScheduledRun]
+) -> DataFrame:
+    """Apply scheduled runs in order, each over the catalogue the earlier ones left.
+
+    The listing of new files is ranked once, and the files that some run takes are decoded once.  A
+    negative budget is reported and skipped; later runs go on.  Returns the appended rows with ``run_no``.
+    """
+    ranked, most = ranked_new_files(source, scan_targets, catalog)
+    spans, _ = run_spans(runs, len(scan_targets), most)
+    taken = spans[-1][2] if spans else 0
+    decoded, start, appended = decoded_files(source, scan_targets, ranked, taken), catalog.max_id(), []
     for run, low, high in spans:
         meta = decoded.where((F.col("rank") > low) & (F.col("rank") <= high)).select(*METADATA_COLUMNS)
         if run.headers_only:
@@ -193,10 +207,10 @@ def drain_catalog(
     source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog, max_files: int, run_ts: dt.datetime
 ) -> DataFrame:
     """Repeat runs with one budget until none would append anything; every new file lands once."""
-    ranked, most = _ranked_new_files(source, scan_targets, catalog)
+    ranked, most = ranked_new_files(source, scan_targets, catalog)
     q = quota(max_files, len(scan_targets))
     q = most if q is None else q
-    decoded, start, appended = _decoded(source, scan_targets, ranked, most if q else 0), catalog.max_id(), []
+    decoded, start, appended = decoded_files(source, scan_targets, ranked, most if q else 0), catalog.max_id(), []
     for k, low in enumerate(range(0, most, q) if q else (), 1):
         chosen = decoded.where((F.col("rank") > low) & (F.col("rank") <= low + q)).select(*METADATA_COLUMNS)
         appended.append((k, append_run(catalog, chosen, run_ts).last_id))
@@ -232,8 +246,8 @@ def plan_run(
     A run that stops after appending part of its batch is finished with
     ``resume_run`` from the same manifest.
     """
-    metadata = _batch_metadata(source, scan_targets, catalog, max_files, headers_only)
-    _records(metadata, run_ts).write.mode("errorifexists").parquet(manifest_path)
+    metadata = batch_metadata(source, scan_targets, catalog, max_files, headers_only)
+    run_records(metadata, run_ts).write.mode("errorifexists").parquet(manifest_path)
     return metadata.sparkSession.read.parquet(manifest_path)
 
 
@@ -241,9 +255,7 @@ def resume_run(catalog: Catalog, manifest_path: str) -> RunResult:
     """Append the manifest rows whose path is not catalogued yet; safe to repeat."""
     manifest = catalog.spark.read.parquet(manifest_path)
     remaining = manifest.join(catalog.paths().select(F.col("file_path").alias("_p")), F.col("file_path") == F.col("_p"), "left_anti")
-    start = catalog.max_id()
-    batch = number_rows(remaining.select(*[c for c in CATALOG_COLUMNS if c != "id"]), start)
+    batch = number_rows(remaining.select(*[c for c in CATALOG_COLUMNS if c != "id"]), catalog.reserve_ids)
     if batch.count:
         catalog.append(batch.rows, batch.count)
-    appended = catalog.read().where((F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(start + batch.count)))
-    return RunResult(appended, batch.count, batch.sentinels, start + batch.count)
+    return _result(catalog, batch)

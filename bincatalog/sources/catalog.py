@@ -15,12 +15,15 @@ Three backends share one interface:
 
 Ids are assigned here: distinct and above the largest existing id, computed
 from per-partition row counts so no step funnels the batch through one task.
+On Parquet a writer first reserves its ids, and writes its files aside before it
+moves them into the table, so several writers can append at once.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from bincatalog.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, RECORD_COLUMNS
-from bincatalog.work import materialize
+from bincatalog.work import materialize, move_data_files, reserve_numbers
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +62,10 @@ class Catalog:
         row = self.read().agg(F.max("id").alias("m")).collect()[0]
         return int(row["m"]) if row["m"] is not None else 0
 
+    def reserve_ids(self, count: int) -> int:
+        """Reserve ``count`` ids for the caller and return the number before the first of them."""
+        return self.max_id()
+
     def create_if_missing(self) -> bool:
         """Create the empty table when absent; returns True if it was created."""
         raise NotImplementedError
@@ -87,8 +94,7 @@ class Catalog:
         ``records`` carries every catalogue column but ``id``.  Returns the
         inserted rows, materialised, exactly as written.
         """
-        start = self.max_id()
-        numbered = number_rows(records.select(*RECORD_COLUMNS), start)
+        numbered = number_rows(records.select(*RECORD_COLUMNS), self.reserve_ids)
         self.append(numbered.rows, numbered.count)
         return numbered.rows
 
@@ -100,16 +106,19 @@ def with_ids(records: DataFrame, after: int) -> DataFrame:
 
 @dataclass
 class Numbered:
-    """A materialised, numbered batch with its size and how many rows carry the corrupt sentinel."""
+    """A materialised batch, numbered from ``after + 1``, with its size and how many rows carry the corrupt sentinel."""
 
     rows: DataFrame
     count: int
     sentinels: int
+    after: int = 0
 
 
-def number_rows(records: DataFrame, after: int) -> Numbered:
+def number_rows(records: DataFrame, after: int | Callable[[int], int], keep: Sequence[str] = ()) -> Numbered:
     """Materialise ``records`` and number them ``after + 1, after + 2, ...`` without a global sort.
 
+    ``after`` may be a function of the row count that reserves the ids. Columns in ``keep`` stay.
+
     One small aggregation gives the row count of every partition (and of
     sentinel rows, whose size is 0); each partition then numbers its rows
     from its offset.  Ids are deterministic because the batch is checkpointed.
@@ -120,21 +129,23 @@ def number_rows(records: DataFrame, after: int) -> Numbered:
         F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("size") == 0, 1).otherwise(0)).alias("s")
     )
     counts = sorted((r["_pid"], r["n"], r["s"]) for r in per_part.collect())
+    if callable(after):
+        after = after(sum(n for _, n, _ in counts)) if counts else 0
     offsets, acc, sentinels = [], after, 0
     for pid, n, s in counts:
         offsets.append((pid, acc))
         acc += n
         sentinels += s
     if not offsets:
-        empty = fixed.select(F.lit(None).cast("long").alias("id"), *RECORD_COLUMNS).where(F.lit(False))
-        return Numbered(empty, 0, 0)
+        empty = fixed.select(F.lit(None).cast("long").alias("id"), *RECORD_COLUMNS, *keep).where(F.lit(False))
+        return Numbered(empty, 0, 0, after)
     # One row per non-empty partition.
     offsets_df = fixed.sparkSession.createDataFrame(offsets, "_pid int, _offset long")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     numbered = tagged.join(F.broadcast(offsets_df), "_pid").select(
-        (F.col("_offset") + local + 1).alias("id"), *RECORD_COLUMNS
+        (F.col("_offset") + local + 1).alias("id"), *RECORD_COLUMNS, *keep
     )
-    return Numbered(numbered, acc - after, sentinels)
+    return Numbered(numbered, acc - after, sentinels, after)
 
 
 class TableCatalog(Catalog):
@@ -171,9 +182,24 @@ class TableCatalog(Catalog):
         self.spark.sql(self._ddl(self.name, self.location))
         return True
 
+    def reserve_ids(self, count: int) -> int:
+        self.create_if_missing()
+        return reserve_numbers(self.spark, f"{self._folder()}__ids", count, self.max_id())
+
+    def _folder(self) -> str:
+        """Where the table lies, without the version that ``replace`` adds."""
+        return self.current_location().rstrip("/").split("__v")[0]
+
     def _append(self, rows: DataFrame) -> None:
+        """Write the rows as a table of their own beside this one, bucketed alike, and move its files here."""
         self.create_if_missing()
-        rows.write.insertInto(self.name)
+        token = uuid.uuid4().hex
+        helper, aside = f"{self.name}__a{token}", f"{self._folder()}__a{token}"
+        self.spark.sql(f"CREATE TABLE {helper} LIKE {self.name} LOCATION '{aside}'")
+        rows.write.insertInto(helper)
+        move_data_files(self.spark, aside, self.current_location())
+        self.spark.sql(f"DROP TABLE {helper}")
+        self.spark.catalog.refreshTable(self.name)
 
     def current_location(self) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
@@ -231,8 +257,13 @@ class ParquetCatalog(Catalog):
         self.spark.createDataFrame([], CATALOG_SCHEMA).write.mode("append").parquet(self.path)
         return True
 
+    def reserve_ids(self, count: int) -> int:
+        return reserve_numbers(self.spark, f"{self.path.rstrip('/')}__ids", count, self.max_id())
+
     def _append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        aside = f"{self.path.rstrip('/')}__a{uuid.uuid4().hex}"
+        rows.write.parquet(aside)
+        move_data_files(self.spark, aside, self.path)
 
     def replace(self, rows: DataFrame) -> None:
         raise NotImplementedError("a plain Parquet folder cannot be replaced atomically; use a TableCatalog")

@@ -139,7 +139,7 @@ def ingest_stream(
             "exports",
             wall_clock(ts).alias("created_at"),
         )
-        numbered = number_rows(records, catalog.max_id())
+        numbered = number_rows(records, catalog.reserve_ids)
         if numbered.count:
             catalog.append(numbered.rows, numbered.count)
 

@@ -11,10 +11,15 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
+import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_CLAIMING = threading.Lock()
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting a local one only for local-mode sessions."""
@@ -43,6 +48,65 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _store(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists already, so that only one writer ever gets True.
+
+    Stores such as HDFS create a file for one caller only. Threads of one process are kept apart by a lock.
+    """
+    files, place = _store(spark, path)
+    with _CLAIMING:
+        try:
+            return files.createNewFile(place)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+
+
+def _reservations(spark: SparkSession, folder: str) -> dict[int, int | None]:
+    """The last number of each reservation, by its place in their order; None while it is being made."""
+    files, place = _store(spark, folder)
+    names = [status.getPath().getName().split("-") for status in files.listStatus(place)] if files.exists(place) else []
+    return {int(name[0]): None for name in names} | {int(name[0]): int(name[1]) for name in names if len(name) > 1}
+
+
+def reserve_numbers(spark: SparkSession, folder: str, count: int, after: int, patience: float = 10.0) -> int:
+    """Reserve ``count`` numbers that no other caller gets, and return the one before the first of them.
+
+    They follow ``after`` and all earlier reservations in ``folder``. Callers may be threads or applications.
+    Each claims the next place in the order with one file and marks where its numbers end with another. A caller
+    that stops in between is passed over after ``patience`` seconds. One that finds a later claim when it is
+    done may have been passed over, so it starts again and leaves its numbers unused.
+    """
+    while True:
+        newest, deadline = max(_reservations(spark, folder), default=0), time.monotonic() + patience
+        while newest and _reservations(spark, folder)[newest] is None and time.monotonic() < deadline:
+            time.sleep(0.02)
+        if not claim(spark, f"{folder}/{newest + 1}"):
+            continue
+        start = max([after, *(end for end in _reservations(spark, folder).values() if end is not None)])
+        claim(spark, f"{folder}/{newest + 1}-{start + count}")
+        if newest + 2 not in _reservations(spark, folder):
+            return start
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files that Spark wrote to the folder ``source`` into the folder ``target``."""
+    files, place = _store(spark, source)
+    into = _store(spark, target)[1]
+    files.mkdirs(into)
+    for status in files.listStatus(place):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not files.rename(status.getPath(), spark._jvm.org.apache.hadoop.fs.Path(into, name)):
+            raise OSError(f"could not move {name} to {target}")
+
+
 def ship_by_value(module_name: str) -> None:
     """Send the functions of ``module_name`` that Python tasks run to the workers by value.
 
