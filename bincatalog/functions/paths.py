@@ -24,6 +24,11 @@ def rest_of(path: Column, root: Column) -> Column:
     return F.when(rest.contains("/"), F.substring(rest, F.length(F.substring_index(rest, "/", 1)) + 2, 2**31 - 1))
 
 
+def folder_of(path: Column) -> Column:
+    """Everything before the last '/': the folder that a path lies in (empty if there is none)."""
+    return F.left(path, F.greatest(F.length(path) - F.length(name_of(path)) - 1, F.lit(0)))
+
+
 def name_of(path: Column) -> Column:
     """Last path segment."""
     return F.substring_index(path, "/", -1)

@@ -55,7 +55,7 @@ class RunResult:
 
 def new_files(source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog) -> DataFrame:
     """Listing of the configured directories minus every catalogued path (no bytes read)."""
-    return skip_processed_files(source.listing(scan_targets), catalog.paths())
+    return skip_processed_files(source.listing(scan_targets), catalog.paths([t.uri for t in scan_targets]))
 
 
 def select_new_files(

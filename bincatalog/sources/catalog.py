@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from bincatalog.functions.paths import folder_of
 from bincatalog.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, RECORD_COLUMNS
 from bincatalog.work import materialize, move_data_files, reserve_numbers
 
@@ -54,8 +55,11 @@ class Catalog:
             return self.spark.createDataFrame([], CATALOG_SCHEMA)
         return self._read().select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields])
 
-    def paths(self) -> DataFrame:
-        """Every catalogued path, duplicates kept: the set of already processed files."""
+    def paths(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """Every catalogued path, duplicates kept: the set of already processed files.
+
+        With ``folders`` (URIs), a catalogue may leave out paths that lie directly in none of them.
+        """
         return self.read().select("file_path")
 
     def max_id(self) -> int:
@@ -154,13 +158,30 @@ class TableCatalog(Catalog):
     With ``buckets`` the table is bucketed by ``file_path``: the anti join of
     every run then shuffles only the listing, while the (ever growing)
     catalogue side is read already partitioned by path.
+
+    With ``by_folder`` too, it is bucketed by the folder of each path instead: a run
+    over a few directories then opens only the files with their paths. That suits a
+    large catalogue whose runs take turns over many directories.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None, buckets: int | None = None, by_folder: bool = False):
+        if by_folder and not buckets:
+            raise ValueError("a catalogue by folder needs a number of buckets")
         self.spark = spark
         self.name = name
         self.location = location
         self.buckets = buckets
+        self.by_folder = by_folder
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """The rows as the table stores them."""
+        rows = rows.select(*CATALOG_COLUMNS)
+        return rows.withColumn("folder", folder_of(F.col("file_path"))) if self.by_folder else rows
+
+    def paths(self, folders: Sequence[str] | None = None) -> DataFrame:
+        if folders is None or not self.by_folder or not self.exists():
+            return super().paths()
+        return self._read().where(F.col("folder").isin([f.rstrip("/") for f in folders])).select("file_path")
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -172,7 +193,8 @@ class TableCatalog(Catalog):
 
     def _ddl(self, name: str, location: str | None) -> str:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CATALOG_SCHEMA.fields)
-        bucketed = f" CLUSTERED BY (file_path) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        cols += ", folder string" if self.by_folder else ""
+        bucketed = f" CLUSTERED BY ({'folder' if self.by_folder else 'file_path'}) INTO {self.buckets} BUCKETS" if self.buckets else ""
         where = f" LOCATION '{location}'" if location else ""
         return f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{bucketed}{where}"
 
@@ -196,7 +218,7 @@ class TableCatalog(Catalog):
         token = uuid.uuid4().hex
         helper, aside = f"{self.name}__a{token}", f"{self._folder()}__a{token}"
         self.spark.sql(f"CREATE TABLE {helper} LIKE {self.name} LOCATION '{aside}'")
-        rows.write.insertInto(helper)
+        self._stored(rows).write.insertInto(helper)
         move_data_files(self.spark, aside, self.current_location())
         self.spark.sql(f"DROP TABLE {helper}")
         self.spark.catalog.refreshTable(self.name)
@@ -221,7 +243,7 @@ class TableCatalog(Catalog):
         target = f"{parent}/{leaf.split('__v')[0]}__v{token}"
         helper = f"{self.name}__v{token}"
         self.spark.sql(self._ddl(helper, target))
-        rows.select(*CATALOG_COLUMNS).write.insertInto(helper)
+        self._stored(rows).write.insertInto(helper)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{target}'")
         self.spark.sql(f"DROP TABLE {helper}")
         self.spark.sql(f"REFRESH TABLE {self.name}")

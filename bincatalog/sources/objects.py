@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from bincatalog.functions.paths import directory_of, is_scannable_name, rest_of
+from bincatalog.functions.paths import directory_of, folder_of, is_scannable_name, rest_of
 from bincatalog.schema import BINARY_FILE_SCHEMA
 from bincatalog.work import materialize, ship_by_value
 
@@ -119,9 +119,8 @@ class ObjectSource:
 
 def path_ranges(chosen: DataFrame) -> Column:
     """A filter that holds for all paths of ``chosen``, as ranges, so that a scan can skip what lies outside."""
-    directory = F.expr("left(path, length(path) - length(substring_index(path, '/', -1)))")
     spans = [F.min("path").alias("low"), F.max("path").alias("high")]
-    found = chosen.groupBy(directory).agg(*spans).limit(CHOICE_RANGES + 1).collect()
+    found = chosen.groupBy(folder_of(F.col("path"))).agg(*spans).limit(CHOICE_RANGES + 1).collect()
     if len(found) > CHOICE_RANGES:
         found = chosen.agg(*spans).collect()
     return reduce(Column.__or__, [F.col("path").between(r["low"], r["high"]) for r in found], F.lit(False))

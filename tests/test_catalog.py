@@ -131,3 +131,28 @@ def test_parquet_folder_catalogue(spark, tmp_path):
     with pytest.raises(Exception) as err:
         ParquetCatalog(spark, "file:" + str(bad)).read().collect()
     assert not isinstance(err.value, AssertionError)
+
+
+def test_a_run_over_one_directory_reads_only_its_part_of_the_catalogue(spark):
+    from test_ingest import T0, fresh_catalog, source_and_targets
+
+    from bincatalog.plans import ingest
+
+    source, targets = source_and_targets(spark, "sf0.01")
+    name = f"by_folder_{uuid.uuid4().hex[:10]}"
+    cat = TableCatalog(spark, name, scratch_path(spark, name), buckets=32, by_folder=True)
+    plain = fresh_catalog(spark, "sf0.01")
+    cat.append(plain.read())
+    cat.replace(cat.read())
+    for own in ([t for t in targets if t.directory == "incoming"], targets):
+        want = sorted(r["path"] for r in ingest.new_files(source, own, plain).collect())
+        assert sorted(r["path"] for r in ingest.new_files(source, own, cat).collect()) == want and want
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")  # so that the plan tells the buckets
+    try:
+        plan = ingest.new_files(source, targets[:1], cat)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert "SelectedBucketsCount: 1 out of 32" in plan
+    assert cat.read().exceptAll(plain.read()).count() == 0 and cat.read().count() == plain.read().count()
+    ingest.backfill_catalog(source, targets, cat, T0)
+    assert ingest.new_files(source, targets, cat).count() == 0
