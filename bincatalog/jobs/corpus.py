@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bincatalog.jobs._common import inventory, scan_targets
-from bincatalog.plans import corpus
+from bincatalog.plans import contents, corpus
 from bincatalog.sources import tables
+from bincatalog.work import scratch_path
 
 
 def approx_distinct_contents_per_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +38,21 @@ def import_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.import_count_distribution(tables.objects(spark, folder))
 
 
+def catalog_distinct_binaries(spark: SparkSession, folder: str, target: str | None = None, earlier: str | None = None) -> DataFrame:
+    """The catalogue by content, in a fresh folder unless ``target`` names one."""
+    target = target or scratch_path(spark, "distinct-binaries")
+    return contents.catalog_distinct_binaries(tables.objects(spark, folder), tables.catalog_rows(spark, folder), target, earlier)
+
+
+def new_content_per_binary(spark: SparkSession, folder: str) -> DataFrame:
+    return contents.new_content_per_binary(tables.objects(spark, folder))
+
+
+def binary_string_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The index of readable text, in a fresh folder unless ``target`` names one."""
+    return contents.index_binary_strings(tables.objects(spark, folder), target or scratch_path(spark, "string-index"))
+
+
 def path_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.path_collisions(tables.objects(spark, folder))
 
