@@ -28,7 +28,7 @@ def stream_corrupt_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_directory_counts(spark: SparkSession, folder: str) -> DataFrame:
     result, ckpt = scratch_path(spark, "directory-counts"), scratch_path(spark, "directory-counts-checkpoint")
     arrivals.directory_counts(_stream(spark, folder), scan_targets(spark, folder), result, ckpt)
-    return spark.read.parquet(result)
+    return arrivals.latest_counts(spark, result)
 
 
 def stream_hourly_arrivals(spark: SparkSession, folder: str, lateness: str = "2 hours") -> DataFrame:

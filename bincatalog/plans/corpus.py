@@ -21,7 +21,7 @@ from bincatalog.functions.pe import corrupt_reason, file_type_of_characteristics
 from bincatalog.functions.pe_tables import pe_import_hash, pe_imported_modules, pe_sections
 from bincatalog.functions.times import utc_wall_clock
 from bincatalog.operators.extract import with_metadata
-from bincatalog.operators.selection import quota, top_per_group
+from bincatalog.operators.selection import SALT_BUCKETS, quota, top_per_group
 from bincatalog.sources.objects import ObjectSource, ScanTarget
 from bincatalog.work import ship_by_value
 
@@ -155,6 +155,7 @@ def path_collisions(objects: DataFrame) -> DataFrame:
 
     Keys with a single path are dropped by an aggregation first, so only
     colliding paths reach the pairing join; the pairs are the answer itself.
+    The pairs of a large group are made by several tasks, each with a part of it.
     """
     paths = objects.select("path").where(F.col("path").isNotNull()).distinct()
     # NFC leaves pure ASCII unchanged, so only the other paths go through Python.
@@ -166,8 +167,9 @@ def path_collisions(objects: DataFrame) -> DataFrame:
     for kind, keyed in (("case", paths.select("path", F.lower(F.col("path")).alias("_k"))), ("nfc", nfc_keyed)):
         colliding = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_k")
         members = keyed.join(colliding, "_k", "left_semi")
-        a, b = members.alias("a"), members.alias("b")
-        pairs = a.join(b, (F.col("a._k") == F.col("b._k")) & (F.col("a.path") < F.col("b.path"))).select(
+        a = members.withColumn("_part", F.pmod(F.xxhash64("path"), F.lit(SALT_BUCKETS)).cast("int")).alias("a")
+        b = members.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))).alias("b")
+        pairs = a.join(b, (F.col("a._k") == F.col("b._k")) & (F.col("a._part") == F.col("b._part")) & (F.col("a.path") < F.col("b.path"))).select(
             F.col("a.path").alias("path_a"), F.col("b.path").alias("path_b"), F.lit(kind).alias("kind")
         )
         frames.append(pairs)

@@ -292,9 +292,13 @@ class ParquetCatalog(Catalog):
 
 
 class JdbcCatalog(Catalog):
-    """A catalogue table reached over JDBC (read, append, create-if-missing)."""
+    """A catalogue table reached over JDBC (read, append, create-if-missing).
 
-    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None):
+    It is read by ``readers`` tasks at once, each a range of ids.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None, readers: int = 8):
+        self.readers = readers
         self.spark = spark
         self.url = url
         self.table = table
@@ -315,6 +319,16 @@ class JdbcCatalog(Catalog):
     def _read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
 
+    def read(self) -> DataFrame:
+        ids = super().read().agg(F.min("id"), F.max("id")).first()
+        if ids[0] is None or self.readers == 1:
+            return super().read()
+        rows = self.spark.read.jdbc(self.url, self.table, column="id", lowerBound=ids[0], upperBound=ids[1] + 1, numPartitions=self.readers, properties=self.properties)
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields])
+
+    def max_id(self) -> int:
+        return super().read().agg(F.max("id")).first()[0] or 0
+
     def create_if_missing(self) -> bool:
         if self.exists():
             return False

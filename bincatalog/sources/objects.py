@@ -43,9 +43,6 @@ CHOICE_RANGES = 64
 # Bytes of files that a task opens, and that it hands on at a time (or one file, if that is larger).
 TASK_BYTES = 128 << 20
 BATCH_BYTES = 16 << 20
-# A configured directory list larger than this is refused: it is collected to
-# the driver to build the per-root filters.
-MAX_CONFIGURED_DIRECTORIES = 100_000
 
 # Schemes of Hadoop's connectors under the names that pyarrow knows.
 STORE_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -77,9 +74,7 @@ def configured_directories(scan_dirs: DataFrame) -> list[ScanTarget]:
         .groupBy(F.col("bucket").cast("string").alias("bucket"), F.col("directory").cast("string").alias("directory"))
         .agg(F.min("position").alias("position"))
     )
-    rows = first.orderBy("position").limit(MAX_CONFIGURED_DIRECTORIES + 1).collect()
-    if len(rows) > MAX_CONFIGURED_DIRECTORIES:
-        raise ValueError(f"more than {MAX_CONFIGURED_DIRECTORIES} configured directories")
+    rows = first.orderBy("position").collect()  # a list that people keep
     if not rows:
         raise ValueError("the directory configuration is empty")
     return [ScanTarget(r["bucket"].rstrip("/"), r["directory"]) for r in rows]

@@ -76,8 +76,9 @@ def directory_counts(
 ):
     """Keep a result table of running counts per (source_dir, file_type, architecture).
 
-    The state store holds one row per group; after each batch the complete
-    (small) result replaces the table at ``result``.
+    The state store holds one row per group. Each batch adds the complete (small)
+    result to the table at ``result`` as one file under its own number, so readers of
+    ``latest_counts`` see whole results only, and always have one.
     """
     tagged = in_configured_directories(stream, scan_targets)
     m = with_metadata(tagged, keep=["source_dir", "content"])
@@ -86,11 +87,17 @@ def directory_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, drain)
 
 
+def latest_counts(spark: SparkSession, result: str) -> DataFrame:
+    """The counts that the latest batch of ``directory_counts`` published."""
+    every = spark.read.parquet(result)
+    return every.where(F.col("batch") == every.agg(F.max("batch")).first()[0]).drop("batch")
+
+
 def hourly_arrivals(
     stream: DataFrame,
     scan_targets: Sequence[ScanTarget],

@@ -14,7 +14,7 @@ from bincatalog.jobs import streams as stream_jobs
 from bincatalog.plans import audit
 from bincatalog.sources import tables
 from bincatalog.sources.catalog import TableCatalog
-from bincatalog.sources.objects import InventorySource, configured_directories
+from bincatalog.sources.objects import InventorySource, ScanTarget, configured_directories
 from bincatalog.streaming import arrivals
 from bincatalog.work import scratch_path
 
@@ -166,3 +166,30 @@ def test_stream_ingest_catalogues_each_new_file_once_across_restarts(spark):
     expected_cat = staged(spark, "sf0.01")
     expected = {r["path"] for r in new_files(InventorySource(tables.objects(spark, folder)), targets, expected_cat).collect()}
     assert set(added) == expected
+
+
+def test_an_hour_closes_and_later_stragglers_are_dropped(spark, tmp_path):
+    folder, target = tmp_path / "arriving", ScanTarget("s3a://b", "d")
+    sink, ckpt = scratch_path(spark, "hourly"), scratch_path(spark, "hourly-ckpt")
+
+    def arrive(number, times):
+        rows = [(f"s3a://b/d/f{number}-{i}", dt.datetime(2026, 3, 1, *t, tzinfo=dt.timezone.utc), 10, b"x" * 10) for i, t in enumerate(times)]
+        files = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+        files.coalesce(1).write.mode("append").parquet(str(folder))
+        arrivals.hourly_arrivals(arrivals.object_stream(spark, str(folder)), [target], sink, ckpt, "2 hours")
+        return sorted((r["hour_start"].hour, r["files"], r["bytes"]) for r in spark.read.parquet(sink).collect())
+
+    assert arrive(1, [(10, 5), (10, 50), (14, 30)]) == [(10, 2, 20)]
+    # 10:20 comes after its hour closed; 13:40 is late too, but its hour is still open.
+    assert arrive(2, [(10, 20), (13, 40), (20, 0)]) == [(10, 2, 20), (13, 1, 10), (14, 1, 10)]
+
+
+def test_readers_of_the_counts_see_the_latest_whole_result(spark, tmp_path):
+    folder = tmp_path / "arriving"
+    result, ckpt = scratch_path(spark, "counts"), scratch_path(spark, "counts-ckpt")
+    for n in (1, 2, 3):
+        rows = spark.range(n).selectExpr(f"concat('s3a://b/d/{n}-', id) path", "timestamp'2026-03-01' modificationTime", "2L length", "cast('ab' as binary) content")
+        rows.coalesce(1).write.mode("append").parquet(str(folder))
+        arrivals.directory_counts(arrivals.object_stream(spark, str(folder)), [ScanTarget("s3a://b", "d")], result, ckpt)
+        files = n * (n + 1) // 2
+        assert [tuple(r) for r in arrivals.latest_counts(spark, result).collect()] == [("d", None, None, files, 2 * files)]
