@@ -20,6 +20,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -222,8 +223,9 @@ def _appended_by_run(catalog: Catalog, start: int, runs: list[tuple[int, int]],
 
     The catalogue is read once, however many runs there were.
     """
-    last = runs[-1][1] if runs else start
-    ends = F.array(*[F.lit(end).cast("long") for _, end in runs]).cast("array<bigint>")
+    so_far = list(accumulate((end for _, end in runs), max, initial=start))  # a run without rows has no last id
+    last = so_far[-1]
+    ends = F.array(*[F.lit(end).cast("long") for end in so_far[1:]]).cast("array<bigint>")
     numbers = F.array(*[F.lit(no).cast(kind) for no, _ in runs]).cast(f"array<{'bigint' if kind == 'long' else kind}>")
     rows = catalog.read().where((F.col("id") > start) & (F.col("id") <= last))
     return rows.withColumn("run_no", F.get(numbers, F.size(F.filter(ends, lambda end: end < F.col("id")))))

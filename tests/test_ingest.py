@@ -187,3 +187,12 @@ def test_wall_clock_when_clocks_go_back(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2026-11-01 06:30:00", "2026-11-01 05:30:00.000123"]
+
+
+def test_replayed_runs_without_files_change_nothing_for_the_others(spark):
+    source, targets = source_and_targets(spark, "sf0.001")
+    cat = fresh_catalog(spark, "sf0.001")
+    new, dirs = plain_new_files(spark, "sf0.001")
+    runs = [ingest.ScheduledRun(n, T0, budget) for n, budget in enumerate([0, dirs, 1, None, None, 0])]
+    got = {r["file_path"]: r["run_no"] for r in ingest.replay_ingest_runs(source, targets, cat, runs).collect()}
+    assert got == {m[0]: 1 if i == 0 else 3 for own in new.values() for i, m in enumerate(own)}
