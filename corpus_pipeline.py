@@ -18,6 +18,10 @@ from bincatalog.llm.packing import pack_documents
 from bincatalog.work import scratch_path
 
 
+#: Share of its characters that a document must keep when repeated passages are cut.
+LEAST_LEFT = 0.2
+
+
 def _rows_with_keys(docs: DataFrame) -> DataFrame:
     """``key, row``: every row as a struct with a number of its own, as ids may repeat or be NULL.
 
@@ -35,10 +39,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and drop documents that held nothing else."""
+    """Cut passages that an earlier document has, and drop documents of which less than LEAST_LEFT is left.
+
+    Such a rest is what tells a near copy from its original, or a few lines around a shared text: without the
+    passages it makes no document, and near-duplicate removal could not see where it comes from. Documents
+    without any text go too. An empty table gives an empty one.
+    """
     bound_batches(spark)
-    cleaned = remove_repeated_passages(docs).where(F.trim("text") != "")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    whole = "_" * (1 + max(map(len, docs.columns))) + "whole"  # no column has this name
+    cleaned = remove_repeated_passages(docs.withColumn(whole, F.length("text")))
+    kept = cleaned.where(F.col("text").rlike(r"\S") & (F.length("text") >= LEAST_LEFT * F.col(whole))).drop(whole)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
