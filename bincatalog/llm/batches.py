@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import types
 from collections.abc import Iterator
@@ -19,7 +20,9 @@ ship_by_value(__name__)
 SLICE_BYTES = 1 << 20
 #: Module names of what workers keep between tasks.
 STATE = "_worker_state_"
-
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
 
 #: Bytes of rows that Spark sends to a Python worker at a time (or one row, if that row is longer).
 BATCH_BYTES = 4 << 20
@@ -77,6 +80,11 @@ def string_bytes(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def count_words(text: str) -> int:
+    """Words between white space; in scripts without spaces, each character counts as one."""
+    return len(text.split() if text.isascii() else UNSPACED_CHARACTER.sub(" x ", text).split())
+
+
 def worker_state(name: str) -> dict:
     """A dict kept by this Python worker from one task to the next.
 

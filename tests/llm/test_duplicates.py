@@ -131,6 +131,26 @@ def test_short_passages_between_differing_lines_are_removed(make_documents):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_repeated_and_missing_ids_change_nothing_for_others(spark):
+    rng = random.Random(13)
+    passage, own = "\n".join(words(rng, 20) for _ in range(3)), [words(rng, 9) for _ in range(5)]
+    imports = "import os\nimport sys"
+    rows = [(1, f"{own[0]}\n{passage}"), (2, f"{own[1]}\n{passage}"), (2, own[2]), (None, own[3]), (3, f"{passage}\n{own[4]}"), (4, f"{imports}\n{own[0]}"), (5, f"{imports}\n{own[1]}")]
+    want = [rows[0], (2, own[1]), (2, own[2]), (None, own[3]), (3, own[4]), *rows[5:]]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    unnamed = remove_repeated_passages(spark.createDataFrame([(None, rows[0][1]), *rows[1:3]], "doc_id long, text string"))
+    assert sorted(map(tuple, unnamed.collect()), key=repr) == sorted([(None, rows[0][1]), (2, own[1]), (2, own[2])], key=repr)
+
+
+def test_long_passages_without_spaces_are_removed(make_documents):
+    rng = random.Random(14)
+    sentence = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    shared, own = sentence(60), [sentence(20) for _ in range(2)]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(make_documents([f"{o}\n{shared}" for o in own])).collect()}
+    assert got == {0: f"{own[0]}\n{shared}", 1: own[1]}
+
+
 def test_tiles_find_reordered_passages():
     item = words(random.Random(3), 30).split()
     text = ["x", *item[20:], "y", "z", *item[:20], "x"]
