@@ -1,7 +1,8 @@
 """Documents that contain benchmark items, found by greedy string tiling.
 
 Runs of words that a document shares with a benchmark item are seeds; only pairs with a seed are looked
-at closely. For such a pair, the longest common runs that do not overlap are marked as tiles, again and
+at closely. Seeds that many documents and items have, such as a common opening, are left aside as long as
+they alone could not cover enough of the item, so texts that share nothing else are not compared. For such a pair, the longest common runs that do not overlap are marked as tiles, again and
 again, until no run of the least length is left. The share of the item's words under tiles shows a leak
 even if the item's passages stand in another order or other text is mixed in.
 """
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bincatalog.llm.batches import read_table, text_column, text_slices
+from bincatalog.llm.batches import UNSPACED, UNSPACED_CHARACTER, read_table, stored, text_column, text_slices
 from bincatalog.work import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -44,7 +45,9 @@ def normal(word: str) -> str:
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words without the punctuation around them."""
+    """Lower-case words without the punctuation around them; in scripts without spaces, single characters."""
+    if not text.isascii():
+        text = UNSPACED_CHARACTER.sub(r" \g<0> ", text)
     return [w for w in map(normal, text.split()) if w]
 
 
@@ -98,7 +101,7 @@ def tiles(item: list[str], text: list[str], least: int = LEAST_WORDS) -> list[tu
 
 def seeds(texts: pa.Array, size: int = LEAST_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words of NULL-free texts, and the text that each is from."""
-    split = pc.utf8_split_whitespace(texts)
+    split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, f"([{UNSPACED}])", r" \1 "))
     coded = split.flatten().dictionary_encode()
     known = [normal(w) for w in coded.dictionary.to_pylist()]
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) if w else 0 for w in known), np.uint64, len(known))[coded.indices.to_numpy()]
@@ -117,13 +120,31 @@ def filter_places(runs: np.ndarray) -> np.ndarray:
     return np.stack([runs >> np.uint64(40), (runs * np.uint64(ROLL)) >> np.uint64(40)]).astype(np.int64)
 
 
+def leading_seeds(found: list[dict[str, int]], coverage: float) -> list[int]:
+    """The item's seeds without the most common ones that together cover less than ``coverage`` of its words.
+
+    ``found`` has the place (``at``) of every seed of the item and how ``common`` it is. A document that has
+    none of the seeds returned cannot hold so much of the item.
+    """
+    found = sorted(found, key=lambda s: (-s["common"], s["at"]))
+    needed, covered = coverage * (len(found) + LEAST_WORDS - 1) - 1e-6, set()
+    for k, seed in enumerate(found):
+        covered.update(range(seed["at"], seed["at"] + LEAST_WORDS))
+        if len(covered) >= needed:
+            return sorted({s["seed"] for s in found[k:]})
+    return []
+
+
 def _benchmark_seeds(benchmark: DataFrame) -> DataFrame:
+    """``seed, item, at``: every run of words of every item."""
+
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             runs, of = seeds(text_column(batch, "text"))
-            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), batch.column("item_id").take(pa.array(of))], ["seed", "item_id"])
+            at = np.arange(len(of)) - np.searchsorted(of, of)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), batch.column("item").take(pa.array(of)), pa.array(at)], ["seed", "item", "at"])
 
-    return benchmark.mapInArrow(of_items, "seed long, item_id long").distinct()
+    return benchmark.select("item", "text").mapInArrow(of_items, "seed long, item long, at long")
 
 
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -139,14 +160,16 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least: float = 0.0) -> DataFrame:
     """``doc_id, item_id, coverage, tiles`` for each document and item that share a run of five words.
 
-    ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other columns
+    With ``least``, pairs of less coverage may be missing, which saves the work on them. ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other columns
     are not read. ``coverage`` is the share of the item's words under tiles. NULL or empty texts, and
-    items of fewer than five words, overlap with nothing. Of rows with one ``doc_id``, each has its own.
+    items of fewer than five words, overlap with nothing. Of rows with one ``doc_id`` or ``item_id``, or with
+    none, each has its own. In scripts without spaces, characters count as words.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
+    items = materialize(items).withColumn("item", F.monotonically_increasing_id())
     item_seeds = materialize(_benchmark_seeds(items))
     bitmap = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
 
@@ -163,7 +186,17 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     candidates = materialize(texts.mapInArrow(with_seeds, "doc_id long, text string, seeds array<long>")).withColumn("row", F.monotonically_increasing_id())
-    pairs = candidates.select("row", F.explode("seeds").alias("seed")).distinct().join(item_seeds, "seed").select("row", "item_id").distinct()
+    held = candidates.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
+
+    @F.arrow_udf("array<long>")
+    def leading(found: pa.Array) -> pa.Array:
+        return pa.array([leading_seeds(f, least) for f in found.to_pylist()], pa.list_(pa.int64()))
+
+    # Pairs of documents and items that each seed would make.
+    common = held.groupBy("seed").agg(F.count("*").alias("documents")).join(item_seeds.groupBy("seed").agg(F.count("*").alias("items")), "seed")
+    weighed = item_seeds.join(common.select("seed", (F.col("documents") * F.col("items")).alias("common")), "seed", "left").fillna(0, ["common"])
+    leads = weighed.groupBy("item").agg(F.collect_list(F.struct("seed", "at", "common")).alias("found")).select("item", F.explode(leading("found")).alias("seed"))
+    pairs = held.join(stored(leads, "benchmark-seeds"), "seed").select("row", "item").distinct()
 
     @F.arrow_udf("struct<coverage: double, tiles: int>")
     def tiled(texts: pa.Array, items: pa.Array) -> pa.Array:
@@ -174,13 +207,16 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             out.append({"coverage": sum(n for _, _, n in found) / max(1, len(words)), "tiles": len(found)})
         return pa.array(out, pa.struct([("coverage", pa.float64()), ("tiles", pa.int32())]))
 
-    texts_of_pairs = pairs.join(items.withColumnRenamed("text", "item"), "item_id").join(candidates.select("row", "doc_id", "text"), "row")
-    return texts_of_pairs.select("doc_id", "item_id", tiled("text", "item").alias("t")).select("doc_id", "item_id", "t.coverage", "t.tiles")
+    texts_of_pairs = pairs.join(items.withColumnRenamed("text", "item_text"), "item").join(candidates.select("row", "doc_id", "text"), "row")
+    return texts_of_pairs.select("doc_id", "item_id", tiled("text", "item_text").alias("t")).select("doc_id", "item_id", "t.coverage", "t.tiles")
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """``doc_id, items, coverage`` of documents that hold at least ``coverage`` of an item, and the most they hold of one."""
-    found = benchmark_overlaps(documents, benchmark).where(F.col("coverage") >= coverage)
+    """``doc_id, items, coverage`` of documents that hold at least ``coverage`` of an item, and the most they hold of one.
+
+    ``items`` lists ids, so an item without one leaves no trace there.
+    """
+    found = benchmark_overlaps(documents, benchmark, coverage).where(F.col("coverage") >= coverage)
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"), F.max("coverage").alias("coverage"))
 
 

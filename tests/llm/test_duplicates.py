@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 from bincatalog.llm.components import connected_components
-from bincatalog.llm.decontamination import benchmark_overlaps, contaminated_documents, tiles
+from bincatalog.llm.decontamination import benchmark_overlaps, contaminated_documents, leading_seeds, tiles, words_of
 from bincatalog.llm.line_chunks import chunk_lines, remove_repeated_passages
 from bincatalog.llm.near_duplicates import fingerprint_keys, fingerprint_links, near_duplicate_groups, spanning_links
 
@@ -177,3 +177,37 @@ def test_contaminated_documents(spark, make_documents, odd_texts):
     assert part_of[2, 1] == 8 / 30
     assert contaminated_documents(make_documents(texts), benchmark.where("false")).count() == 0
     assert contaminated_documents(make_documents(texts).where("false"), benchmark).count() == 0
+
+
+def test_items_without_spaces_or_ids_are_found(spark, make_documents):
+    rng = random.Random(15)
+    chinese, unnamed, kana = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(40)), words(rng, 30), "".join(chr(rng.randrange(0x3041, 0x3090)) for _ in range(30))
+    benchmark = spark.createDataFrame([(1, chinese), (None, unnamed), (2, kana), (2, words(rng, 30))], "item_id long, text string")
+    texts = [f"前文{chinese}后文", f"{words(rng, 9)} {unnamed}", f"{kana}。", chinese[:12], words(rng, 60)]
+    found = {r.doc_id: r["items"] for r in contaminated_documents(make_documents(texts), benchmark).collect()}
+    assert found == {0: [1], 1: [], 2: [2]}
+
+
+def test_contamination_matches_tiling_every_pair(spark, make_documents):
+    rng = random.Random(16)
+    opening, letters = words(rng, 12), [words(rng, 1) for _ in range(12)]
+    items = [f"{opening} {words(rng, 20)}" for _ in range(12)] + [" ".join(rng.choices(letters, k=rng.randint(3, 30))) for _ in range(12)]
+    texts = [f"{opening} {words(rng, 30)}" for _ in range(12)]
+    for _ in range(40):
+        item = rng.choice(items).split()
+        a, b = sorted(rng.choices(range(len(item) + 1), k=2))
+        texts.append(" ".join([*item[b:], words(rng, 3), *item[a:b], *rng.choices(letters, k=9)]))
+    want = {}
+    for i, text in enumerate(texts):
+        for k, item in enumerate(items):
+            share = sum(n for _, _, n in tiles(words_of(item), words_of(text))) / len(words_of(item))
+            if share >= 0.6:
+                want.setdefault(i, []).append(k)
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {r.doc_id: r["items"] for r in contaminated_documents(make_documents(texts), benchmark).collect()} == want
+
+
+def test_common_openings_make_no_pairs():
+    found = [{"seed": i, "at": i, "common": 90_000 if i < 8 else 1} for i in range(28)]
+    assert not set(range(8)) & set(leading_seeds(found, 0.6))
+    assert leading_seeds(found, 0.0) == list(range(28)) and leading_seeds([], 0.6) == []
