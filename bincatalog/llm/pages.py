@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is not markup, up to their end tag.
 RAW = frozenset("script style textarea title iframe noembed noframes noscript xmp".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-CONTAINERS = frozenset("html body main article section div td center".split())
-BESIDE_TEXT = frozenset("nav header footer aside form button select option menu dialog template svg canvas object audio video head".split())
+CONTAINERS = frozenset("html body main article section div td center form".split())
+BESIDE_TEXT = frozenset("nav header footer aside button select option menu dialog template svg canvas object audio video head".split())
 BESIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar toolbar".split())
 #: Names that start the class or id of what stands beside a text.
 BESIDE_NAMES = frozenset(
@@ -35,7 +36,13 @@ BESIDE_NAMES = frozenset(
     "newsletter notice notification pagination pager popup promo promoted related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Words that may stand before such a name, as in ``site-header``.
-BEFORE_NAMES = frozenset("article blog bottom entry global left main page post reader right site top user".split())
+BEFORE_NAMES = frozenset("article blog bottom entry global left main page post right site top".split())
+#: What belongs to these people, as in ``reader-opinions``, is comments.
+READERS = frozenset("reader readers user users visitor visitors".split())
+COMMENT_NAMES = READERS | frozenset("comment comments disqus replies reply respond".split())
+#: Names that parts of an article have too, as in ``related-work``; what follows them tells.
+DOUBTFUL_NAMES = frozenset("alert notice related search share".split())
+COLLECTIONS = frozenset("area articles bar block box btn button buttons container content form icons items links list message news pages panel posts products reading section stories topics videos widget wrapper".split())
 #: These hold a page's text whatever their class says.
 ALWAYS_READ = frozenset("html body main article".split())
 #: End tags that an opening tag implies.
@@ -44,22 +51,28 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 WHOLE = frozenset({"article", "main"})
 #: Characters of a block outside links that make it running text.
 RUNNING = 40
+#: Blocks of running text that advertisements and notices do not have.
+WRAPPED_BLOCKS = 3
 #: Beside the text directly in a page's body stand small prints too, so there it takes this share of the text found.
 BODY_SHARE = 0.1
-#: Innermost elements that make up a path.
-PATH_LABELS = 12
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|</[^>]*(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 
 @dataclass(slots=True)
 class Element:
     tag: str
-    path: tuple[str, ...]
+    #: A hash of the tags and classes from the root to here, as paths may be long.
+    path: str
     beside: bool
     chosen: bool
     parent: Element | None = None
+    #: The innermost element, from here outwards, that looks as if it stood beside the text, by its name or as a form.
+    suspect: Element | None = None
+    comments: bool = False
+    #: Whether this is, or is in, an article or main element.
+    article: bool = False
 
 
 def opened(tag: str, attributes: str, parent: Element, path: str | None) -> Element:
@@ -67,12 +80,60 @@ def opened(tag: str, attributes: str, parent: Element, path: str | None) -> Elem
     found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
     classes = found.get("class", "").lower().split()
     beside = parent.beside or tag in BESIDE_TEXT or "hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in BESIDE_ROLES
+    label = ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in classes)])
+    here = xxhash.xxh3_128_hexdigest(f"{parent.path}/{label}")
+    element = Element(tag, here, beside, parent.chosen or here == path, parent, parent.suspect, article=parent.article or tag in WHOLE)
     if not beside and tag not in ALWAYS_READ:
-        for name in [*classes, found.get("id", "").lower()]:
-            parts = re.split(r"[-_]+", name)
-            beside = beside or parts[0] in BESIDE_NAMES or (parts[0] in BEFORE_NAMES and parts[-1] in BESIDE_NAMES)
-    here = (*parent.path, ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in classes)]))[-PATH_LABELS:]
-    return Element(tag, here, beside, parent.chosen or (path is not None and "/".join(here) == path), parent)
+        names = [re.split(r"[-_]+", name) for name in [*classes, found.get("id", "").lower()]]
+        if tag in INLINE:  # a link in a line may be styled like one of a menu
+            names = [parts for parts in names if len(parts) == 1 or parts[-1] in COLLECTIONS]
+        if tag == "form" or any(map(beside_name, names)):
+            element.suspect = element
+            element.comments = any(parts[0] in COMMENT_NAMES or parts[-1] in COMMENT_NAMES for parts in names)
+    return element
+
+
+def beside_name(parts: list[str]) -> bool:
+    """Whether a class or id, cut at its hyphens, names something beside the text."""
+    first, last = parts[0], parts[-1]
+    if first in DOUBTFUL_NAMES and len(parts) > 1:
+        return last in COLLECTIONS or last in BESIDE_NAMES
+    return first in BESIDE_NAMES or (len(parts) > 1 and (first in READERS or (first in BEFORE_NAMES and last in BESIDE_NAMES)))
+
+
+def without_suspects(found: list[tuple[str, int, Element, bool, Element]]) -> list[tuple[str, int, Element, bool]]:
+    """The blocks that no suspect holds, where one with most of the page's running text is no suspect.
+
+    Such an element is a wrapper around the page if it also has a headline or an article in it, or several
+    blocks of running text. Comments may be all that too, but for the headline.
+    """
+    total, held, several, whole, headed = 0, defaultdict(int), defaultdict(int), set(), set()
+    for _, running, _, headline, element in found:
+        running = running if running >= RUNNING else 0
+        # Text in comments says nothing about what the other elements are.
+        suspects, e = [], element.suspect
+        while e is not None:
+            suspects.append(e)
+            e = e.parent.suspect
+        if not any(e.comments for e in suspects):
+            total += running
+        for e in suspects:
+            held[id(e)] += running
+            several[id(e)] += running > 0
+            if headline:
+                headed.add(id(e))
+            if element.article and not e.article:
+                whole.add(id(e))
+
+    def wraps(e: Element) -> bool:
+        return 2 * held[id(e)] > total and (id(e) in headed or (not e.comments and (id(e) in whole or several[id(e)] >= WRAPPED_BLOCKS)))
+
+    def stays(e: Element | None) -> bool:
+        while e is not None and wraps(e):
+            e = e.parent.suspect
+        return e is None
+
+    return [(text, running, around, headline) for text, running, around, headline, element in found if stays(element.suspect)]
 
 
 def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element, bool]]:
@@ -82,7 +143,7 @@ def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element,
     whether it is a headline.
     White space is one space and character references are decoded.
     """
-    root = Element("page", ("page",), False, path == "page")
+    root = Element("page", "page", False, path == "page")
     stack, found, pieces, linked, at = [root], [], [], 0, 0
 
     def end_block() -> None:
@@ -91,7 +152,7 @@ def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element,
             text = " ".join(unescape("".join(pieces)).split())
             if text:
                 around = next((e for e in reversed(stack) if e.tag in CONTAINERS), root)
-                found.append((text, len(text) - min(linked, len(text)), around, stack[-1].tag == "h1"))
+                found.append((text, len(text) - min(linked, len(text)), around, stack[-1].tag == "h1", stack[-1]))
             pieces.clear()
         linked = 0
 
@@ -135,12 +196,12 @@ def blocks(html: str, path: str | None = None) -> list[tuple[str, int, Element,
             if stack[-1].tag in CLOSED_BY.get(name, ()):
                 stack.pop()
             stack.append(opened(name, tag[3] or tag[6] or "", stack[-1], path))
-        elif name in INLINE and (tag[3] or tag[6]) and opened(name, tag[3] or tag[6], stack[-1], None).beside and not stack[-1].beside:
+        elif name in INLINE and name not in VOID and (tag[3] or tag[6]) and not stack[-1].beside and ((e := opened(name, tag[3] or tag[6], stack[-1], None)).beside or e.suspect is e):
             close = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(html, at)  # such as a share button within a line
             at = close.end() if close else at
     text(at, len(html))
     end_block()
-    return found
+    return without_suspects(found)
 
 
 def whole_article(found: list[tuple[str, int, Element, bool]], best: Element) -> Element:
@@ -183,14 +244,14 @@ def best_path(found: list[tuple[str, int, Element, bool]]) -> str | None:
 
     A container counts half of what its children have.
     """
-    scores: dict[tuple[str, ...], float] = defaultdict(float)
-    named: dict[tuple[str, ...], Element] = {}
+    scores: dict[str, float] = defaultdict(float)
+    named: dict[str, Element] = {}
     for _, running, around, _ in found:
         for element, share in ((around, 1), (around.parent, 0.5)):
             if element is not None:
                 scores[element.path] += running * share
                 named.setdefault(element.path, element)
-    return "/".join(whole_article(found, named[max(scores, key=lambda p: (scores[p], p))]).path) if scores else None
+    return whole_article(found, named[max(scores, key=lambda p: (scores[p], p))]).path if scores else None
 
 
 def main_text(html: str, path: str | None) -> str:
