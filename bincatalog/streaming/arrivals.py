@@ -26,11 +26,16 @@ from bincatalog.sources.objects import InventorySource, ScanTarget
 def object_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Inventory files (Parquet with the ``binaryFile`` schema) landing in ``folder``, as a stream."""
-    reader = spark.readStream.schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+    """Inventory files (Parquet with the ``binaryFile`` schema) landing in ``folder``, as a stream.
+
+    ``glob`` names them. What it matches may also be a folder, as Spark writes a table: its files are streamed.
+    """
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark streams a single file only when a pattern leads to it, so a plain name gets one: "a.parque[t]".
+    pattern = glob if set(glob) & set("*?[{\\") else f"{glob[:-1]}[{glob[-1]}]"
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def binary_directory_stream(spark: SparkSession, target: ScanTarget) -> DataFrame:

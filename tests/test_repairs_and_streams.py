@@ -193,3 +193,17 @@ def test_readers_of_the_counts_see_the_latest_whole_result(spark, tmp_path):
         arrivals.directory_counts(arrivals.object_stream(spark, str(folder)), [ScanTarget("s3a://b", "d")], result, ckpt)
         files = n * (n + 1) // 2
         assert [tuple(r) for r in arrivals.latest_counts(spark, result).collect()] == [("d", None, None, files, 2 * files)]
+
+
+def inventory_in_parts(spark, tmp_path):
+    """Made-up objects in a table that is a folder of several files, as Spark writes one."""
+    rows = [(f"s3a://b/d/f{i}.exe", dt.datetime(2026, 3, 1, i, tzinfo=dt.timezone.utc), 10, b"no program") for i in range(9)]
+    objects = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+    objects.repartition(3).write.parquet(f"{tmp_path}/binary_files.parquet")
+    spark.createDataFrame([(1, "s3a://b", "d")], "position int, bucket string, directory string").write.parquet(f"{tmp_path}/scan_dirs.parquet")
+    return str(tmp_path)
+
+
+def test_alerts_come_from_every_part_of_a_table(spark, tmp_path):
+    alerts = stream_jobs.stream_corrupt_file_alerts(spark, inventory_in_parts(spark, tmp_path)).collect()
+    assert sorted(tuple(r) for r in alerts) == [(f"s3a://b/d/f{i}.exe", "d", 10) for i in range(9)]
