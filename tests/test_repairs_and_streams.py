@@ -207,3 +207,8 @@ def inventory_in_parts(spark, tmp_path):
 def test_alerts_come_from_every_part_of_a_table(spark, tmp_path):
     alerts = stream_jobs.stream_corrupt_file_alerts(spark, inventory_in_parts(spark, tmp_path)).collect()
     assert sorted(tuple(r) for r in alerts) == [(f"s3a://b/d/f{i}.exe", "d", 10) for i in range(9)]
+
+
+def test_directory_counts_cover_every_part_of_a_table(spark, tmp_path):
+    counts = stream_jobs.stream_directory_counts(spark, inventory_in_parts(spark, tmp_path)).collect()
+    assert [tuple(r) for r in counts] == [("d", None, None, 9, 90)]
