@@ -212,3 +212,9 @@ def test_alerts_come_from_every_part_of_a_table(spark, tmp_path):
 def test_directory_counts_cover_every_part_of_a_table(spark, tmp_path):
     counts = stream_jobs.stream_directory_counts(spark, inventory_in_parts(spark, tmp_path)).collect()
     assert [tuple(r) for r in counts] == [("d", None, None, 9, 90)]
+
+
+def test_hourly_arrivals_cover_every_part_of_a_table(spark, tmp_path):
+    hours = stream_jobs.stream_hourly_arrivals(spark, inventory_in_parts(spark, tmp_path)).collect()
+    # The newest file came at 8:00, so with two hours of lateness the hours up to 6:00 are closed.
+    assert sorted((r["hour_start"].hour, r["files"], r["bytes"]) for r in hours) == [(i, 1, 10) for i in range(6)]
