@@ -7,6 +7,8 @@ diverted with a reason (or fail the job) - a size is never truncated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,12 @@ def refusal_reason(df: DataFrame):
     )
 
 
-def _conformed(df: DataFrame) -> DataFrame:
+def _conformed(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     cols = []
     for name in RECORD_COLUMNS:
         c = F.col(name) if name in df.columns else F.lit(None)
         cols.append(c.cast(_TYPES[name]).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def quarantine_invalid_records(records: DataFrame) -> DataFrame:
@@ -42,16 +44,17 @@ def quarantine_invalid_records(records: DataFrame) -> DataFrame:
     )
 
 
-def conform_catalog_schema(records: DataFrame, on_invalid: str = "divert") -> DataFrame:
+def conform_catalog_schema(records: DataFrame, on_invalid: str = "divert", keep: Sequence[str] = ()) -> DataFrame:
     """Records cast to the catalogue columns (all but ``id``), in catalogue order.
 
     ``on_invalid='divert'`` leaves refused rows out (see
     ``quarantine_invalid_records`` for them); ``'fail'`` makes the job fail on
     the first refused row instead.  Values are never trimmed or re-cased.
+    Columns in ``keep`` stay, after the others.
     """
     reason = refusal_reason(records)
     if on_invalid == "divert":
-        return _conformed(records.where(reason.isNull()))
+        return _conformed(records.where(reason.isNull()), keep)
     if on_invalid == "fail":
         checked = records.withColumn(
             "file_path",
@@ -59,5 +62,5 @@ def conform_catalog_schema(records: DataFrame, on_invalid: str = "divert") -> Da
                 F.raise_error(F.concat(F.lit("record refused by the catalogue contract: "), reason))
             ),
         )
-        return _conformed(checked)
+        return _conformed(checked, keep)
     raise ValueError("on_invalid must be 'divert' or 'fail'")

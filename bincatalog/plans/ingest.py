@@ -70,9 +70,9 @@ def select_new_files(
     return source.fetch(chosen, scan_targets).select(*SELECTED_COLUMNS)
 
 
-def run_records(metadata: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
+def run_records(metadata: DataFrame, run_ts: dt.datetime | None, keep: Sequence[str] = ()) -> DataFrame:
     created = wall_clock(run_ts) if run_ts is not None else F.lit(None).cast("timestamp_ntz")
-    return conform_catalog_schema(metadata.select(*METADATA_COLUMNS, created.alias("created_at")), on_invalid="fail")
+    return conform_catalog_schema(metadata.select(*METADATA_COLUMNS, created.alias("created_at"), *keep), on_invalid="fail", keep=keep)
 
 
 def append_run(catalog: Catalog, metadata: DataFrame, run_ts: dt.datetime | None) -> RunResult:
@@ -207,15 +207,25 @@ def replay_ingest_runs(
 def drain_catalog(
     source: ObjectSource, scan_targets: Sequence[ScanTarget], catalog: Catalog, max_files: int, run_ts: dt.datetime
 ) -> DataFrame:
-    """Repeat runs with one budget until none would append anything; every new file lands once."""
+    """Repeat runs with one budget until none would append anything; every new file lands once.
+
+    The new files are ranked, decoded and numbered once, and one job writes the rows of all runs. Each run then
+    only moves its own file into the catalogue, so thousands of runs take little longer than one.
+    """
     ranked, most = ranked_new_files(source, scan_targets, catalog)
     q = quota(max_files, len(scan_targets))
     q = most if q is None else q
-    decoded, start, appended = decoded_files(source, scan_targets, ranked, most if q else 0), catalog.max_id(), []
-    for k, low in enumerate(range(0, most, q) if q else (), 1):
-        chosen = decoded.where((F.col("rank") > low) & (F.col("rank") <= low + q)).select(*METADATA_COLUMNS)
-        appended.append((k, append_run(catalog, chosen, run_ts).last_id))
-    return _appended_by_run(catalog, start, appended, "int")
+    decoded = decoded_files(source, scan_targets, ranked, most if q else 0)
+    by_run = decoded.withColumn("run_no", F.ceil(F.col("rank") / max(q, 1)).cast("int"))
+    # A run's rows are in one partition, and runs follow each other, so ids grow from run to run.
+    parts = int(catalog.spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = run_records(by_run, run_ts, ["run_no"]).repartitionByRange(parts, "run_no").sortWithinPartitions("run_no")
+    batch = number_rows(ordered, catalog.reserve_ids, keep=["run_no"])
+    if batch.count:
+        catalog.append_in_turn(batch.rows, "run_no", -(-most // q))
+    if batch.sentinels:
+        log.warning("catalogued %d corrupt files as sentinel rows", batch.sentinels)
+    return _result(catalog, batch).appended.join(batch.rows.select("id", "run_no"), "id")
 
 
 def _appended_by_run(catalog: Catalog, start: int, runs: list[tuple[int, int]], kind: str) -> DataFrame:

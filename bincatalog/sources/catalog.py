@@ -89,6 +89,16 @@ class Catalog:
             typed = typed.coalesce(max(1, -(-row_count // ROWS_PER_FILE)))
         self._append(typed)
 
+    def append_in_turn(self, rows: DataFrame, turn: str, turns: int) -> None:
+        """Append rows by ``turns`` appends, one after the other: those with 1 in column ``turn``, then those with 2, and so on."""
+        for number in range(1, turns + 1):
+            self.append(rows.where(F.col(turn) == number).drop(turn))
+
+    def _move_in_turn(self, aside: str, target: str, turn: str, turns: int) -> None:
+        """Append files that lie in one folder per turn, by a move for each turn."""
+        for number in range(1, turns + 1):
+            move_data_files(self.spark, f"{aside}/{turn}={number}", target, f"{number}-")
+
     def replace(self, rows: DataFrame) -> None:
         raise NotImplementedError
 
@@ -173,9 +183,9 @@ class TableCatalog(Catalog):
         self.buckets = buckets
         self.by_folder = by_folder
 
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        """The rows as the table stores them."""
-        rows = rows.select(*CATALOG_COLUMNS)
+    def _stored(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The rows as the table stores them, and the columns to ``keep``."""
+        rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields], *keep)
         return rows.withColumn("folder", folder_of(F.col("file_path"))) if self.by_folder else rows
 
     def paths(self, folders: Sequence[str] | None = None) -> DataFrame:
@@ -223,12 +233,29 @@ class TableCatalog(Catalog):
         self.spark.sql(f"DROP TABLE {helper}")
         self.spark.catalog.refreshTable(self.name)
 
+    def append_in_turn(self, rows: DataFrame, turn: str, turns: int) -> None:
+        """One job writes the files of all turns aside, bucketed like this table; each turn's are then moved here by themselves."""
+        self.create_if_missing()
+        token, described = uuid.uuid4().hex, self._described()
+        helper, aside = f"{self.name}__a{token}", f"{self._folder()}__a{token}"
+        stored = self._stored(rows, turn).write.partitionBy(turn)
+        if "Num Buckets" in described:
+            column = described["Bucket Columns"].strip("[]`")
+            stored.bucketBy(int(described["Num Buckets"]), column).saveAsTable(helper, format="parquet", path=aside)
+            self.spark.sql(f"DROP TABLE {helper}")
+        else:
+            stored.parquet(aside)
+        self._move_in_turn(aside, described["Location"], turn, turns)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _described(self) -> dict[str, str]:
+        return {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+
     def current_location(self) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        raise RuntimeError(f"table {self.name} has no location")
+        described = self._described()
+        if "Location" not in described:
+            raise RuntimeError(f"table {self.name} has no location")
+        return described["Location"]
 
     def replace(self, rows: DataFrame) -> None:
         """Write ``rows`` as the new contents and switch the table to them in one step.
@@ -287,6 +314,13 @@ class ParquetCatalog(Catalog):
         rows.write.parquet(aside)
         move_data_files(self.spark, aside, self.path)
 
+    def append_in_turn(self, rows: DataFrame, turn: str, turns: int) -> None:
+        """One job writes the files of all turns aside; each turn's are then moved here by themselves."""
+        aside = f"{self.path.rstrip('/')}__a{uuid.uuid4().hex}"
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields]
+        rows.select(*typed, turn).write.partitionBy(turn).parquet(aside)
+        self._move_in_turn(aside, self.path, turn, turns)
+
     def replace(self, rows: DataFrame) -> None:
         raise NotImplementedError("a plain Parquet folder cannot be replaced atomically; use a TableCatalog")
 

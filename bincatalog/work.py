@@ -96,14 +96,17 @@ def reserve_numbers(spark: SparkSession, folder: str, count: int, after: int, pa
             return start
 
 
-def move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files that Spark wrote to the folder ``source`` into the folder ``target``."""
+def move_data_files(spark: SparkSession, source: str, target: str, mark: str = "") -> None:
+    """Move the data files that Spark wrote to the folder ``source`` into the folder ``target``.
+
+    Files of one job may be named alike in different folders; a ``mark`` in their new names tells them apart.
+    """
     files, place = _store(spark, source)
     into = _store(spark, target)[1]
     files.mkdirs(into)
     for status in files.listStatus(place):
         name = status.getPath().getName()
-        if name.startswith("part-") and not files.rename(status.getPath(), spark._jvm.org.apache.hadoop.fs.Path(into, name)):
+        if name.startswith("part-") and not files.rename(status.getPath(), spark._jvm.org.apache.hadoop.fs.Path(into, f"part-{mark}{name.removeprefix('part-')}")):
             raise OSError(f"could not move {name} to {target}")
 
 

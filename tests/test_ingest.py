@@ -14,7 +14,7 @@ from bincatalog.operators.selection import quota
 from bincatalog.plans import ingest
 from bincatalog.sources import tables
 from bincatalog.sources.catalog import TableCatalog
-from bincatalog.sources.objects import InventorySource, configured_directories
+from bincatalog.sources.objects import InventorySource, ScanTarget, configured_directories
 from bincatalog.work import scratch_path
 
 T0 = dt.datetime(2026, 12, 2)
@@ -196,3 +196,20 @@ def test_replayed_runs_without_files_change_nothing_for_the_others(spark):
     runs = [ingest.ScheduledRun(n, T0, budget) for n, budget in enumerate([0, dirs, 1, None, None, 0])]
     got = {r["file_path"]: r["run_no"] for r in ingest.replay_ingest_runs(source, targets, cat, runs).collect()}
     assert got == {m[0]: 1 if i == 0 else 3 for own in new.values() for i, m in enumerate(own)}
+
+
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_a_drain_of_many_runs_starts_no_more_jobs_than_one_of_few(spark, buckets):
+    # Made-up objects that are no programs, and a name for each catalogue.
+    objects = spark.range(40).selectExpr("concat('s3a://b/d/', lpad(id, 3, '0')) path", "timestamp'2026-03-01' modificationTime", "2L length", "cast('ab' as binary) content")
+    source, scan, jobs = InventorySource(objects), [ScanTarget("s3a://b", "d")], []
+    for budget in (20, 1):
+        name = f"drained_{uuid.uuid4().hex[:10]}"
+        cat = TableCatalog(spark, name, scratch_path(spark, name), buckets=buckets)
+        spark.sparkContext.setJobGroup(name, "drain")
+        rows = ingest.drain_catalog(source, scan, cat, budget, T0).orderBy("id").collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)))
+        assert [(r["file_path"], r["run_no"]) for r in rows] == [(f"s3a://b/d/{i:03d}", i // budget + 1) for i in range(40)]
+        assert cat.read().count() == 40
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 5
