@@ -16,11 +16,12 @@ no zero-byte objects.
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import BinaryIO
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 
 from bincatalog.functions.paths import directory_of, folder_of, is_scannable_name, rest_of
 from bincatalog.schema import BINARY_FILE_SCHEMA
-from bincatalog.work import materialize, ship_by_value
+from bincatalog.work import materialize, qualified, ship_by_value
 
 ship_by_value(__name__)
 
@@ -43,6 +44,8 @@ CHOICE_RANGES = 64
 # Bytes of files that a task opens, and that it hands on at a time (or one file, if that is larger).
 TASK_BYTES = 128 << 20
 BATCH_BYTES = 16 << 20
+# Names of a listed directory that a task hands on at a time.
+BATCH_NAMES = 10_000
 
 # Schemes of Hadoop's connectors under the names that pyarrow knows.
 STORE_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -198,6 +201,9 @@ class StorageSource(ObjectSource):
     ``options`` pass through to the reader (e.g. ``pathGlobFilter``).  A
     directory that does not exist contributes nothing, like an empty one.
     ``open_file`` opens the percent-encoded URI of a chosen file inside a task.
+
+    Spark's reader keeps the name of every file in the driver and gives a task few small files. So tasks list
+    directories of a ``file:`` path and open the files found, as long as there are no ``options``.
     """
 
     def __init__(self, spark: SparkSession, options: dict[str, str] | None = None, open_file: Callable[[str], BinaryIO] | None = None):
@@ -217,7 +223,19 @@ class StorageSource(ObjectSource):
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], BINARY_FILE_SCHEMA)
 
+    def _by_tasks(self, scan_targets: Sequence[ScanTarget]) -> bool:
+        return not self.options and all(qualified(self.spark, t.uri)[1].startswith("file:") for t in scan_targets)
+
+    def _listed(self, scan_targets: Sequence[ScanTarget]) -> DataFrame:
+        """The listing, made by a task for each directory."""
+        folders = [(t.directory, *qualified(self.spark, t.uri)) for t in scan_targets]
+        spread = self.spark.sparkContext.parallelize(folders, len(folders))
+        schema = T.StructType([T.StructField("source_dir", T.StringType()), *BINARY_FILE_SCHEMA.fields[:3], T.StructField("_file", T.StringType())])
+        return self.spark.createDataFrame(spread, "source_dir string, name string, uri string").mapInArrow(list_files, schema)
+
     def scan(self, target: ScanTarget) -> DataFrame:
+        if self._by_tasks([target]):
+            return self.scanned([target]).select(*BINARY_FILE_SCHEMA.names)
         df = self._read(target)
         return df if df is not None else self._empty()
 
@@ -239,9 +257,11 @@ class StorageSource(ObjectSource):
         return union_directories(frames)
 
     def listing(self, scan_targets: Sequence[ScanTarget]) -> DataFrame:
-        return self._frames(scan_targets, with_content=False)
+        return self._listed(scan_targets) if self._by_tasks(scan_targets) else self._frames(scan_targets, with_content=False)
 
     def scanned(self, scan_targets: Sequence[ScanTarget]) -> DataFrame:
+        if self._by_tasks(scan_targets):
+            return self.fetch(self._listed(scan_targets), scan_targets)
         return self._frames(scan_targets, with_content=True)
 
     def fetch(self, chosen: DataFrame, scan_targets: Sequence[ScanTarget] = ()) -> DataFrame:
@@ -270,6 +290,30 @@ def open_uri(uri: str) -> BinaryIO:
     return store.open_input_stream(path)
 
 
+def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files directly in each folder, without hidden and empty ones, as ``binaryFile`` finds them."""
+    types = [pa.string(), pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.string()]
+    names = ["source_dir", "path", "modificationTime", "length", "_file"]
+    for folder in (row for batch in batches for row in batch.to_pylist()):
+        local = unquote("/" + folder["uri"].split(":", 1)[1].lstrip("/"))
+        if not os.path.isdir(local):
+            log.warning("configured directory %s does not exist", folder["name"])
+            continue
+        rows = []
+        with os.scandir(local) as entries:
+            for entry in entries:
+                hidden = entry.name.startswith(".") or entry.name.startswith("_") and "=" not in entry.name or entry.name.endswith("._COPYING_")
+                if hidden or not entry.is_file() or not (stat := entry.stat()).st_size:
+                    continue
+                changed = stat.st_mtime_ns // 1_000_000 * 1000
+                rows.append((folder["source_dir"], f"{folder['name']}/{entry.name}", changed, stat.st_size, f"{folder['uri']}/{quote(entry.name)}"))
+                if len(rows) == BATCH_NAMES:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                    rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
 def read_files(batches: Iterator[pa.RecordBatch], opener: Callable[[str], BinaryIO], limit: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` with the ``content`` of their ``_file``, at most BATCH_BYTES or one file at a time."""
     for batch in batches:

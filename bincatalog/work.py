@@ -54,6 +54,13 @@ def _store(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
+def qualified(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A path with its scheme, as Spark's readers write it, and the same as a percent-encoded URI."""
+    files, place = _store(spark, path)
+    full = files.makeQualified(place)
+    return full.toString(), full.toUri().toString()
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty file; False if it exists already, so that only one writer ever gets True.
 

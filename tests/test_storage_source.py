@@ -105,3 +105,19 @@ def test_files_are_read_with_the_given_opener_in_batches_of_bounded_bytes(spark,
     sizes = {r["path"].rsplit("/", 1)[-1]: len(r["content"]) for r in StorageSource(spark).fetch(listing).collect()}
     assert sizes == {"big.dll": 0x4000, "x1.exe": 0x1000, "x2 [1] %20.dll": 0x1000}
     assert source.fetch(listing.where("false")).collect() == []
+
+
+def test_tasks_list_directories_and_take_many_small_files_each(spark, tmp_path):
+    root = "file:" + str(tmp_path)
+    make_tree(str(tmp_path))
+    for i in range(300):  # more small files than Spark's reader gives to a task
+        write(str(tmp_path), f"many/{i:03d}.bin", b"no program")
+    source, scan = StorageSource(spark), targets(root, ["many", "a", "missing"])
+    for found in (source.listing(scan), source.scanned(scan)):
+        assert "binaryFile" not in found._jdf.queryExecution().executedPlan().toString()  # that reader lists in the driver
+        assert found.count() == 303
+    assert source.scanned(scan).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    # The rows are those of Spark's reader.
+    for directory in scan[:2]:
+        want = spark.read.format("binaryFile").load(directory.uri)
+        assert sorted(map(tuple, source.scan(directory).collect())) == sorted(map(tuple, want.collect()))
