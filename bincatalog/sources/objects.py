@@ -317,16 +317,22 @@ def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_files(batches: Iterator[pa.RecordBatch], opener: Callable[[str], BinaryIO], limit: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` with the ``content`` of their ``_file``, at most BATCH_BYTES or one file at a time."""
     for batch in batches:
-        names, start, held, rows = batch.column("_file").to_pylist(), 0, [], batch.drop_columns(["_file"])
-        for i, name in enumerate(names):
+        names, sizes = batch.column("_file").to_pylist(), batch.column("length").to_pylist()
+        start, held, held_bytes, rows = 0, [], 0, batch.drop_columns(["_file"])
+        for i, (name, size) in enumerate(zip(names, sizes)):
             with opener(name) as file:
-                held.append(file.read(limit + 1))
-            if len(held[-1]) > limit:
+                # A read sets aside all the memory it is asked for, so ask for the listed size; more only if the file grew.
+                content = file.read(min(size, limit) + 1)
+                if size < len(content) <= limit:
+                    content += file.read(limit + 1 - len(content))
+            if len(content) > limit:
                 raise ValueError(f"{name} is larger than spark.sql.sources.binaryFile.maxLength ({limit})")
-            if i + 1 == len(names) or sum(map(len, held)) >= BATCH_BYTES:
+            held.append(content)
+            held_bytes += len(content)
+            if i + 1 == len(names) or held_bytes >= BATCH_BYTES:
                 part = rows.slice(start, len(held))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(held, pa.binary())], [*part.schema.names, "content"])
-                start, held = i + 1, []
+                start, held, held_bytes = i + 1, [], 0
 
 
 def union_directories(frames: Sequence[DataFrame]) -> DataFrame:

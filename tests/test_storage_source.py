@@ -8,6 +8,7 @@ import os
 import re
 import uuid
 
+import pyarrow as pa
 from pe_builder import build_pe
 from pyspark.sql import functions as F
 
@@ -121,3 +122,21 @@ def test_tasks_list_directories_and_take_many_small_files_each(spark, tmp_path):
     for directory in scan[:2]:
         want = spark.read.format("binaryFile").load(directory.uri)
         assert sorted(map(tuple, source.scan(directory).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_reading_a_file_asks_for_its_listed_size_and_takes_it_whole_if_it_grew():
+    from bincatalog.sources import objects
+
+    asked = []
+
+    class Counting(io.BytesIO):
+        def read(self, size=-1):
+            asked.append(size)
+            return super().read(size)
+
+    # Made-up files with their listed sizes; the last one grew after it was listed.
+    files = {"a": (b"x" * 10, 10), "b": (b"y" * 3000, 3000), "c": (b"z" * 50, 20)}
+    listed = pa.RecordBatch.from_pylist([{"length": size, "_file": name} for name, (_, size) in files.items()])
+    read = objects.read_files(iter([listed]), lambda name: Counting(files[name][0]), 2**31 - 1)
+    assert [row["content"] for batch in read for row in batch.to_pylist()] == [content for content, _ in files.values()]
+    assert asked[:3] == [11, 3001, 21]
