@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from bincatalog.functions.times import wall_clock
 from bincatalog.operators.extract import with_metadata
@@ -22,6 +23,9 @@ from bincatalog.schema import BINARY_FILE_SCHEMA
 from bincatalog.sources.catalog import Catalog, number_rows
 from bincatalog.sources.objects import InventorySource, ScanTarget
 
+# What the sinks hold. Readers name it, as a sink that no batch has reached has no file to tell it.
+COUNTS_SCHEMA = "source_dir string, file_type string, architecture string, files long, bytes long"
+
 
 def object_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -98,8 +102,13 @@ def directory_counts(
 
 
 def latest_counts(spark: SparkSession, result: str) -> DataFrame:
-    """The counts that the latest batch of ``directory_counts`` published."""
-    every = spark.read.parquet(result)
+    """The counts that the latest batch of ``directory_counts`` published; no rows before the first one."""
+    try:
+        every = spark.read.schema(COUNTS_SCHEMA).parquet(result)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], COUNTS_SCHEMA)
+        raise
     return every.where(F.col("batch") == every.agg(F.max("batch")).first()[0]).drop("batch")
 
 

@@ -218,3 +218,15 @@ def test_hourly_arrivals_cover_every_part_of_a_table(spark, tmp_path):
     hours = stream_jobs.stream_hourly_arrivals(spark, inventory_in_parts(spark, tmp_path)).collect()
     # The newest file came at 8:00, so with two hours of lateness the hours up to 6:00 are closed.
     assert sorted((r["hour_start"].hour, r["files"], r["bytes"]) for r in hours) == [(i, 1, 10) for i in range(6)]
+
+
+def assert_nothing_from_a_table_without_files(spark, tmp_path, job):
+    (tmp_path / "binary_files.parquet").mkdir()
+    spark.createDataFrame([(1, "s3a://b", "d")], "position int, bucket string, directory string").write.parquet(f"{tmp_path}/scan_dirs.parquet")
+    nothing = job(spark, str(tmp_path))
+    assert nothing.collect() == []
+    assert nothing.schema == job(spark, inventory_in_parts(spark, tmp_path / "whole")).schema
+
+
+def test_directory_counts_of_a_table_without_files_are_empty(spark, tmp_path):
+    assert_nothing_from_a_table_without_files(spark, tmp_path, stream_jobs.stream_directory_counts)
