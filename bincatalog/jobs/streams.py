@@ -22,7 +22,7 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_corrupt_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
     sink, ckpt = scratch_path(spark, "alerts"), scratch_path(spark, "alerts-checkpoint")
     arrivals.corrupt_file_alerts(_stream(spark, folder), scan_targets(spark, folder), sink, ckpt)
-    return spark.read.parquet(sink)
+    return spark.read.schema(arrivals.ALERTS_SCHEMA).parquet(sink)
 
 
 def stream_directory_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,4 +34,4 @@ def stream_directory_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_arrivals(spark: SparkSession, folder: str, lateness: str = "2 hours") -> DataFrame:
     sink, ckpt = scratch_path(spark, "hourly"), scratch_path(spark, "hourly-checkpoint")
     arrivals.hourly_arrivals(_stream(spark, folder), scan_targets(spark, folder), sink, ckpt, lateness)
-    return spark.read.parquet(sink)
+    return spark.read.schema(arrivals.HOURS_SCHEMA).parquet(sink)

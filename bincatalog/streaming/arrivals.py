@@ -24,7 +24,9 @@ from bincatalog.sources.catalog import Catalog, number_rows
 from bincatalog.sources.objects import InventorySource, ScanTarget
 
 # What the sinks hold. Readers name it, as a sink that no batch has reached has no file to tell it.
+ALERTS_SCHEMA = "path string, source_dir string, length long"
 COUNTS_SCHEMA = "source_dir string, file_type string, architecture string, files long, bytes long"
+HOURS_SCHEMA = "hour_start timestamp, hour_end timestamp, source_dir string, files long, bytes long"
 
 
 def object_stream(

@@ -7,6 +7,7 @@ import uuid
 
 import brute_pe
 from conftest import data_dir
+import pytest
 from pyspark.sql import functions as F
 
 from bincatalog.jobs import decode as decode_jobs
@@ -230,3 +231,8 @@ def assert_nothing_from_a_table_without_files(spark, tmp_path, job):
 
 def test_directory_counts_of_a_table_without_files_are_empty(spark, tmp_path):
     assert_nothing_from_a_table_without_files(spark, tmp_path, stream_jobs.stream_directory_counts)
+
+
+@pytest.mark.parametrize("job", [stream_jobs.stream_hourly_arrivals, stream_jobs.stream_corrupt_file_alerts])
+def test_hours_and_alerts_of_a_table_without_files_are_empty(spark, tmp_path, job):
+    assert_nothing_from_a_table_without_files(spark, tmp_path, job)
