op1_secret_scan: search for credential values only where a text names one

Symptom: the secret scan took 502 CPU seconds per GB of documents, 454 of them in Python.
Evidence: in a profile, the patterns for credential values ran over every text, though few name a credential, and the hex pattern made a match for every few letters of a to f.
Fix: a quick look for credential words comes first and the value patterns run only on texts that have one; the hex pattern matches only runs of 16 digits or more; the word pattern no longer backtracks inside a word.
Effect: at 0.6 GB of input CPU 852 -> 484 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 5958 -> 3062 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 73 -> 59 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 349 -> 264 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -32,7 +32,7 @@ ship_by_value(__name__)
 PATTERNS = (
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""", re.I | re.A), 2, 12),
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
-    ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
+    ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
 KINDS = [kind for kind, *_ in PATTERNS] + ["guess"]
 #: A credential word and its value: up to the closing quote if it is quoted, else up to white space or a markup tag.
@@ -42,6 +42,8 @@ CONTEXT = re.compile(
     r"""(?:(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote)(?!\w))[^\\\r\n]){1,10000}+)(?P=quote)|["'`]?(?P<plain>(?:(?!</?[a-z][^\s<>]*>)\S)+))""",
     re.I | re.A,
 )
+#: Every credential word of these patterns has one of these in it.
+CREDENTIAL_PARTS = ("password", "passwd", "passphrase", "passcode", "pwd", "secret", "credential", "key", "token", "bearer")
 #: What may follow an unquoted value in a sentence or a list.
 AFTER_VALUE = ".,;:!?)]}>\"'`"
 #: Values that need at least ten to this power of guesses are secrets.
@@ -70,7 +72,7 @@ SENTENCE_WORDS = (
 ).split()
 WORD_COST = {word: math.log10(rank + 2) for rank, word in reversed([*enumerate([*COMMON_WORDS, *SENTENCE_WORDS])])}
 #: Words of the texts that are told from chance: of this many letters and in this many documents at least.
-WORD = re.compile(r"(?<!\w)[^\W\d_]+(?:[-'’][^\W\d_]+)*(?!\w)")
+WORD = re.compile(r"(?<!\w)[^\W\d_]++(?:[-'’][^\W\d_]+)*(?!\w)")
 WORD_LETTERS, LONGEST_WORD = 5, 24
 WORD_DOCUMENTS = 5
 #: The most frequent words that are kept, and the words that a task counts at a time.
@@ -143,20 +145,26 @@ def guesses(value: str, words: Mapping[str, float] = WORD_COST) -> float:
     return best[n]
 
 
+def may_name_credentials(text: str) -> bool:
+    """False if a text has no credential word. Most have none, and this is much quicker than to search for values."""
+    lower = text.lower()
+    return any(part in lower for part in CREDENTIAL_PARTS)
+
+
 def secret_spans(text: str, words: Mapping[str, float] = WORD_COST) -> list[tuple[str, int, int, float | None]]:
     """``(kind, start, end, guesses)`` by start, then kind; offsets are in code points.
 
     ``guesses`` (log10) is there for values in credential contexts. A value that a pattern has found
     whole is not reported again as ``guess``.
     """
-    spans = []
+    spans, named = [], may_name_credentials(text)
     for kind, pattern, group, least in PATTERNS:
-        for m in pattern.finditer(text):
+        for m in pattern.finditer(text) if named or kind != "assign" else ():
             if m.end(group) - m.start(group) >= least:
                 spans.append((kind, m.start(), m.end(), guesses(m[group], words) if kind == "assign" else None))
     covered = sorted((start, end) for _, start, end, _ in spans)
     reach = list(accumulate((end for _, end in covered), max))
-    for m in CONTEXT.finditer(text):
+    for m in CONTEXT.finditer(text) if named else ():
         group = "quoted" if m["quote"] else "plain"
         start, value = m.start(group), m[group] if m["quote"] else m[group].rstrip(AFTER_VALUE)
         end = start + len(value)
@@ -182,7 +190,8 @@ def word_costs(documents: DataFrame) -> dict[str, float]:
 
         for batch in text_slices(batches, "text"):
             for text in text_column(batch, "text").to_pylist():
-                counts.update({w for w in set(WORD.findall(CONTEXT.sub(" ", text).lower())) if WORD_LETTERS <= len(w) <= LONGEST_WORD})
+                rest = CONTEXT.sub(" ", text) if may_name_credentials(text) else text
+                counts.update({w for w in set(WORD.findall(rest.lower())) if WORD_LETTERS <= len(w) <= LONGEST_WORD})
             if len(counts) > COUNTED_WORDS:
                 yield counted()
         yield counted()
