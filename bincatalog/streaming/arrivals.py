stream_directory_counts: count and keep state in a task per partition

Symptom: with 211 shuffle partitions, one task of the directory counts ran for 12.9 s while every other task took under a second.
Evidence: the event log shows a single task for the counts, their state and the output file: coalesce(1) before the write had it work through the state of all partitions in turn.
Fix: repartition(1) instead, so each partition counts and keeps its state in a task of its own, and only the finished rows go to the task that writes the file.
Effect: at 1 GB of input CPU 225 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 7808 -> 101 MB; at 6 GB of input CPU 346 -> 392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 5.23 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 7808 -> 101 MB; with hot keys, at 1 GB of input CPU 231 -> 262 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 7808 -> 101 MB.

@@ -98,7 +98,8 @@ def directory_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
+        # coalesce(1) would have a single task count and keep the state of all groups.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, drain)
 

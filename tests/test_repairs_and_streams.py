@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import brute_pe
 import pytest
@@ -196,6 +197,30 @@ def test_readers_of_the_counts_see_the_latest_whole_result(spark, tmp_path):
         assert [tuple(r) for r in arrivals.latest_counts(spark, result).collect()] == [("d", None, None, files, 2 * files)]
 
 
+def test_each_part_of_the_counts_has_its_own_task(spark, tmp_path):
+    result, stream = scratch_path(spark, "counts"), arrivals.object_stream(spark, inventory_in_parts(spark, tmp_path), "binary_files.parquet")
+    query = arrivals.directory_counts(stream, [ScanTarget("s3a://b", "d")], result, scratch_path(spark, "counts-ckpt"))
+    status = spark.sparkContext.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(str(query.runId)) for stage in status.getJobInfo(job).stageIds}
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in {info.numTasks for info in map(status.getStageInfo, stages) if info}
+    assert len([*Path(result.removeprefix("file:"), "batch=0").glob("part-*")]) == 1
+
+
+def test_counts_of_objects_outside_the_directories_are_empty(spark, tmp_path):
+    result, stream = scratch_path(spark, "counts"), arrivals.object_stream(spark, inventory_in_parts(spark, tmp_path), "binary_files.parquet")
+    arrivals.directory_counts(stream, [ScanTarget("s3a://b", "other")], result, scratch_path(spark, "counts-ckpt"))
+    assert arrivals.latest_counts(spark, result).collect() == []
+
+
+def test_counts_of_repeated_and_missing_values(spark, tmp_path):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [("s3a://b/d/a", at, 2, b"ab")] * 2 + [("s3a://b/d/c", None, 3, None), (None, at, 4, b"abcd"), ("s3a://b/d/e", at, None, b"ab"), ("s3a://b/d/f", at, 0, b"")]
+    spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary").write.parquet(f"{tmp_path}/objects.parquet")
+    result = scratch_path(spark, "counts")
+    arrivals.directory_counts(arrivals.object_stream(spark, str(tmp_path)), [ScanTarget("s3a://b", "d")], result, scratch_path(spark, "counts-ckpt"))
+    assert [tuple(r) for r in arrivals.latest_counts(spark, result).collect()] == [("d", None, None, 3, 4)]
+
+
 def inventory_in_parts(spark, tmp_path):
     """Made-up objects in a table that is a folder of several files, as Spark writes one."""
     rows = [(f"s3a://b/d/f{i}.exe", dt.datetime(2026, 3, 1, i, tzinfo=dt.timezone.utc), 10, b"no program") for i in range(9)]
